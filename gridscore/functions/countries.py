@@ -11,13 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .sql import ident, quote
 
-def trimmed(c: str | Column) -> Column:
+# Leading or trailing white space.
+EDGE_SPACE = r"^\s+|\s+$"
+
+
+def trimmed_sql(column: str) -> str:
     """Leading and trailing white space removed; inner spaces and case kept."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return f"regexp_replace({ident(column)}, {quote(EDGE_SPACE)}, '')"
+
+
+def trimmed(column: str) -> Column:
+    return F.expr(trimmed_sql(column))
 
 
-def key_from(trimmed_value: Column, canonical: Column) -> Column:
+def key_sql(trimmed_value: str, canonical: str) -> str:
     """Country key from a trimmed spelling and its alias match (null if none)."""
-    return F.when(trimmed_value != "", F.coalesce(canonical, trimmed_value))
+    return f"CASE WHEN {trimmed_value} <> '' THEN coalesce({canonical}, {trimmed_value}) END"

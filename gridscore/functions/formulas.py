@@ -1,20 +1,21 @@
-"""Grid mix, emissions, cost, scoring and savings formulas as Column expressions.
+"""Grid mix, emissions, cost, scoring and savings formulas as SQL expressions.
 
 Two arithmetic settings exist.  ``CORRECTED`` (the default) is the sound
 arithmetic.  ``COMPAT`` reproduces the saved results of the original
 scorecard job, defects included, so that its two result files can be
-compared: the wind share stands in for a present solar share, four cost
-factors are truncated to whole numbers, the divisors are 1e9 and 10, shares
-are not scaled to fit 100, and unavailable (-1) costs still compete for the
-best green technology.
+compared: the wind share stands in for a present solar share, four factors
+are truncated to whole numbers, the divisors are 1e9 and 10, shares are not
+scaled to fit 100, and unavailable (-1) costs still compete for the best
+green technology.
+
+Every function returns Spark SQL expression text over the named columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from .sql import add, ident, num
 
 # Grid technologies in the order their terms are summed; fossil takes coal factors.
 GRID_TECHS = ("nuclear", "hydro", "wind", "solar", "fossil")
@@ -43,113 +44,101 @@ CORRECTED = Arithmetic("corrected", False, False, True, 1e8, 100.0, False, True,
 COMPAT = Arithmetic("compat", True, True, False, 1e9, 10.0, True, False, True)
 
 
-def mix_term(mix: Column, factor: Column) -> Column:
+def mix_term(mix: str, factor: str) -> str:
     """One technology's contribution: 0 when its mix is 0, whatever the factor."""
-    return F.when(mix == 0, F.lit(0.0)).otherwise(mix * factor)
+    return f"CASE WHEN {mix} = 0 THEN 0.0D ELSE {mix} * {factor} END"
 
 
-def grid_mix(nuclear: Column, hydro: Column, wind: Column, solar: Column,
-             mode: Arithmetic = CORRECTED) -> dict[str, Column]:
-    """The five effective shares (percent) from published shares.
+def grid_mix(nuclear: str, hydro: str, wind: str, solar: str,
+             mode: Arithmetic = CORRECTED) -> list[tuple[str, str]]:
+    """The five effective shares (percent) from published shares, as
+    (name, sql) pairs in dependency order (fossil refers to the others).
 
-    Corrected: each missing share counts 0; T = n + h + w + s;
-    shares times 100 / max(100, T); fossil = max(0, 100 - the other four).
+    Corrected: each missing share counts 0; T = n + h + w + s; shares times
+    100 / max(100, T); fossil = max(0, 100 - the other four).
     """
     if mode.scale_shares:
-        n, h, w, s = (F.coalesce(c, F.lit(0.0)) for c in (nuclear, hydro, wind, solar))
-        total = n + h + w + s
-        f = F.lit(100.0) / F.greatest(F.lit(100.0), total)
-        mn, mh, mw, ms = n * f, h * f, w * f, s * f
-        fossil = F.greatest(F.lit(0.0), F.lit(100.0) - mn - mh - mw - ms)
-        return {"mix_nuclear": mn, "mix_hydro": mh, "mix_wind": mw,
-                "mix_solar": ms, "mix_fossil": fossil}
-    # Compat: published nuclear and hydro as given (null stays null), missing
-    # wind counts 0, a present solar share takes the wind value.
-    mw = F.coalesce(wind, F.lit(0.0))
-    ms = F.when(solar.isNull(), F.lit(0.0)).otherwise(mw) if mode.solar_share_from_wind \
-        else F.coalesce(solar, F.lit(0.0))
-    mn = nuclear if mode.missing_share_nullifies else F.coalesce(nuclear, F.lit(0.0))
-    mh = hydro if mode.missing_share_nullifies else F.coalesce(hydro, F.lit(0.0))
-    fossil = F.greatest(F.lit(0.0), F.lit(100.0) - (mn + mh + mw + ms))
-    fossil = F.when(mn.isNotNull() & mh.isNotNull(), fossil)
-    return {"mix_nuclear": mn, "mix_hydro": mh, "mix_wind": mw,
-            "mix_solar": ms, "mix_fossil": fossil}
-
-
-def factor_for(tech: str, kind: str, mode: Arithmetic = CORRECTED) -> Column:
-    """The country factor column used for a grid technology (fossil -> coal)."""
+        n, h, w, s = (f"coalesce({c}, 0.0D)" for c in (nuclear, hydro, wind, solar))
+        f = f"(100.0D / greatest(100.0D, {add(n, h, w, s)}))"
+        pairs = [("mix_nuclear", f"{n} * {f}"), ("mix_hydro", f"{h} * {f}"),
+                 ("mix_wind", f"{w} * {f}"), ("mix_solar", f"{s} * {f}")]
+        fossil = ("greatest(0.0D, 100.0D - mix_nuclear - mix_hydro - mix_wind - mix_solar)")
+        return pairs + [("mix_fossil", fossil)]
+    # Compat: nuclear and hydro as published (null stays null), missing wind
+    # counts 0, a present solar share takes the wind value.
+    mw = f"coalesce({wind}, 0.0D)"
+    ms = f"CASE WHEN {solar} IS NULL THEN 0.0D ELSE {mw} END" if mode.solar_share_from_wind \
+        else f"coalesce({solar}, 0.0D)"
+    mn = nuclear if mode.missing_share_nullifies else f"coalesce({nuclear}, 0.0D)"
+    mh = hydro if mode.missing_share_nullifies else f"coalesce({hydro}, 0.0D)"
+    fossil = "greatest(0.0D, 100.0D - (mix_nuclear + mix_hydro + mix_wind + mix_solar))"
+    return [("mix_nuclear", mn), ("mix_hydro", mh), ("mix_wind", mw), ("mix_solar", ms),
+            ("mix_fossil", fossil)]
+
+
+def factor_for(tech: str, kind: str, mode: Arithmetic = CORRECTED) -> str:
+    """The country factor used for a grid technology (fossil -> coal)."""
     name = "coal" if tech == "fossil" else tech
-    c = F.col(f"{name}_{kind}")
+    c = ident(f"{name}_{kind}")
     if mode.truncate_factors and name in ("coal", "nuclear", "wind", "solar"):
-        return c.cast("long").cast("double")
+        return f"CAST(CAST({c} AS BIGINT) AS DOUBLE)"
     return c
 
 
-def grid_weight(kind: str, mode: Arithmetic = CORRECTED) -> Column:
+def grid_weight(kind: str, mode: Arithmetic = CORRECTED) -> str:
     """Sum over grid technologies of mix x factor (kind 'co2e' or 'lcoe').
 
-    Expects mix_* and <tech>_<kind> columns.  Null when a technology with a
-    mix above 0 has a null factor.
+    Null when a technology with a mix above 0 has a null factor.
     """
-    terms = [mix_term(F.col(f"mix_{t}"), factor_for(t, kind, mode)) for t in GRID_TECHS]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    return add(*[mix_term(f"mix_{t}", factor_for(t, kind, mode)) for t in GRID_TECHS])
 
 
-def grid_amount(grid_kwh: Column, weight: Column, divisor: float) -> Column:
+def grid_amount(grid_kwh: str, weight: str, divisor: float) -> str:
     """E x (sum of mix x factor) / divisor."""
-    return grid_kwh * weight / F.lit(divisor)
+    return f"{grid_kwh} * {weight} / {num(divisor)}"
 
 
-def minmax_score(value: Column, lo_bound: Column, hi_bound: Column,
-                 lo: float = 1.0, hi: float = 10.0) -> Column:
+def minmax_score(value: str, lo_bound: str, hi_bound: str,
+                 lo: float = 1.0, hi: float = 10.0) -> str:
     """lo + (hi - lo) x (v - min) / (max - min); lo when the bounds are equal."""
-    return (F.when(value.isNull(), F.lit(None).cast("double"))
-            .when(hi_bound == lo_bound, F.lit(lo))
-            .otherwise(F.lit(lo) + F.lit(hi - lo) * (value - lo_bound) / (hi_bound - lo_bound)))
+    return (f"CASE WHEN {value} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {hi_bound} = {lo_bound} THEN {num(lo)} "
+            f"ELSE {num(lo)} + {num(hi - lo)} * ({value} - {lo_bound}) / ({hi_bound} - {lo_bound}) END")
 
 
-def budget(total_cost: Column, pct: Column | float = 10) -> Column:
+def budget(total_cost: str, pct: str = "10") -> str:
     """Spend of pct percent of the total cost."""
-    pct = pct if isinstance(pct, Column) else F.lit(pct)
-    return total_cost * pct / F.lit(100)
+    return f"{total_cost} * {pct} / 100"
 
 
-def saved_tco2e(spend: Column, coal_co2e: Column, coal_lcoe: Column,
-                best_ratio: Column) -> Column:
+def saved_tco2e(spend: str, coal_co2e: str = "coal_co2e", coal_lcoe: str = "coal_lcoe",
+                best_ratio: str = "best_ratio") -> str:
     """Tonnes avoided by spending `spend` on the best green technology
     instead of coal: (spend x coal g/USD - spend / best USD/g) / 1e6.
     Equal spend is compared, not equal energy."""
-    ok = (spend.isNotNull() & best_ratio.isNotNull() & coal_co2e.isNotNull()
-          & coal_lcoe.isNotNull() & (coal_lcoe != 0) & (best_ratio != 0))
-    return F.when(ok, (spend * coal_co2e / coal_lcoe - spend / best_ratio) / F.lit(1e6))
+    ok = (f"{spend} IS NOT NULL AND {best_ratio} IS NOT NULL AND {coal_co2e} IS NOT NULL "
+          f"AND {coal_lcoe} IS NOT NULL AND {coal_lcoe} <> 0 AND {best_ratio} <> 0")
+    return (f"CASE WHEN {ok} THEN ({spend} * {coal_co2e} / {coal_lcoe} - {spend} / {best_ratio})"
+            f" / 1000000.0D END")
 
 
-def best_green(indicator_of, lcoe_of, co2e_of, mode: Arithmetic = CORRECTED) -> Column:
-    """struct(best_ratio, best_tech) among GREEN_CANDIDATES.
+def best_green(mode: Arithmetic = CORRECTED) -> str:
+    """SQL of struct(ratio, neg_pos, tech) of the best green technology.
 
-    ratio = lcoe / co2e (USD per gram, the technology that emits least per
+    ratio = lcoe / co2e (USD per gram: the technology that emits least per
     dollar).  Corrected: a candidate competes when its indicator is +1 and
     both factors are above 0; the largest ratio wins and ties go to the
     earlier candidate.  Compat: every candidate's indicator x lcoe / co2e
-    competes, and a best ratio of 0 gives null.
+    competes.  Expects <tech>_indicator, <tech>_lcoe and <tech>_co2e.
     """
     entries = []
     for pos, tech in enumerate(GREEN_CANDIDATES):
-        ind, lcoe, co2e = indicator_of(tech), lcoe_of(tech), co2e_of(tech)
+        i, lcoe, co2e = f"{tech}_indicator", f"{tech}_lcoe", f"{tech}_co2e"
         if mode.strict_green_candidates:
-            ok = (ind == 1) & (lcoe > 0) & (co2e > 0)
-            ratio = lcoe / co2e
+            ok, ratio = f"{i} = 1 AND {lcoe} > 0 AND {co2e} > 0", f"{lcoe} / {co2e}"
         else:
-            ok = ind.isNotNull() & lcoe.isNotNull() & co2e.isNotNull() & (co2e != 0)
-            ratio = ind * lcoe / co2e
-        entries.append(F.when(ok, F.struct(ratio.alias("ratio"), F.lit(-pos).alias("neg_pos"),
-                                           F.lit(tech).alias("tech"))))
-    best = F.array_max(F.array(*entries))
-    ratio = best["ratio"]
-    if not mode.strict_green_candidates:
-        ratio = F.when(ratio != 0, ratio)
-    return F.struct(ratio.alias("best_ratio"),
-                    F.when(ratio.isNotNull(), best["tech"]).alias("best_tech"))
+            ok = f"{i} IS NOT NULL AND {lcoe} IS NOT NULL AND {co2e} IS NOT NULL AND {co2e} <> 0"
+            ratio = f"{i} * {lcoe} / {co2e}"
+        entries.append(f"CASE WHEN {ok} THEN named_struct('ratio', {ratio}, 'neg_pos', {-pos}, "
+                       f"'tech', '{tech}') END")
+    return f"array_max(array({', '.join(entries)}))"

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .sql import ident, quote
+
 # Characters deleted before parsing: percent signs and any white space.
 STRIPPED_CHARACTERS = r"[%\s]"
 # A plain decimal number: optional sign, digits, optional '.' and digits.
@@ -22,28 +24,39 @@ NO_DATA_MARKS = ("", "-")
 _INT_MAX = 2147483647
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def stripped_text(c: str | Column) -> Column:
+def stripped_sql(column: str) -> str:
     """The cell text with every '%' and white-space character removed."""
-    return F.regexp_replace(_col(c), STRIPPED_CHARACTERS, "")
+    return f"regexp_replace({ident(column)}, {quote(STRIPPED_CHARACTERS)}, '')"
 
 
-def parse_number(c: str | Column) -> Column:
+def parse_number_sql(column: str) -> str:
     """Raw text to double; null for no-data marks and non-numeric text."""
-    s = stripped_text(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.cast("double"))
+    s = stripped_sql(column)
+    return f"CASE WHEN {s} RLIKE {quote(DECIMAL_PATTERN)} THEN CAST({s} AS DOUBLE) END"
 
 
-def parse_count(c: str | Column) -> Column:
+def parse_count_sql(column: str) -> str:
     """Raw text to int when it parses to a whole number, else null."""
-    v = parse_number(c)
-    return F.when((v == F.floor(v)) & (F.abs(v) <= _INT_MAX), v.cast("int"))
+    v = parse_number_sql(column)
+    return (f"CASE WHEN ({v}) = floor({v}) AND abs({v}) <= {_INT_MAX} "
+            f"THEN CAST({v} AS INT) END")
 
 
-def is_unparseable(c: str | Column) -> Column:
+def unparseable_sql(column: str) -> str:
     """True for a cell holding text that is neither a number nor a no-data mark."""
-    s = stripped_text(c)
-    return _col(c).isNotNull() & ~s.isin(*NO_DATA_MARKS) & ~s.rlike(DECIMAL_PATTERN)
+    s = stripped_sql(column)
+    marks = ", ".join(quote(m) for m in NO_DATA_MARKS)
+    return (f"({ident(column)} IS NOT NULL AND {s} NOT IN ({marks}) "
+            f"AND NOT ({s} RLIKE {quote(DECIMAL_PATTERN)}))")
+
+
+def parse_number(column: str) -> Column:
+    return F.expr(parse_number_sql(column))
+
+
+def parse_count(column: str) -> Column:
+    return F.expr(parse_count_sql(column))
+
+
+def is_unparseable(column: str) -> Column:
+    return F.expr(unparseable_sql(column))

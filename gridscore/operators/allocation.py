@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 def greedy_fill(options: DataFrame, demand: DataFrame, order_by: list[str]) -> DataFrame:
     """Allocates each supplier's demand over its options in `order_by` order.
 
-    options: (supplier_id, tech, max_kwh, lcoe, co2e), one row per supplier
-    and eligible technology; demand: (supplier_id, demand_kwh), demand > 0.
+    options: (supplier_id, tech, max_kwh, lcoe, co2e, demand_kwh), one row
+    per supplier and eligible technology; demand: (supplier_id, demand_kwh),
+    demand > 0.
     Each option gets min(max_kwh, demand - kWh given to earlier options),
     never below 0.  Suppliers without options get one row with a null tech,
     0 kWh and all demand unmet.
 
     Windows are per supplier and hold at most one row per technology.
     """
-    joined = options.join(demand, "supplier_id")
+    joined = options
     w = Window.partitionBy("supplier_id").orderBy(*order_by)
     before = F.coalesce(F.sum("max_kwh").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0.0))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.countries import key_from, trimmed
+from ..functions.countries import key_sql, trimmed_sql
 from ..functions.formulas import FACTOR_TECHS
-from ..functions.numbers import is_unparseable, parse_count, parse_number
+from ..functions.numbers import parse_count_sql, parse_number_sql, unparseable_sql
+from ..functions.sql import ident, quote
 from ..sources.schemas import GAS_JUNK_COLUMNS, NUCLEAR_COUNT_COLUMNS, STATS_COLUMNS
 from .joins import maybe_broadcast
 
@@ -18,15 +19,28 @@ def with_country_key(df: DataFrame, aliases: DataFrame, column: str = "country",
 
     Trim white space; a spelling equal to an alias (exactly: case, accents
     and inner spaces matter) takes the alias's canonical name, any other
-    spelling is its own key; null or blank gives a null key.  The alias table
-    is joined as a broadcast, so a country holding many rows causes no skew.
+    spelling is its own key; null or blank gives a null key.  Against a large
+    input the alias table is joined as a broadcast, so a country holding many
+    rows causes no skew.
     """
-    a = maybe_broadcast(aliases.select(F.col("alias").alias("_alias"),
-                                       F.col("canonical").alias("_canonical")), broadcast_aliases)
-    t = trimmed(column)
-    return (df.join(a, t == F.col("_alias"), "left")
-              .withColumn(out, key_from(t, F.col("_canonical")))
-              .drop("_alias", "_canonical"))
+    a = maybe_broadcast(aliases.selectExpr("alias AS _alias", "canonical AS _canonical"),
+                        broadcast_aliases)
+    keyed = df.withColumn("_trimmed", F.expr(trimmed_sql(column))) \
+        .join(a, F.col("_trimmed") == F.col("_alias"), "left")
+    return keyed.selectExpr(*[ident(c) for c in df.columns],
+                            f"{key_sql('_trimmed', '_canonical')} AS {ident(out)}")
+
+
+def stats_value_sql(table: str, column: str) -> str:
+    """Parsed value of one raw statistics column (counts as int)."""
+    if table == "nuclear_stats" and column in NUCLEAR_COUNT_COLUMNS:
+        return parse_count_sql(column)
+    return parse_number_sql(column)
+
+
+def stats_value_columns(table: str) -> list[str]:
+    """The statistics columns of a table; the unnamed gas columns are junk."""
+    return [c for c in STATS_COLUMNS[table] if c not in GAS_JUNK_COLUMNS]
 
 
 def clean_stats(raw: DataFrame, table: str, aliases: DataFrame) -> DataFrame:
@@ -35,11 +49,10 @@ def clean_stats(raw: DataFrame, table: str, aliases: DataFrame) -> DataFrame:
     Counts of the nuclear table become ints (whole numbers only); the
     unnamed trailing gas columns are dropped whatever they hold.
     """
-    cols = [c for c in STATS_COLUMNS[table] if c not in GAS_JUNK_COLUMNS]
-    parsed = [(parse_count(c) if table == "nuclear_stats" and c in NUCLEAR_COUNT_COLUMNS
-               else parse_number(c)).alias(c) for c in cols]
-    keyed = with_country_key(raw.select("country", *cols), aliases)
-    return keyed.select("country", "country_key", *parsed)
+    cols = stats_value_columns(table)
+    keyed = with_country_key(raw.select("country", *cols), aliases, broadcast_aliases=False)
+    return keyed.selectExpr("country", "country_key",
+                            *[f"{stats_value_sql(table, c)} AS {c}" for c in cols])
 
 
 def clean_factors(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -49,16 +62,21 @@ def clean_factors(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     cols = []
     for t in FACTOR_TECHS:
-        lcoe = F.col(f"{t}_lcoe")
-        cols += [F.when(lcoe >= 0, lcoe).alias(f"{t}_lcoe"), F.col(f"{t}_co2e")]
-    return with_country_key(raw, aliases).select("country", "country_key", *cols)
+        cols += [f"CASE WHEN {t}_lcoe >= 0 THEN {t}_lcoe END AS {t}_lcoe", f"{t}_co2e"]
+    keyed = with_country_key(raw, aliases, broadcast_aliases=False)
+    return keyed.selectExpr("country", "country_key", *cols)
+
+
+def factors_long_sql() -> str:
+    """inline(...) of (tech, lcoe, co2e) for every factor technology."""
+    entries = ", ".join(f"named_struct('tech', '{t}', 'lcoe', {t}_lcoe, 'co2e', {t}_co2e)"
+                        for t in FACTOR_TECHS)
+    return f"inline(array({entries}))"
 
 
 def factors_long(clean: DataFrame) -> DataFrame:
     """One row per country and technology: (country, country_key, tech, lcoe, co2e)."""
-    entries = F.array(*[F.struct(F.lit(t).alias("tech"), F.col(f"{t}_lcoe").alias("lcoe"),
-                                 F.col(f"{t}_co2e").alias("co2e")) for t in FACTOR_TECHS])
-    return clean.select("country", "country_key", F.inline(entries))
+    return clean.selectExpr("country", "country_key", factors_long_sql())
 
 
 def stats_cells(raw: DataFrame, table: str) -> DataFrame:
@@ -66,15 +84,14 @@ def stats_cells(raw: DataFrame, table: str) -> DataFrame:
 
     The trailing unnamed gas columns are not statistics and are left out.
     """
-    cols = [c for c in STATS_COLUMNS[table] if c not in GAS_JUNK_COLUMNS]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
-                      for c in cols])
-    return raw.select(F.lit(table).alias("table_name"), "country", F.inline(cells))
+    entries = ", ".join(f"named_struct('column_name', {quote(c)}, 'raw_value', {ident(c)})"
+                        for c in stats_value_columns(table))
+    return raw.selectExpr(f"{quote(table)} AS table_name", "country", f"inline(array({entries}))")
 
 
 def unparseable_cells(cells: DataFrame) -> DataFrame:
     """Cells whose text is neither a number nor a no-data mark."""
-    return cells.where(is_unparseable("raw_value"))
+    return cells.where(unparseable_sql("raw_value"))
 
 
 def key_conflicts(keyed: DataFrame, table: str) -> DataFrame:
@@ -83,4 +100,4 @@ def key_conflicts(keyed: DataFrame, table: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_set("country")).alias("spellings"))
             .where(F.col("n_rows") >= 2)
-            .select(F.lit(table).alias("table_name"), "country_key", "n_rows", "spellings"))
+            .selectExpr(f"{quote(table)} AS table_name", "country_key", "n_rows", "spellings"))

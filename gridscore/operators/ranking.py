@@ -35,11 +35,19 @@ def _distinct_counts(df: DataFrame, value: str, keys=()) -> DataFrame:
 
 
 def overall_rank(df: DataFrame, value: str, out: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Adds `out` (bigint): 1 + the number of rows with a smaller `value`."""
+    """Lookup (value, out) with out = 1 + the number of rows of `df` with a
+    smaller value, one row per distinct non-null value.
+
+    Join it back to `df` on the value; null values have no entry.
+    """
     counts = _distinct_counts(df, value)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.agg(F.percentile_approx(value, probs, QUANTILE_ACCURACY)).scalar()
-    bucket = F.size(F.filter(bounds, lambda b: b < F.col(value)))
+    # Bucket = position among the distinct boundaries (plain array functions:
+    # Spark allows no subquery inside a lambda).  Equal values share a bucket
+    # and buckets follow value order.
+    v = F.col(value)
+    bucket = F.array_position(F.sort_array(F.array_union(bounds, F.array(v))), v) - 1
     bucketed = counts.withColumn("_bucket", bucket)
 
     in_bucket = Window.partitionBy("_bucket").orderBy(value) \
@@ -51,9 +59,8 @@ def overall_rank(df: DataFrame, value: str, out: str, buckets: int = RANK_BUCKET
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier),
                                                       F.lit(0)).alias("_offset"))
-    ranked = (local.join(F.broadcast(offsets), "_bucket")
-              .select(value, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out)))
-    return df.join(ranked, value, "left")
+    return (local.join(F.broadcast(offsets), "_bucket")
+            .select(value, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out)))
 
 
 def lowest_k_per_group(df: DataFrame, group: str, value: str, k: int, out: str,

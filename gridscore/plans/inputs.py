@@ -18,12 +18,13 @@ from ..functions import indicators as ind
 from ..functions.formulas import (COMPAT, CORRECTED, FACTOR_TECHS, GREEN_CANDIDATES, Arithmetic,
                                   best_green, budget, grid_amount, grid_mix, grid_weight,
                                   minmax_score, saved_tco2e)
-from ..functions.numbers import parse_count, parse_number
-from ..operators.cleaning import clean_factors, clean_stats, with_country_key
+from ..functions.sql import ident
+from ..operators.cleaning import (clean_factors, clean_stats, stats_value_columns,
+                                  stats_value_sql, with_country_key)
 from ..operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast, require_unique_key, row_counts
 from ..operators.surveys import fill_missing_usage, latest_per_supplier
-from ..sources.schemas import (FACTOR_COLUMNS, GAS_JUNK_COLUMNS, NUCLEAR_COUNT_COLUMNS,
-                               STATS_COLUMNS, SURVEY_COLUMNS, SURVEY_MEASURES)
+from ..sources.schemas import FACTOR_COLUMNS, STATS_COLUMNS, SURVEY_COLUMNS, SURVEY_MEASURES
+from ..sources.scratch import materialize
 from ..sources.tables import read_table
 
 # Short prefixes for the statistics tables when their columns meet in one row.
@@ -101,27 +102,22 @@ class Inputs:
         """All country tables in one long table (source, country, item, value):
         factor and statistic values, parsed, with prefixed item names."""
         parts = []
-        for table, cols in STATS_COLUMNS.items():
+        for table in STATS_COLUMNS:
             p = STATS_PREFIX[table]
-            entries = []
-            for col in cols:
-                if col in GAS_JUNK_COLUMNS:
-                    continue
-                v = (parse_count(col).cast("double")
-                     if table == "nuclear_stats" and col in NUCLEAR_COUNT_COLUMNS
-                     else parse_number(col))
-                entries.append(F.struct(F.lit(f"{p}_{col}").alias("item"), v.alias("value")))
-            parts.append(self.raw(table).select(F.lit(table).alias("source"), "country",
-                                                F.inline(F.array(*entries))))
-        lcoe_floor = self.mode.strict_green_candidates
+            entries = ", ".join(
+                f"named_struct('item', '{p}_{col}', 'value', "
+                f"CAST({stats_value_sql(table, col)} AS DOUBLE))"
+                for col in stats_value_columns(table))
+            parts.append(self.raw(table).selectExpr(f"'{table}' AS source", "country",
+                                                    f"inline(array({entries}))"))
         entries = []
         for col in FACTOR_COLUMNS:
-            v = F.col(col)
-            if lcoe_floor and col.endswith("_lcoe"):
-                v = F.when(v >= 0, v)
-            entries.append(F.struct(F.lit(col).alias("item"), v.alias("value")))
-        parts.append(self.raw("country_factors").select(
-            F.lit("country_factors").alias("source"), "country", F.inline(F.array(*entries))))
+            v = col
+            if self.mode.strict_green_candidates and col.endswith("_lcoe"):
+                v = f"CASE WHEN {col} >= 0 THEN {col} END"
+            entries.append(f"named_struct('item', '{col}', 'value', {v})")
+        parts.append(self.raw("country_factors").selectExpr(
+            "'country_factors' AS source", "country", f"inline(array({', '.join(entries)}))"))
         return reduce(DataFrame.unionByName, parts)
 
     @cached_property
@@ -134,70 +130,51 @@ class Inputs:
         table's rows per key; a key held by two rows of one table fails the
         job, since it would otherwise multiply rows downstream.
         """
-        items = self.keyed(self._country_items()).where(F.col("country_key").isNotNull())
-        names = [f"{STATS_PREFIX[t]}_{c}" for t, cols in STATS_COLUMNS.items()
-                 for c in cols if c not in GAS_JUNK_COLUMNS] + list(FACTOR_COLUMNS)
+        items = self.keyed(self._country_items()).where("country_key IS NOT NULL")
+        names = [f"{STATS_PREFIX[t]}_{c}" for t in STATS_COLUMNS
+                 for c in stats_value_columns(t)] + list(FACTOR_COLUMNS)
         first_item = {t: f"{STATS_PREFIX[t]}_{STATS_COLUMNS[t][0]}" for t in STATS_COLUMNS}
         first_item["country_factors"] = FACTOR_COLUMNS[0]
-        item, value = F.col("item"), F.col("value")
         agg = items.groupBy("country_key").agg(
-            *[F.max(F.when(item == n, value)).alias(n) for n in names],
-            *[F.count(F.when(item == i, F.lit(1))).alias(f"_rows_{t}")
+            *[F.expr(f"max(CASE WHEN item = '{n}' THEN value END)").alias(n) for n in names],
+            *[F.expr(f"count(CASE WHEN item = '{i}' THEN 1 END)").alias(f"_rows_{t}")
               for t, i in first_item.items()])
-        rows = [F.col(f"_rows_{t}") for t in first_item]
-        message = F.concat(F.lit("country key held by more than one row of a country table: "),
-                           F.col("country_key"))
-        guarded = F.when(F.greatest(*rows) > 1, F.raise_error(message)).otherwise(F.col("country_key"))
-        return (agg.where(F.col("_rows_country_factors") >= 1)
-                .select(guarded.alias("country_key"), *names))
-
-    # ---- country profile -------------------------------------------------
+        rows = ", ".join(f"_rows_{t}" for t in first_item)
+        guarded = (f"CASE WHEN greatest({rows}) > 1 THEN raise_error(concat("
+                   f"'country key held by more than one row of a country table: ', country_key)) "
+                   f"ELSE country_key END AS country_key")
+        return agg.where("_rows_country_factors >= 1").selectExpr(guarded, *names)
+
     @cached_property
     def country_table(self) -> DataFrame:
         """One row per country in scope: factors, statistics, indicators,
         shares, grid mix, best green technology and grid weights."""
         m = self.mode
-        t = self.country_values
-        c = F.col
-        wind_total = F.when(c("wind_share") != 0, c("wind_capacity_mw") * F.lit(100) / c("wind_share"))
-        t = t.withColumns({
-            "nuclear_reactors_building": c("nuclear_reactors_building").cast("int"),
-            "nuclear_reactors_running": c("nuclear_reactors_running").cast("int"),
-        })
-        t = t.withColumns({
-            "solar_indicator": ind.demand_gap_outlook(c("solar_consumption_gwh"),
-                                                      c("solar_generation_gwh")),
-            "wind_indicator": ind.demand_gap_outlook(c("wind_consumption_gwh"),
-                                                     c("wind_generation_gwh")),
-            "hydro_indicator": ind.hydro_outlook(c("hydro_generation_gwh"),
-                                                 c("hydro_consumption_gwh")),
-            "geo_indicator": ind.capacity_outlook(c("geo_capacity_mw"), 10.0),
-            "nuclear_indicator": ind.construction_outlook(
-                c("nuclear_reactors_building"), null_is_poor=not m.null_indicators_propagate),
-            "waste_indicator": ind.capacity_outlook(c("waste_capacity_mw"), 100.0),
-            "gas_indicator": ind.reserves_outlook(
-                c("gas_rp_years"), null_is_poor=not m.null_indicators_propagate),
-            "nuclear_share": c("nuclear_share"),
-            "total_capacity_mw": wind_total,
-        })
-        t = t.withColumn("hydro_share", F.when(c("total_capacity_mw") != 0,
-                                               c("hydro_capacity_mw") * F.lit(100)
-                                               / c("total_capacity_mw")))
-        t = t.withColumns(grid_mix(c("nuclear_share"), c("hydro_share"), c("wind_share"),
-                                   c("solar_share"), m))
-        best = best_green(lambda x: c(f"{x}_indicator"), lambda x: c(f"{x}_lcoe"),
-                          lambda x: c(f"{x}_co2e"), m)
-        future = c("waste_indicator") + c("geo_indicator") + c("hydro_indicator") \
-            + c("wind_indicator") + c("solar_indicator")
-        t = t.withColumns({
-            "_best": best,
-            "future_score": future.cast("int"),
-            "grid_co2e_weight": grid_weight("co2e", m),
-            "grid_lcoe_weight": grid_weight("lcoe", m),
-        })
-        return t.withColumns({"best_tech": c("_best.best_tech"),
-                              "best_ratio": c("_best.best_ratio"),
-                              "grid_g_per_kwh": c("grid_co2e_weight") / F.lit(100)}).drop("_best")
+        t = self.country_values.selectExpr(
+            "*",
+            f"{ind.demand_gap_outlook('solar_consumption_gwh', 'solar_generation_gwh')} AS solar_indicator",
+            f"{ind.demand_gap_outlook('wind_consumption_gwh', 'wind_generation_gwh')} AS wind_indicator",
+            f"{ind.hydro_outlook('hydro_generation_gwh', 'hydro_consumption_gwh')} AS hydro_indicator",
+            f"{ind.capacity_outlook('geo_capacity_mw', 10.0)} AS geo_indicator",
+            f"{ind.construction_outlook('nuclear_reactors_building', null_is_poor=not m.null_indicators_propagate)} AS nuclear_indicator",
+            f"{ind.capacity_outlook('waste_capacity_mw', 100.0)} AS waste_indicator",
+            f"{ind.reserves_outlook('gas_rp_years', null_is_poor=not m.null_indicators_propagate)} AS gas_indicator",
+            "CASE WHEN wind_share <> 0 THEN wind_capacity_mw * 100 / wind_share END AS total_capacity_mw")
+        t = t.selectExpr("*", "CASE WHEN total_capacity_mw <> 0 THEN hydro_capacity_mw * 100 "
+                              "/ total_capacity_mw END AS hydro_share")
+        mix = grid_mix("nuclear_share", "hydro_share", "wind_share", "solar_share", m)
+        t = t.selectExpr("*", *[f"{sql} AS {name}" for name, sql in mix[:4]])
+        t = t.selectExpr("*", f"{mix[4][1]} AS {mix[4][0]}")
+        t = t.selectExpr(
+            "*", f"{best_green(m)} AS _best",
+            "CAST(waste_indicator + geo_indicator + hydro_indicator + wind_indicator "
+            "+ solar_indicator AS INT) AS future_score",
+            f"{grid_weight('co2e', m)} AS grid_co2e_weight",
+            f"{grid_weight('lcoe', m)} AS grid_lcoe_weight")
+        ratio = "_best.ratio" if m.strict_green_candidates else \
+            "CASE WHEN _best.ratio <> 0 THEN _best.ratio END"
+        return t.selectExpr("* EXCEPT (_best)", f"CASE WHEN ({ratio}) IS NOT NULL THEN _best.tech END AS best_tech",
+                            f"{ratio} AS best_ratio", "grid_co2e_weight / 100 AS grid_g_per_kwh")
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -231,43 +208,45 @@ class Inputs:
     def footprint(self) -> DataFrame:
         """Matched suppliers with grid and total emissions and cost."""
         m = self.mode
-        c = F.col
-        e = c("grid_kwh").cast("long").cast("double") if m.truncate_factors else c("grid_kwh")
-        fp = self.matched.withColumns({
-            "grid_tco2e": grid_amount(e, c("grid_co2e_weight"), m.tonnes_divisor),
-            "grid_cost": grid_amount(e, c("grid_lcoe_weight"), m.cost_divisor),
-        })
-        return fp.withColumns({
-            "total_tco2e": c("grid_tco2e") + F.coalesce(c("onsite_tco2e"), F.lit(0.0)),
-            "total_cost": c("grid_cost") + F.coalesce(c("onsite_cost"), F.lit(0.0)),
-        })
+        e = "CAST(CAST(grid_kwh AS BIGINT) AS DOUBLE)" if m.truncate_factors else "grid_kwh"
+        fp = self.matched.selectExpr(
+            "*", f"{grid_amount(e, 'grid_co2e_weight', m.tonnes_divisor)} AS grid_tco2e",
+            f"{grid_amount(e, 'grid_lcoe_weight', m.cost_divisor)} AS grid_cost")
+        return fp.selectExpr("*", "grid_tco2e + coalesce(onsite_tco2e, 0.0D) AS total_tco2e",
+                             "grid_cost + coalesce(onsite_cost, 0.0D) AS total_cost")
 
     @cached_property
-    def bounds(self):
-        """Scalar subquery: struct(min_cost, max_cost, min_tco2e, max_tco2e).
+    def footprint_table(self) -> DataFrame:
+        """The footprint written once to the shared folder and read back, for
+        jobs that read it more than once (global bounds, ranks)."""
+        return materialize(self.footprint, "footprint")
 
-        A one-row aggregate evaluated once inside the plan; no value goes
-        through the Spark driver's Python side and nothing is cross-joined."""
-        return self.footprint.agg(F.struct(
+    @cached_property
+    def bounds(self) -> DataFrame:
+        """One row: min_cost, max_cost, min_tco2e, max_tco2e over matched suppliers."""
+        return self.footprint_table.agg(
             F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost"),
-            F.min("total_tco2e").alias("min_tco2e"), F.max("total_tco2e").alias("max_tco2e"),
-        ).alias("b")).scalar()
+            F.min("total_tco2e").alias("min_tco2e"), F.max("total_tco2e").alias("max_tco2e"))
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Footprint with 1..10 scores and the saving of a 10% investment."""
-        c = F.col
-        b = self.bounds
-        if self.mode.strict_green_candidates:
-            spend = budget(c("total_cost"), 10)
-        else:
-            spend = c("total_cost") / F.lit(10)
-        return self.footprint.withColumns({
-            "cost_score": minmax_score(c("total_cost"), b["min_cost"], b["max_cost"]),
-            "co2e_score": minmax_score(c("total_tco2e"), b["min_tco2e"], b["max_tco2e"]),
-            "budget": spend,
-            "saved_tco2e": saved_tco2e(spend, c("coal_co2e"), c("coal_lcoe"), c("best_ratio")),
-        })
+        """Footprint with 1..10 scores and the saving of a 10% investment.
+
+        The global bounds enter as one scalar subquery (a one-row aggregate
+        evaluated once inside the plan): no cross join, no single-partition
+        window, nothing through the Spark driver's Python side.
+        """
+        spend = budget("total_cost", "10") if self.mode.strict_green_candidates \
+            else "total_cost / 10"
+        b = self.bounds.select(F.struct("min_cost", "max_cost", "min_tco2e", "max_tco2e")).scalar()
+        fp = self.footprint_table
+        with_bounds = fp.withColumns({f"_{k}": b[k] for k in
+                                      ("min_cost", "max_cost", "min_tco2e", "max_tco2e")})
+        return with_bounds.selectExpr(
+            *[ident(c) for c in fp.columns],
+            f"{minmax_score('total_cost', '_min_cost', '_max_cost')} AS cost_score",
+            f"{minmax_score('total_tco2e', '_min_tco2e', '_max_tco2e')} AS co2e_score",
+            f"{spend} AS budget", f"{saved_tco2e(spend)} AS saved_tco2e")
 
     @cached_property
     def scorecard(self) -> DataFrame:

@@ -130,32 +130,29 @@ CURVE_PERCENTS = tuple(range(5, 55, 5))
 def investment_benefit_curve(spark: SparkSession, path: str) -> DataFrame:
     """Avoided tonnes for budgets of 5% .. 50% of total cost, per supplier."""
     fp = Inputs(spark, path).footprint
-    pct = F.explode(F.array(*[F.lit(p) for p in CURVE_PERCENTS])).alias("pct")
-    rows = fp.select("supplier_id", "total_cost", "coal_co2e", "coal_lcoe", "best_ratio", pct)
-    spend = budget(F.col("total_cost"), F.col("pct"))
-    return rows.select("supplier_id", F.col("pct").cast("int").alias("pct"),
-                       spend.alias("budget"),
-                       saved_tco2e(spend, F.col("coal_co2e"), F.col("coal_lcoe"),
-                                   F.col("best_ratio")).alias("saved_tco2e"))
+    pcts = ", ".join(str(p) for p in CURVE_PERCENTS)
+    rows = fp.selectExpr("supplier_id", "total_cost", "coal_co2e", "coal_lcoe", "best_ratio",
+                         f"explode(array({pcts})) AS pct")
+    spend = budget("total_cost", "pct")
+    return rows.selectExpr("supplier_id", "CAST(pct AS INT) AS pct", f"{spend} AS budget",
+                           f"{saved_tco2e(spend)} AS saved_tco2e")
 
 
 def supplier_breakdown(inputs: Inputs) -> DataFrame:
     """Per supplier and source: kWh, tonnes and cost, grid technologies and
     on-site sources, eight rows each."""
-    c = F.col
-    e = c("grid_kwh")
     entries = []
     for t in GRID_TECHS:
-        kwh = e * c(f"mix_{t}") / F.lit(100)
+        kwh = f"(grid_kwh * mix_{t} / 100)"
         co2e, lcoe = factor_for(t, "co2e"), factor_for(t, "lcoe")
-        entries.append(F.struct(
-            F.lit(f"grid_{t}").alias("source"), kwh.alias("kwh"),
-            F.when(kwh == 0, F.lit(0.0)).otherwise(kwh * co2e / F.lit(1e6)).alias("tco2e"),
-            F.when(kwh == 0, F.lit(0.0)).otherwise(kwh * lcoe).alias("cost")))
+        entries.append(
+            f"named_struct('source', 'grid_{t}', 'kwh', {kwh}, "
+            f"'tco2e', CASE WHEN {kwh} = 0 THEN 0.0D ELSE {kwh} * {co2e} / 1000000.0D END, "
+            f"'cost', CASE WHEN {kwh} = 0 THEN 0.0D ELSE {kwh} * {lcoe} END)")
     for s in ONSITE_SOURCES:
-        entries.append(F.struct(F.lit(f"onsite_{s}").alias("source"), c(f"{s}_kwh").alias("kwh"),
-                                c(f"{s}_tco2e").alias("tco2e"), c(f"{s}_cost").alias("cost")))
-    return inputs.matched.select("supplier_id", F.inline(F.array(*entries)))
+        entries.append(f"named_struct('source', 'onsite_{s}', 'kwh', {s}_kwh, "
+                       f"'tco2e', {s}_tco2e, 'cost', {s}_cost)")
+    return inputs.matched.selectExpr("supplier_id", f"inline(array({', '.join(entries)}))")
 
 
 def supplier_energy_breakdown(spark: SparkSession, path: str) -> DataFrame:

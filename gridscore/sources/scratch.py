@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,3 +25,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/gridscore/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes `df` as Parquet to a fresh shared folder and returns it read back.
+
+    Used where a job reads an expensive intermediate result more than once
+    (scores need global bounds, ranks several passes): the lineage is cut,
+    the work is done once, and the written table survives the loss of an
+    executor.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
