@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import factors_long as _factors_long
 from ..operators.cleaning import key_conflicts, stats_cells, unparseable_cells
 from ..sources.schemas import STATS_COLUMNS
+from ..functions.formulas import FACTOR_TECHS
 from .inputs import MIX_COLUMNS, Inputs
+from .model_sql import CLEAN_FACTORS_SELECT, MODEL_CTES, clean_stats_select, keyed
 
 
 def _clean(table: str):
@@ -135,3 +137,53 @@ def country_key_conflicts(spark: SparkSession, path: str) -> DataFrame:
              for t in KEYED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+
+CLEAN_SOLAR_STATS_SQL = clean_stats_select("solar_stats")
+CLEAN_WIND_STATS_SQL = clean_stats_select("wind_stats")
+CLEAN_HYDRO_STATS_SQL = clean_stats_select("hydro_stats")
+CLEAN_GEO_STATS_SQL = clean_stats_select("geo_stats")
+CLEAN_NUCLEAR_STATS_SQL = clean_stats_select("nuclear_stats")
+CLEAN_WASTE_STATS_SQL = clean_stats_select("waste_stats")
+CLEAN_GAS_STATS_SQL = clean_stats_select("gas_stats")
+CLEAN_FACTORS_SQL = CLEAN_FACTORS_SELECT
+FACTORS_LONG_SQL = MODEL_CTES + " " + " UNION ALL ".join(
+    f"SELECT country, country_key, '{t}' AS tech, {t}_lcoe AS lcoe, {t}_co2e AS co2e "
+    f"FROM clean_factors" for t in FACTOR_TECHS)
+SOLAR_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, solar_indicator FROM country_model"
+WIND_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, wind_indicator FROM country_model"
+HYDRO_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, hydro_indicator FROM country_model"
+GEO_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, geo_indicator FROM country_model"
+NUCLEAR_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, nuclear_indicator FROM country_model"
+WASTE_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, waste_indicator FROM country_model"
+GAS_INDICATOR_SQL = MODEL_CTES + "SELECT country_key, gas_indicator FROM country_model"
+IMPLIED_TOTAL_CAPACITY_SQL = MODEL_CTES + "SELECT country_key, total_capacity_mw FROM country_model"
+HYDRO_SHARE_SQL = MODEL_CTES + "SELECT country_key, hydro_share FROM country_model"
+GRID_MIX_SQL = MODEL_CTES + ("SELECT country_key, mix_nuclear, mix_hydro, mix_wind, mix_solar, "
+                             "mix_fossil FROM country_model")
+BEST_GREEN_TECH_SQL = MODEL_CTES + "SELECT country_key, best_tech, best_ratio FROM country_model"
+COUNTRY_PROFILE_SQL = MODEL_CTES + (
+    "SELECT country_key, solar_indicator, wind_indicator, hydro_indicator, geo_indicator, "
+    "nuclear_indicator, waste_indicator, gas_indicator, nuclear_share, hydro_share, wind_share, "
+    "solar_share, total_capacity_mw, mix_nuclear, mix_hydro, mix_wind, mix_solar, mix_fossil, "
+    "best_tech, best_ratio, future_score, grid_g_per_kwh FROM country_model")
+COUNTRY_OUTLOOK_SQL = MODEL_CTES + (
+    "SELECT country_key, future_score, grid_g_per_kwh, "
+    "rank() OVER (ORDER BY future_score DESC, grid_g_per_kwh ASC NULLS LAST) AS outlook_rank "
+    "FROM country_model")
+COMPARE_GRID_MIX_SQL = MODEL_CTES + "SELECT country_key, tech, share, " \
+    "rank() OVER (PARTITION BY tech ORDER BY share DESC) AS share_rank, " \
+    "share - avg(share) OVER (PARTITION BY tech) AS gap_to_mean FROM (" + " UNION ALL ".join(
+        f"SELECT country_key, '{t}' AS tech, mix_{t} AS share FROM country_model"
+        for t in ("nuclear", "hydro", "wind", "solar", "fossil")) + ")"
+STATS_PARSE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, country, '{c}' AS column_name, {c} AS raw_value FROM {t} "
+    f"WHERE {c} IS NOT NULL AND regexp_replace({c}, '[%\\s]', '', 'g') NOT IN ('', '-') "
+    f"AND NOT regexp_full_match(regexp_replace({c}, '[%\\s]', '', 'g'), '[+-]?[0-9]+(\\.[0-9]+)?')"
+    for t, cols in STATS_COLUMNS.items() for c in cols if c not in ("_c6", "_c7"))
+COUNTRY_KEY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, country_key, count(*) AS n_rows, "
+    f"list_sort(list(DISTINCT country)) AS spellings FROM {keyed(t)} "
+    f"GROUP BY country_key HAVING count(*) >= 2" for t in KEYED_TABLES)

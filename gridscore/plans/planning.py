@@ -11,6 +11,7 @@ from ..operators.allocation import greedy_fill
 from ..operators.joins import maybe_broadcast
 from .country import outlook
 from .inputs import Inputs
+from .model_sql import MODEL_CTES
 
 
 def country_opportunities(inputs: Inputs) -> DataFrame:
@@ -113,3 +114,49 @@ def greenest_mix(spark: SparkSession, path: str) -> DataFrame:
     """Each matched supplier's grid demand met from its assessed potential
     with least emissions (fill by co2e, lcoe, tech), with any unmet demand."""
     return _mix(spark, path, ["co2e", "lcoe", "tech"])
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+
+GREEN_OPPORTUNITIES_SQL = MODEL_CTES + (
+    "SELECT m.supplier_id, g.tech, g.lcoe, g.co2e, g.lcoe - m.coal_lcoe AS cost_delta_per_kwh, "
+    "g.co2e - m.coal_co2e AS co2e_delta_per_kwh FROM matched m JOIN green_candidates g "
+    "ON g.country_key = m.country_key WHERE g.ind = 1 AND g.lcoe > 0")
+RELOCATION_OPTIONS_SQL = MODEL_CTES + (
+    ", outlook AS (SELECT country_key, future_score, co2e_weight, lcoe_weight, "
+    "rank() OVER (ORDER BY future_score DESC, grid_g_per_kwh ASC NULLS LAST) AS outlook_rank "
+    "FROM country_model), opts AS (SELECT f.supplier_id, f.grid_kwh, f.grid_tco2e, f.grid_cost, "
+    "o.country_key AS target_country, o.future_score, o.co2e_weight, o.lcoe_weight, "
+    "row_number() OVER (PARTITION BY f.supplier_id ORDER BY o.outlook_rank, o.country_key) AS rn "
+    "FROM footprint f JOIN outlook o ON o.future_score > f.future_score) "
+    "SELECT supplier_id, CAST(rn AS INTEGER) AS option_rank, target_country, future_score, "
+    "grid_kwh * co2e_weight / 1e8 - grid_tco2e AS delta_grid_tco2e, "
+    "grid_kwh * lcoe_weight / 100 - grid_cost AS delta_grid_cost FROM opts WHERE rn <= 3")
+
+
+def _mix_sql(order: str) -> str:
+    return MODEL_CTES + (
+        ", demand AS (SELECT supplier_id, country_key, grid_kwh AS demand_kwh FROM matched "
+        "WHERE grid_kwh > 0), pot AS (SELECT DISTINCT supplier_id, tech, greatest(0, max_kwh) "
+        "AS max_kwh FROM (SELECT DISTINCT * FROM green_potential) WHERE max_kwh IS NOT NULL), "
+        "fl AS (" + " UNION ALL ".join(
+            f"SELECT country_key, '{t}' AS tech, {t}_lcoe AS lcoe, {t}_co2e AS co2e "
+            f"FROM country_model" for t in FACTOR_TECHS) + "), "
+        "opt AS (SELECT d.supplier_id, p.tech, p.max_kwh, f.lcoe, f.co2e, d.demand_kwh "
+        "FROM demand d JOIN pot p ON p.supplier_id = d.supplier_id JOIN fl f "
+        "ON f.country_key = d.country_key AND f.tech = p.tech "
+        "WHERE f.lcoe IS NOT NULL AND f.co2e IS NOT NULL), "
+        "ordered AS (SELECT *, row_number() OVER w AS fill_order, "
+        "coalesce(sum(max_kwh) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) "
+        "AS before FROM opt WINDOW w AS (PARTITION BY supplier_id ORDER BY " + order + ")), "
+        "alloc AS (SELECT *, greatest(0, least(max_kwh, demand_kwh - least(demand_kwh, before))) "
+        "AS alloc_kwh FROM ordered) "
+        "SELECT supplier_id, tech, CAST(fill_order AS INTEGER) AS fill_order, alloc_kwh, "
+        "alloc_kwh * lcoe AS cost, alloc_kwh * co2e / 1e6 AS tco2e, "
+        "demand_kwh - sum(alloc_kwh) OVER (PARTITION BY supplier_id) AS unmet_kwh FROM alloc "
+        "UNION ALL SELECT supplier_id, NULL, NULL, 0, NULL, NULL, demand_kwh FROM demand "
+        "WHERE supplier_id NOT IN (SELECT supplier_id FROM opt)")
+
+
+CHEAPEST_MIX_SQL = _mix_sql("lcoe, co2e, tech")
+GREENEST_MIX_SQL = _mix_sql("co2e, lcoe, tech")

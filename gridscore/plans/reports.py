@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import QUANTILE_ACCURACY, lowest_k_per_group, overall_rank
 from .inputs import Inputs
+from .model_sql import MODEL_CTES
 
 # Percentiles reported for the score distributions.
 SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -61,3 +62,22 @@ def approx_distinct_suppliers_by_country(spark: SparkSession, path: str) -> Data
     keyed = inputs.keyed(inputs.surveys.select("supplier_id", "country"), large=True)
     return keyed.groupBy("country_key").agg(
         F.approx_count_distinct("supplier_id", rsd=0.01).alias("n_suppliers"))
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+
+RANK_SUPPLIERS_SQL = MODEL_CTES + (
+    "SELECT supplier_id, total_tco2e, "
+    "CASE WHEN total_tco2e IS NOT NULL THEN rank() OVER (PARTITION BY total_tco2e IS NULL "
+    "ORDER BY total_tco2e) END AS co2e_rank, total_cost, "
+    "CASE WHEN total_cost IS NOT NULL THEN rank() OVER (PARTITION BY total_cost IS NULL "
+    "ORDER BY total_cost) END AS cost_rank FROM footprint")
+RANK_SUPPLIERS_BY_COUNTRY_SQL = MODEL_CTES + (
+    "SELECT country_key, supplier_id, total_tco2e, country_rank FROM ("
+    "SELECT country_key, supplier_id, total_tco2e, rank() OVER (PARTITION BY country_key "
+    "ORDER BY total_tco2e) AS country_rank FROM footprint WHERE total_tco2e IS NOT NULL) "
+    "WHERE country_rank <= 3")
+COUNTRY_EMISSION_SUMMARY_SQL = MODEL_CTES + (
+    "SELECT country_key, count(*) AS n_suppliers, sum(grid_kwh) AS grid_kwh, "
+    "sum(total_tco2e) AS total_tco2e, sum(total_cost) AS total_cost, "
+    "avg(co2e_score) AS mean_co2e_score FROM scored GROUP BY ROLLUP (country_key)")

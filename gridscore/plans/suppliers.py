@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.formulas import GRID_TECHS, budget, factor_for, saved_tco2e
 from ..operators import surveys as ops
 from ..operators.joins import maybe_broadcast
-from ..sources.schemas import FACTOR_COLUMNS, ONSITE_SOURCES
+from ..sources.schemas import FACTOR_COLUMNS, ONSITE_SOURCES, SURVEY_MEASURES
 from .inputs import (ENERGY_SOURCE_COLUMNS, INDICATOR_COLUMNS, SCORECARD_COLUMNS, Inputs,
                      compat_inputs)
+from .model_sql import MODEL_CTES, keyed
 
 
 def harmonize_countries(spark: SparkSession, path: str) -> DataFrame:
@@ -200,3 +201,74 @@ def supplier_scorecard_compat(spark: SparkSession, path: str) -> DataFrame:
     return inputs.scored.select(*SCORECARD_COLUMNS, *[v.alias(k) for k, v in extra.items()])
 
 
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+
+_SURVEY_COLS = ("supplier_id, submission_id, supplier_name, country, survey_year, submitted_at, "
+                "source_format, " + ", ".join(SURVEY_MEASURES))
+HARMONIZE_COUNTRIES_SQL = ("SELECT supplier_id, submission_id, country, country_key FROM "
+                           + keyed("energy_surveys"))
+CURRENT_SURVEYS_SQL = MODEL_CTES + f"SELECT {_SURVEY_COLS}, country_key FROM cur"
+FILL_MISSING_USAGE_SQL = MODEL_CTES + (
+    "SELECT supplier_id, grid_kwh, coalesce(waste_kwh, 0) AS waste_kwh, "
+    "coalesce(solar_kwh, 0) AS solar_kwh, coalesce(fossil_kwh, 0) AS fossil_kwh, waste_cost, "
+    "solar_cost, fossil_cost, onsite_cost FROM cur")
+ATTACH_FACTORS_SQL = MODEL_CTES + f"SELECT supplier_id, country_key, {', '.join(FACTOR_COLUMNS)} FROM matched"
+UNMATCHED_SUPPLIERS_SQL = MODEL_CTES + (
+    "SELECT supplier_id, submission_id, country, country_key FROM cur "
+    "WHERE country_key IS NULL OR country_key NOT IN (SELECT country_key FROM scope)")
+SUPPLIER_COUNTRIES_SQL = MODEL_CTES + (
+    "SELECT country_key, count(*) AS n_suppliers FROM matched GROUP BY country_key")
+ENRICH_SUPPLIERS_SQL = MODEL_CTES + (
+    "SELECT supplier_id, country_key, solar_indicator, wind_indicator, hydro_indicator, "
+    "geo_indicator, nuclear_indicator, waste_indicator, gas_indicator, nuclear_share, "
+    "hydro_share, wind_share, solar_share, total_capacity_mw FROM matched")
+GRID_EMISSIONS_SQL = MODEL_CTES + "SELECT supplier_id, grid_tco2e FROM footprint"
+GRID_COST_SQL = MODEL_CTES + "SELECT supplier_id, grid_cost FROM footprint"
+FOOTPRINT_TOTALS_SQL = MODEL_CTES + (
+    "SELECT supplier_id, grid_tco2e, grid_cost, total_tco2e, total_cost FROM footprint")
+ONSITE_EMISSIONS_SQL = MODEL_CTES + (
+    "SELECT supplier_id, w AS waste_tco2e, s AS solar_tco2e, f AS fossil_tco2e, "
+    "w + s + f AS onsite_tco2e FROM (SELECT supplier_id, coalesce(waste_kwh, 0) * 80 / 1e6 AS w, "
+    "coalesce(solar_kwh, 0) * 48 / 1e6 AS s, coalesce(fossil_kwh, 0) * 1100 / 1e6 AS f FROM cur)")
+ONSITE_COST_SQL = MODEL_CTES + (
+    "SELECT supplier_id, w AS waste_cost, s AS solar_cost, f AS fossil_cost, "
+    "coalesce(w, 0) + coalesce(s, 0) + coalesce(f, 0) AS onsite_cost FROM ("
+    "SELECT c.supplier_id, "
+    "CASE WHEN c.waste_kwh <> 0 THEN c.waste_kwh * t.waste_tariff END AS w, "
+    "CASE WHEN c.solar_kwh <> 0 THEN c.solar_kwh * t.solar_tariff END AS s, "
+    "CASE WHEN c.fossil_kwh <> 0 THEN c.fossil_kwh * t.fossil_tariff END AS f "
+    f"FROM cur c LEFT JOIN {keyed('onsite_tariffs')} t ON t.country_key = c.country_key)")
+TOTAL_ENERGY_SQL = MODEL_CTES + (
+    "SELECT supplier_id, coalesce(grid_kwh, 0) + coalesce(waste_kwh, 0) + coalesce(solar_kwh, 0) "
+    "+ coalesce(fossil_kwh, 0) AS total_kwh FROM cur")
+_ENERGY_BY_SOURCE = (
+    "coalesce(solar_kwh, 0) + coalesce(grid_kwh, 0) * mix_solar / 100 AS all_solar_kwh, "
+    "coalesce(fossil_kwh, 0) + coalesce(grid_kwh, 0) * mix_fossil / 100 AS all_fossil_kwh, "
+    "coalesce(grid_kwh, 0) * mix_hydro / 100 AS all_hydro_kwh, "
+    "coalesce(grid_kwh, 0) * mix_nuclear / 100 AS all_nuclear_kwh, "
+    "coalesce(grid_kwh, 0) * mix_wind / 100 AS all_wind_kwh, "
+    "coalesce(waste_kwh, 0) AS all_waste_kwh")
+ENERGY_BY_SOURCE_SQL = MODEL_CTES + f"SELECT supplier_id, {_ENERGY_BY_SOURCE} FROM matched"
+SCORE_BOUNDS_SQL = MODEL_CTES + "SELECT * FROM bounds"
+MINMAX_SCORES_SQL = MODEL_CTES + "SELECT supplier_id, cost_score, co2e_score FROM scored"
+INVESTMENT_SAVINGS_SQL = MODEL_CTES + "SELECT supplier_id, budget, best_tech, saved_tco2e FROM scored"
+INVESTMENT_BENEFIT_CURVE_SQL = MODEL_CTES + (
+    "SELECT supplier_id, pct, total_cost * pct / 100 AS budget, "
+    "CASE WHEN total_cost IS NOT NULL AND best_ratio IS NOT NULL AND coal_co2e IS NOT NULL "
+    "AND coal_lcoe IS NOT NULL AND coal_lcoe <> 0 THEN (total_cost * pct / 100 * coal_co2e / "
+    "coal_lcoe - total_cost * pct / 100 / best_ratio) / 1e6 END AS saved_tco2e "
+    "FROM footprint CROSS JOIN (SELECT CAST(unnest(range(5, 55, 5)) AS INTEGER) AS pct)")
+SUPPLIER_ENERGY_BREAKDOWN_SQL = MODEL_CTES + " UNION ALL ".join(
+    [f"SELECT supplier_id, 'grid_{t}' AS source, grid_kwh * mix_{t} / 100 AS kwh, "
+     f"CASE WHEN grid_kwh * mix_{t} / 100 = 0 THEN 0 ELSE grid_kwh * mix_{t} / 100 * {f}_co2e / 1e6 END AS tco2e, "
+     f"CASE WHEN grid_kwh * mix_{t} / 100 = 0 THEN 0 ELSE grid_kwh * mix_{t} / 100 * {f}_lcoe END AS cost "
+     f"FROM matched" for t, f in (("nuclear", "nuclear"), ("hydro", "hydro"), ("wind", "wind"),
+                                  ("solar", "solar"), ("fossil", "coal"))]
+    + [f"SELECT supplier_id, 'onsite_{s}' AS source, {s}_kwh AS kwh, {s}_tco2e AS tco2e, "
+       f"{s}_cost AS cost FROM matched" for s in ONSITE_SOURCES])
+SUPPLIER_SCORECARD_SQL = MODEL_CTES + "SELECT * FROM scorecard"
+EXTENDED_SCORECARD_SQL = MODEL_CTES + (
+    f"SELECT sc.*, {_ENERGY_BY_SOURCE.replace('solar_kwh, 0)', 'm.solar_kwh, 0)').replace('fossil_kwh, 0)', 'm.fossil_kwh, 0)').replace('waste_kwh, 0)', 'm.waste_kwh, 0)').replace('grid_kwh', 'm.grid_kwh')} "
+    "FROM scorecard sc JOIN matched m ON m.supplier_id = sc.supplier_id")

@@ -11,6 +11,7 @@ from ..operators.joins import maybe_broadcast
 from ..sources.schemas import ENERGY_SURVEYS
 from ..sources.scratch import fresh_folder
 from .inputs import Inputs
+from .model_sql import MODEL_CTES, keyed
 
 
 def distinct_surveys(inputs: Inputs) -> DataFrame:
@@ -67,3 +68,43 @@ def unresolved_country_spellings(spark: SparkSession, path: str) -> DataFrame:
     return unresolved.groupBy("country", "country_key").agg(
         F.count_distinct("submission_id").alias("n_rows"),
         F.count_distinct("supplier_id").alias("n_suppliers"))
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+
+_MEASURES = ("total_kwh", "grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh", "waste_tco2e",
+             "solar_tco2e", "fossil_tco2e", "onsite_tco2e", "waste_cost", "solar_cost",
+             "fossil_cost", "onsite_cost")
+_FIRST_NEGATIVE = "CASE " + " ".join(f"WHEN {m} < 0 THEN '{m}'" for m in _MEASURES) + " END"
+_FIRST_NEGATIVE_VALUE = "CASE " + " ".join(f"WHEN {m} < 0 THEN {m}" for m in _MEASURES) + " END"
+SURVEY_QUARANTINE_SQL = (
+    f"SELECT submission_id, supplier_id, {_FIRST_NEGATIVE} AS reason, "
+    f"{_FIRST_NEGATIVE_VALUE} AS value FROM (SELECT DISTINCT * FROM energy_surveys) "
+    f"WHERE {_FIRST_NEGATIVE} IS NOT NULL")
+SURVEY_INGEST_SQL = (
+    f"SELECT * FROM (SELECT DISTINCT * FROM energy_surveys) WHERE {_FIRST_NEGATIVE} IS NULL")
+SURVEY_CONSISTENCY_CHECK_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM energy_surveys), c AS ("
+    "SELECT submission_id, supplier_id, 'total_kwh' AS check_name, total_kwh AS reported, "
+    "coalesce(grid_kwh, 0) + coalesce(waste_kwh, 0) + coalesce(solar_kwh, 0) "
+    "+ coalesce(fossil_kwh, 0) AS computed, 0.5 AS tol, true AS runs FROM d UNION ALL "
+    "SELECT submission_id, supplier_id, 'onsite_tco2e', onsite_tco2e, coalesce(waste_tco2e, 0) "
+    "+ coalesce(solar_tco2e, 0) + coalesce(fossil_tco2e, 0), 0.0015, true FROM d UNION ALL "
+    "SELECT submission_id, supplier_id, 'onsite_cost', onsite_cost, coalesce(waste_cost, 0) "
+    "+ coalesce(solar_cost, 0) + coalesce(fossil_cost, 0), 0.015, "
+    "onsite_cost IS NOT NULL OR waste_cost IS NOT NULL OR solar_cost IS NOT NULL "
+    "OR fossil_cost IS NOT NULL FROM d) "
+    "SELECT submission_id, supplier_id, check_name, reported, computed FROM c "
+    "WHERE runs AND (reported IS NULL OR abs(reported - computed) > tol)")
+IMPLIED_TARIFFS_SQL = (
+    f"WITH d AS (SELECT * FROM {keyed('(SELECT DISTINCT * FROM energy_surveys)')}), u AS ("
+    + " UNION ALL ".join(f"SELECT country_key, '{s}' AS source, {s}_kwh AS kwh, {s}_cost AS cost "
+                         f"FROM d" for s in ("waste", "solar", "fossil"))
+    + ") SELECT country_key, source, count(*) AS n_rows, sum(cost) / sum(kwh) AS tariff FROM u "
+    "WHERE country_key IS NOT NULL AND kwh > 0 AND cost IS NOT NULL AND cost >= 0 "
+    "GROUP BY country_key, source")
+UNRESOLVED_COUNTRY_SPELLINGS_SQL = MODEL_CTES + (
+    "SELECT country, country_key, count(DISTINCT submission_id) AS n_rows, "
+    f"count(DISTINCT supplier_id) AS n_suppliers FROM {keyed('energy_surveys')} s "
+    "WHERE country_key IS NULL OR country_key NOT IN (SELECT country_key FROM scope) "
+    "GROUP BY country, country_key")
