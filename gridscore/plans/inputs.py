@@ -51,11 +51,16 @@ SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(
 class Inputs:
     """Lazily built DataFrames over one folder of input tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED):
+    def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED,
+                 surveys: DataFrame | None = None):
+        """`surveys` replaces the folder's energy_surveys table when given
+        (streaming jobs pass the current supplier table)."""
         self.spark = spark
         self.folder = folder
         self.mode = mode
         self._raw: dict[str, DataFrame] = {}
+        if surveys is not None:
+            self._raw["energy_surveys"] = surveys
 
     # ---- raw tables -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:

@@ -160,3 +160,58 @@ def _mix_sql(order: str) -> str:
 
 CHEAPEST_MIX_SQL = _mix_sql("lcoe, co2e, tech")
 GREENEST_MIX_SQL = _mix_sql("co2e, lcoe, tech")
+
+
+# Relative change of a technology's grid share per outlook step (+1 grows
+# the share by half, -1 shrinks it by half) in the efficiency forecast.
+OUTLOOK_GROWTH = 0.5
+
+
+def predict_country_efficiency(spark: SparkSession, path: str,
+                               growth: float = OUTLOOK_GROWTH) -> DataFrame:
+    """Forecast of which countries will be the most carbon-efficient.
+
+    Each country's published nuclear, hydro, wind and solar shares move
+    with their outlook indicators: share x (1 + growth x indicator), then
+    scaled to fit 100 with fossil (coal factors) as the rest, as in the grid
+    mix.  The projected grid g CO2e/kWh follows with the country's emission
+    factors.  For the matched suppliers of each country the same projection
+    gives their carbon intensity (tonnes per MWh of all energy used, grid
+    and on-site).  Countries are ranked by projected grid g/kWh, lowest
+    first, nulls last.
+    """
+    inputs = Inputs(spark, path)
+    shares = {"nuclear": "nuclear_share", "hydro": "hydro_share", "wind": "wind_share",
+              "solar": "solar_share"}
+    moved = {t: f"greatest(0.0D, coalesce({s}, 0.0D) * (1 + {growth!r}D * {t}_indicator))"
+             for t, s in shares.items()}
+    total = " + ".join(moved.values())
+    scale = f"(100.0D / greatest(100.0D, {total}))"
+    proj = inputs.country_table.selectExpr(
+        "country_key", "grid_g_per_kwh", *[f"{moved[t]} * {scale} AS p_{t}" for t in shares],
+        *[f"{t}_co2e" for t in ("nuclear", "hydro", "wind", "solar", "coal")])
+    proj = proj.selectExpr("*", "greatest(0.0D, 100.0D - p_nuclear - p_hydro - p_wind - p_solar)"
+                                " AS p_fossil")
+    terms = [f"CASE WHEN p_{t} = 0 THEN 0.0D ELSE p_{t} * {f}_co2e END"
+             for t, f in (("nuclear", "nuclear"), ("hydro", "hydro"), ("wind", "wind"),
+                          ("solar", "solar"), ("fossil", "coal"))]
+    proj = proj.selectExpr("country_key", "grid_g_per_kwh",
+                           f"({' + '.join(terms)}) / 100 AS projected_g_per_kwh")
+    energy = ("coalesce(grid_kwh, 0.0D) + coalesce(waste_kwh, 0.0D) + coalesce(solar_kwh, 0.0D)"
+              " + coalesce(fossil_kwh, 0.0D)")
+    per_country = inputs.footprint.groupBy("country_key").agg(
+        F.count(F.lit(1)).alias("n_suppliers"),
+        F.expr("sum(total_tco2e)").alias("_t"),
+        F.expr(f"sum({energy})").alias("_kwh"),
+        F.expr("sum(coalesce(grid_kwh, 0.0D))").alias("_grid"),
+        F.expr("sum(coalesce(onsite_tco2e, 0.0D))").alias("_onsite"))
+    per_country = maybe_broadcast(per_country, inputs.small_tables_fit)
+    joined = proj.join(per_country, "country_key", "left")
+    order = Window.orderBy(F.col("projected_g_per_kwh").asc_nulls_last(), "country_key")
+    return joined.selectExpr(
+        "country_key", "coalesce(n_suppliers, 0) AS n_suppliers", "grid_g_per_kwh",
+        "projected_g_per_kwh",
+        "CASE WHEN _kwh > 0 THEN _t / _kwh * 1000 END AS supplier_t_per_mwh",
+        "CASE WHEN _kwh > 0 THEN (_grid * projected_g_per_kwh / 1e6 + _onsite) / _kwh * 1000 END"
+        " AS projected_supplier_t_per_mwh").withColumn(
+        "efficiency_rank", F.rank().over(order).cast("long"))
