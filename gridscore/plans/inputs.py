@@ -45,6 +45,8 @@ SCORECARD_COLUMNS = (("country_key",) + FACTOR_COLUMNS
                         "total_cost", "cost_score", "co2e_score", "best_tech", "saved_tco2e"))
 ENERGY_SOURCE_COLUMNS = ("all_solar_kwh", "all_fossil_kwh", "all_hydro_kwh", "all_nuclear_kwh",
                          "all_wind_kwh", "all_waste_kwh")
+# Size-check results per (Spark application, folder).
+_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
 
 
@@ -70,10 +72,17 @@ class Inputs:
 
     @cached_property
     def small_tables_fit(self) -> bool:
-        """True when every country-level table is within the broadcast bound
-        (one Spark job returning only the row counts)."""
-        counts = row_counts({t: self.raw(t) for t in SMALL_TABLES})
-        return all(n <= MAX_BROADCAST_ROWS for n in counts.values())
+        """True when every country-level table is within the broadcast bound.
+
+        One Spark job returns only the row counts.  Input tables are read-only
+        while an application runs, so the answer is kept per application and
+        folder and later jobs on the same folder skip the check.
+        """
+        key = (self.spark.sparkContext.applicationId, self.folder)
+        if key not in _SIZE_CHECKS:
+            counts = row_counts({t: self.raw(t) for t in SMALL_TABLES})
+            _SIZE_CHECKS[key] = all(n <= MAX_BROADCAST_ROWS for n in counts.values())
+        return _SIZE_CHECKS[key]
 
     @cached_property
     def aliases(self) -> DataFrame:
