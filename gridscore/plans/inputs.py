@@ -78,15 +78,28 @@ class Inputs:
         while an application runs, so the answer is kept per application and
         folder and later jobs on the same folder skip the check.
         """
+        return self._checked_tables[0]
+
+    @cached_property
+    def _checked_tables(self) -> tuple[bool, bool]:
+        """(all country tables within the bound, aliases unique): one job
+        returning counts only, kept per application and folder."""
         key = (self.spark.sparkContext.applicationId, self.folder)
         if key not in _SIZE_CHECKS:
-            counts = row_counts({t: self.raw(t) for t in SMALL_TABLES})
-            _SIZE_CHECKS[key] = all(n <= MAX_BROADCAST_ROWS for n in counts.values())
+            tables = {t: self.raw(t) for t in SMALL_TABLES}
+            tables["distinct aliases"] = self.raw("country_aliases").select("alias").distinct()
+            counts = row_counts(tables)
+            fit = all(counts[t] <= MAX_BROADCAST_ROWS for t in SMALL_TABLES)
+            _SIZE_CHECKS[key] = (fit, counts["distinct aliases"] == counts["country_aliases"])
         return _SIZE_CHECKS[key]
 
     @cached_property
     def aliases(self) -> DataFrame:
-        return require_unique_key(self.raw("country_aliases"), "alias", "country_aliases")
+        """The alias table; a spelling listed twice would multiply the rows
+        it matches, so the job fails before planning when that happens."""
+        if not self._checked_tables[1]:
+            raise ValueError("country_aliases lists an alias more than once")
+        return self.raw("country_aliases")
 
     def keyed(self, df: DataFrame, large: bool = False) -> DataFrame:
         """Adds country_key.  Against a large input the alias table goes as a
