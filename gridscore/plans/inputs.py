@@ -45,6 +45,10 @@ SCORECARD_COLUMNS = (("country_key",) + FACTOR_COLUMNS
                         "total_cost", "cost_score", "co2e_score", "best_tech", "saved_tco2e"))
 ENERGY_SOURCE_COLUMNS = ("all_solar_kwh", "all_fossil_kwh", "all_hydro_kwh", "all_nuclear_kwh",
                          "all_wind_kwh", "all_waste_kwh")
+# Survey columns every job keeps: ids, recency order and country.
+SURVEY_KEY_COLUMNS = ("supplier_id", "submission_id", "country", "survey_year", "submitted_at")
+# Measures the footprint needs.
+FOOTPRINT_MEASURES = ("grid_kwh", "onsite_tco2e", "onsite_cost")
 # Size-check results per (Spark application, folder).
 _SIZE_CHECKS: dict[tuple[str, str], bool] = {}
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
@@ -54,12 +58,16 @@ class Inputs:
     """Lazily built DataFrames over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED,
-                 surveys: DataFrame | None = None):
+                 surveys: DataFrame | None = None, measures: tuple[str, ...] | None = None):
         """`surveys` replaces the folder's energy_surveys table when given
-        (streaming jobs pass the current supplier table)."""
+        (streaming jobs pass the current supplier table).  `measures` names
+        the survey measures a job needs: the newest-wins merge carries every
+        column it is given, so narrowing here lets the scan read only those
+        columns (plus ids, recency and country)."""
         self.spark = spark
         self.folder = folder
         self.mode = mode
+        self.measures = measures
         self._raw: dict[str, DataFrame] = {}
         if surveys is not None:
             self._raw["energy_surveys"] = surveys
@@ -212,12 +220,20 @@ class Inputs:
     def surveys(self) -> DataFrame:
         return self.raw("energy_surveys")
 
+    @cached_property
+    def survey_columns(self) -> tuple[str, ...]:
+        if self.measures is None:
+            return SURVEY_COLUMNS
+        keep = set(SURVEY_KEY_COLUMNS) | set(self.measures)
+        return tuple(c for c in SURVEY_COLUMNS if c in keep)
+
     @cached_property
     def current(self) -> DataFrame:
         """The current surveys: one row per supplier, newest submission wins,
         with its country key."""
-        return self.keyed(latest_per_supplier(self.surveys), large=True) \
-            .select(*SURVEY_COLUMNS, "country_key")
+        cols = self.survey_columns
+        newest = latest_per_supplier(self.surveys.select(*cols))
+        return self.keyed(newest, large=True).select(*cols, "country_key")
 
     @cached_property
     def matched(self) -> DataFrame:

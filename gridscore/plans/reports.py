@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import QUANTILE_ACCURACY, lowest_k_per_group, overall_rank
-from .inputs import Inputs
+from .inputs import FOOTPRINT_MEASURES, Inputs
 from .model_sql import MODEL_CTES
 
 # Percentiles reported for the score distributions.
@@ -20,7 +20,7 @@ SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 def rank_suppliers(spark: SparkSession, path: str) -> DataFrame:
     """Every matched supplier ranked on total emissions and on total cost,
     lowest first; equal totals share a rank, null totals get none."""
-    fp = Inputs(spark, path).footprint_table.select("supplier_id", "total_tco2e", "total_cost")
+    fp = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint_table.select("supplier_id", "total_tco2e", "total_cost")
     by_co2e = overall_rank(fp, "total_tco2e", "co2e_rank")
     by_cost = overall_rank(fp, "total_cost", "cost_rank")
     ranked = fp.join(by_co2e, "total_tco2e", "left").join(by_cost, "total_cost", "left")
@@ -29,14 +29,14 @@ def rank_suppliers(spark: SparkSession, path: str) -> DataFrame:
 
 def rank_suppliers_by_country(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """The k lowest-emitting matched suppliers of each country, ties included."""
-    fp = Inputs(spark, path).footprint_table.select("country_key", "supplier_id", "total_tco2e")
+    fp = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint_table.select("country_key", "supplier_id", "total_tco2e")
     top = lowest_k_per_group(fp, "country_key", "total_tco2e", k, "country_rank")
     return top.select("country_key", "supplier_id", "total_tco2e", "country_rank")
 
 
 def country_emission_summary(spark: SparkSession, path: str) -> DataFrame:
     """Scorecard sums per country plus one grand-total row (null country)."""
-    scored = Inputs(spark, path).scored
+    scored = Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored
     return scored.rollup("country_key").agg(
         F.count(F.lit(1)).alias("n_suppliers"), F.sum("grid_kwh").alias("grid_kwh"),
         F.sum("total_tco2e").alias("total_tco2e"), F.sum("total_cost").alias("total_cost"),
@@ -46,7 +46,7 @@ def country_emission_summary(spark: SparkSession, path: str) -> DataFrame:
 def score_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:
     """Approximate percentiles of emission and cost scores; every value is
     an actual score, within 1/10000 of n in rank."""
-    scored = Inputs(spark, path).scored
+    scored = Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored
     probs = list(SCORE_PERCENTILES)
     one = scored.agg(*[F.percentile_approx(m, probs, QUANTILE_ACCURACY).alias(m)
                        for m in ("co2e_score", "cost_score")])
