@@ -101,3 +101,18 @@ def key_conflicts(keyed: DataFrame, table: str) -> DataFrame:
                  F.array_sort(F.collect_set("country")).alias("spellings"))
             .where(F.col("n_rows") >= 2)
             .selectExpr(f"{quote(table)} AS table_name", "country_key", "n_rows", "spellings"))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Selects and renames columns whose source names hold dots, slashes,
+    brackets or edge spaces (`{"Solar.LCoE": "solar_lcoe", ...}`)."""
+    return df.selectExpr(*[f"{ident(src)} AS {ident(dst)}" for src, dst in mapping.items()])
+
+
+def clean_numeric(df: DataFrame, columns) -> DataFrame:
+    """Parses raw text columns into doubles in one pass (no-data marks,
+    '%', inner spaces handled as in the statistics tables); other columns
+    are kept as they are."""
+    targets = set(columns)
+    return df.selectExpr(*[f"{parse_number_sql(c)} AS {ident(c)}" if c in targets else ident(c)
+                           for c in df.columns])

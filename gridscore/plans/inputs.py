@@ -58,7 +58,8 @@ class Inputs:
     """Lazily built DataFrames over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED,
-                 surveys: DataFrame | None = None, measures: tuple[str, ...] | None = None):
+                 surveys: DataFrame | None = None, measures: tuple[str, ...] | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         """`surveys` replaces the folder's energy_surveys table when given
         (streaming jobs pass the current supplier table).  `measures` names
         the survey measures a job needs: the newest-wins merge carries every
@@ -68,7 +69,7 @@ class Inputs:
         self.folder = folder
         self.mode = mode
         self.measures = measures
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = dict(tables or {})
         if surveys is not None:
             self._raw["energy_surveys"] = surveys
 
@@ -316,6 +317,15 @@ class Inputs:
         }
 
 
+def inputs_from_frames(spark: SparkSession, tables: dict[str, DataFrame],
+                       mode: Arithmetic = CORRECTED) -> Inputs:
+    """The model over DataFrames the caller already has, keyed by table name
+    (energy_surveys, country_factors, country_aliases, onsite_tariffs,
+    green_potential and the seven <tech>_stats tables).  The size check is
+    kept per set of frames."""
+    return Inputs(spark, f"frames:{id(tables)}", mode, tables=tables)
+
+
 def compat_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder, COMPAT)
 

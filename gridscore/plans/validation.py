@@ -54,7 +54,12 @@ def survey_consistency_check(spark: SparkSession, path: str) -> DataFrame:
 def implied_tariffs(spark: SparkSession, path: str) -> DataFrame:
     """On-site tariff per country key and source implied by reported costs."""
     inputs = Inputs(spark, path)
-    return ops.implied_tariffs(inputs.keyed(distinct_surveys(inputs), large=True))
+    # Copies share their submission id, so distinct over the id and the
+    # columns used equals distinct over whole rows, and the scan reads less.
+    used = ["submission_id", "country"] + [f"{s}_{k}" for s in ("waste", "solar", "fossil")
+                                           for k in ("kwh", "cost")]
+    rows = inputs.surveys.select(*used).distinct()
+    return ops.implied_tariffs(inputs.keyed(rows, large=True))
 
 
 def unresolved_country_spellings(spark: SparkSession, path: str) -> DataFrame:

@@ -76,3 +76,32 @@ def test_factors_jsonl_dotted_keys(spark, scratch):
                 ).readline()
     assert '"Geo.LCoE":-1.0' in line and '"WasteToE.CO2e"' in line
     assert tuple(text.read_factors(spark, f"{scratch}/f").first()) == row
+
+
+def test_scorecard_from_text_files(spark, folders, scratch):
+    """Tables rendered to their text layouts and read back give the same
+    scorecard as the Parquet tables."""
+    from gridscore.plans.inputs import Inputs, inputs_from_frames
+    from gridscore.sources.tables import read_table
+    from tests.helpers import compare_rows
+    folder = folders["sf0.001"]
+    frames = {}
+    for table in ("solar_stats", "wind_stats", "hydro_stats", "geo_stats", "nuclear_stats",
+                  "waste_stats", "gas_stats"):
+        text.write_country_stats_csv(read_table(spark, folder, table), table, f"{scratch}/{table}")
+        frames[table] = text.read_country_stats(spark, f"{scratch}/{table}", table)
+    text.write_factors_jsonl(read_table(spark, folder, "country_factors"), f"{scratch}/factors")
+    frames["country_factors"] = text.read_factors(spark, f"{scratch}/factors")
+    for name in ("energy_surveys", "country_aliases", "onsite_tariffs", "green_potential"):
+        frames[name] = read_table(spark, folder, name)
+    got = inputs_from_frames(spark, frames).scorecard
+    want = Inputs(spark, folder).scorecard
+    assert compare_rows(got.collect(), want.collect(), got.columns) == []
+
+
+def test_project_and_clean_numeric(spark):
+    from gridscore.operators.cleaning import clean_numeric, project_columns
+    df = spark.createDataFrame([("Spain", "17.20%", "7 676")], "`Country` string, `Share (%)` string, ` Total` string")
+    out = clean_numeric(project_columns(df, {"Country": "country", "Share (%)": "share",
+                                             " Total": "total"}), ["share", "total"])
+    assert tuple(out.first()) == ("Spain", 17.2, 7676.0)
