@@ -139,7 +139,7 @@ def country_key_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+# ---- result SQL (DuckDB, over the input tables as views) ---------------
 
 CLEAN_SOLAR_STATS_SQL = clean_stats_select("solar_stats")
 CLEAN_WIND_STATS_SQL = clean_stats_select("wind_stats")

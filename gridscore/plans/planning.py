@@ -116,7 +116,7 @@ def greenest_mix(spark: SparkSession, path: str) -> DataFrame:
     return _mix(spark, path, ["co2e", "lcoe", "tech"])
 
 
-# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+# ---- result SQL (DuckDB, over the input tables as views) ---------------
 
 GREEN_OPPORTUNITIES_SQL = MODEL_CTES + (
     "SELECT m.supplier_id, g.tech, g.lcoe, g.co2e, g.lcoe - m.coal_lcoe AS cost_delta_per_kwh, "

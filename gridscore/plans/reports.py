@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import QUANTILE_ACCURACY, lowest_k_per_group, overall_rank
+from ..sources.scratch import materialize
 from .inputs import FOOTPRINT_MEASURES, Inputs
 from .model_sql import MODEL_CTES
 
@@ -20,7 +21,8 @@ SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 def rank_suppliers(spark: SparkSession, path: str) -> DataFrame:
     """Every matched supplier ranked on total emissions and on total cost,
     lowest first; equal totals share a rank, null totals get none."""
-    fp = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint_table.select("supplier_id", "total_tco2e", "total_cost")
+    footprint = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint
+    fp = materialize(footprint.select("supplier_id", "total_tco2e", "total_cost"), "totals")
     by_co2e = overall_rank(fp, "total_tco2e", "co2e_rank")
     by_cost = overall_rank(fp, "total_cost", "cost_rank")
     ranked = fp.join(by_co2e, "total_tco2e", "left").join(by_cost, "total_cost", "left")
@@ -29,7 +31,8 @@ def rank_suppliers(spark: SparkSession, path: str) -> DataFrame:
 
 def rank_suppliers_by_country(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """The k lowest-emitting matched suppliers of each country, ties included."""
-    fp = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint_table.select("country_key", "supplier_id", "total_tco2e")
+    footprint = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint
+    fp = materialize(footprint.select("country_key", "supplier_id", "total_tco2e"), "totals")
     top = lowest_k_per_group(fp, "country_key", "total_tco2e", k, "country_rank")
     return top.select("country_key", "supplier_id", "total_tco2e", "country_rank")
 
@@ -64,7 +67,7 @@ def approx_distinct_suppliers_by_country(spark: SparkSession, path: str) -> Data
         F.approx_count_distinct("supplier_id", rsd=0.01).alias("n_suppliers"))
 
 
-# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+# ---- result SQL (DuckDB, over the input tables as views) ---------------
 
 RANK_SUPPLIERS_SQL = MODEL_CTES + (
     "SELECT supplier_id, total_tco2e, "

@@ -205,7 +205,7 @@ def supplier_scorecard_compat(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+# ---- result SQL (DuckDB, over the input tables as views) ---------------
 
 _SURVEY_COLS = ("supplier_id, submission_id, supplier_name, country, survey_year, submitted_at, "
                 "source_format, " + ", ".join(SURVEY_MEASURES))

@@ -75,7 +75,7 @@ def unresolved_country_spellings(spark: SparkSession, path: str) -> DataFrame:
         F.count_distinct("supplier_id").alias("n_suppliers"))
 
 
-# ---- reference SQL (DuckDB, over the input tables as views) ---------------
+# ---- result SQL (DuckDB, over the input tables as views) ---------------
 
 _MEASURES = ("total_kwh", "grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh", "waste_tco2e",
              "solar_tco2e", "fossil_tco2e", "onsite_tco2e", "waste_cost", "solar_cost",

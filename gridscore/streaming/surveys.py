@@ -139,7 +139,7 @@ def scorecard_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(result)
 
 
-# ---- reference SQL (DuckDB): the stream ends where the batch jobs are ------
+# ---- result SQL (DuckDB): the stream ends where the batch jobs are ------
 
 
 SURVEY_STREAM_CURRENT_SQL = MODEL_CTES + (
