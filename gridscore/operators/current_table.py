@@ -1,0 +1,37 @@
+"""A supplier-keyed table of current survey rows, kept by idempotent upserts.
+
+Each applied batch writes its newest row per supplier to its own folder,
+``batch_id=<n>``; applying a batch again overwrites that folder with the
+same rows.  Reading merges all batch folders with the newest-wins aggregate
+(survey year, then submission time, then submission id), so the table is
+the same whatever the order in which batches were applied and however often.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
+from .surveys import latest_per_supplier
+
+
+class CurrentSupplierTable:
+    """A supplier-keyed table of current survey rows, kept by upserts."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Applies one batch of submissions (idempotent per batch id)."""
+        newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
+        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row per supplier over every applied batch."""
+        try:
+            stored = spark.read.schema(ENERGY_SURVEYS).parquet(self.path)
+        except Exception as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return spark.createDataFrame([], ENERGY_SURVEYS)
+        return latest_per_supplier(stored.select(*SURVEY_COLUMNS))

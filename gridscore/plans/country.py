@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import factors_long as _factors_long
 from ..operators.cleaning import key_conflicts, stats_cells, unparseable_cells
 from ..sources.schemas import STATS_COLUMNS
+from ..sources.scratch import materialize
 from ..functions.formulas import FACTOR_TECHS
 from .inputs import MIX_COLUMNS, Inputs
 from .model_sql import CLEAN_FACTORS_SELECT, MODEL_CTES, clean_stats_select, keyed
@@ -82,8 +83,9 @@ best_green_tech.__doc__ = ("Per country, the renewable with a good outlook that
 def country_profile(spark: SparkSession, path: str) -> DataFrame:
     """The country profile that supplier jobs join: indicators, shares, grid
     mix, best green technology and outlook.  Fails on a repeated country key
-    in any statistics table or in the factors."""
-    return Inputs(spark, path).profile
+    in any statistics table or in the factors.  The profile table is written
+    to the shared folder and returned as written."""
+    return materialize(Inputs(spark, path).profile, "country-profile")
 
 
 def outlook(inputs: Inputs) -> DataFrame:

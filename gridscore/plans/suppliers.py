@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.formulas import GRID_TECHS, budget, factor_for, saved_tco2e
 from ..operators import surveys as ops
+from ..operators.current_table import CurrentSupplierTable
 from ..operators.joins import maybe_broadcast
+from ..sources.schemas import SURVEY_COLUMNS
+from ..sources.scratch import fresh_folder, materialize
 from ..sources.schemas import FACTOR_COLUMNS, ONSITE_SOURCES, SURVEY_MEASURES
 from .inputs import (FOOTPRINT_MEASURES, ENERGY_SOURCE_COLUMNS, INDICATOR_COLUMNS, SCORECARD_COLUMNS, Inputs,
                      compat_inputs)
@@ -30,8 +33,16 @@ def harmonize_countries(spark: SparkSession, path: str) -> DataFrame:
 
 def current_surveys(spark: SparkSession, path: str) -> DataFrame:
     """One current row per supplier: newest survey year, then latest
-    submission time, then greatest submission id."""
-    return Inputs(spark, path).current
+    submission time, then greatest submission id.
+
+    The submissions are upserted as one batch into a supplier-keyed target
+    table (idempotent: applying the batch again changes nothing), which is
+    returned with its country keys."""
+    inputs = Inputs(spark, path)
+    table = CurrentSupplierTable(fresh_folder(spark, "current-surveys"))
+    table.upsert(inputs.surveys, 0)
+    current = inputs.keyed(table.read(spark), large=True)
+    return current.select(*SURVEY_COLUMNS, "country_key")
 
 
 def fill_missing_usage(spark: SparkSession, path: str) -> DataFrame:
@@ -166,16 +177,19 @@ def supplier_energy_breakdown(spark: SparkSession, path: str) -> DataFrame:
 
 def supplier_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """The whole job: every matched supplier scored on yearly emissions and
-    energy cost, with the CO2e a 10% investment saves."""
-    return Inputs(spark, path).scorecard
+    energy cost, with the CO2e a 10% investment saves.  The scorecard table
+    is written to the shared folder and returned as written."""
+    return materialize(Inputs(spark, path).scorecard, "scorecard")
 
 
 def extended_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    """The scorecard plus each supplier's kWh per energy source."""
+    """The scorecard plus each supplier's kWh per energy source, written to
+    the shared folder and returned as written."""
     inputs = Inputs(spark, path)
     cols = inputs.energy_by_source_columns()
     base = ops.fill_missing_usage(inputs.scored)
-    return base.select(*SCORECARD_COLUMNS, *[cols[k].alias(k) for k in ENERGY_SOURCE_COLUMNS])
+    extended = base.select(*SCORECARD_COLUMNS, *[cols[k].alias(k) for k in ENERGY_SOURCE_COLUMNS])
+    return materialize(extended, "extended-scorecard")
 
 
 # Extra kWh-by-source columns of the compatibility layout.

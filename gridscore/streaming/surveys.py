@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.surveys import latest_per_supplier
+from ..operators.current_table import CurrentSupplierTable
 from ..plans.inputs import Inputs
 from ..plans.model_sql import MODEL_CTES
 from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
@@ -35,28 +35,6 @@ from ..sources.tables import table_path
 from ..sources.text import stream_source_folder
 
 
-class CurrentSupplierTable:
-    """A supplier-keyed table of current survey rows, kept by upserts."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Applies one batch of submissions (idempotent per batch id)."""
-        newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
-        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row per supplier over every applied batch."""
-        try:
-            stored = spark.read.schema(ENERGY_SURVEYS).parquet(self.path)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return spark.createDataFrame([], ENERGY_SURVEYS)
-        return latest_per_supplier(stored.select(*SURVEY_COLUMNS))
-
-
 def read_survey_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Survey submissions as a stream, in file order, with the fixed schema."""

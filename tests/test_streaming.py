@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from gridscore.plans import suppliers
 from gridscore.sources.schemas import SURVEY_COLUMNS
 from gridscore.sources.tables import read_table
-from gridscore.streaming.surveys import CurrentSupplierTable, run_survey_stream
+from gridscore.operators.current_table import CurrentSupplierTable
+from gridscore.streaming.surveys import run_survey_stream
 from tests.helpers import compare_rows
 
 
