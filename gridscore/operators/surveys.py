@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sql import ident
 from ..sources.schemas import ONSITE_SOURCES, SURVEY_MEASURES
 
 # Newest wins: greatest survey year, then latest submission time, then
@@ -39,11 +40,10 @@ def latest_per_supplier(surveys: DataFrame) -> DataFrame:
     order does not matter, and applying the same rows twice changes nothing.
     """
     rest = [c for c in surveys.columns if c not in RECENCY and c != "supplier_id"]
-    latest = F.max(F.struct(*RECENCY, *rest)).alias("_latest")
-    merged = surveys.groupBy("supplier_id").agg(latest)
-    return merged.select("supplier_id", *[F.col(f"_latest.{c}").alias(c)
-                                          for c in surveys.columns if c != "supplier_id"]) \
-                 .select(*surveys.columns)
+    fields = ", ".join(ident(c) for c in (*RECENCY, *rest))
+    merged = surveys.groupBy("supplier_id").agg(F.expr(f"max(struct({fields})) AS _latest"))
+    return merged.selectExpr(*[ident(c) if c == "supplier_id" else f"_latest.{ident(c)} AS {ident(c)}"
+                               for c in surveys.columns])
 
 
 def first_negative_measure(measures=SURVEY_MEASURES) -> Column:

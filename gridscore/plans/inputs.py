@@ -172,8 +172,8 @@ class Inputs:
         first_item = {t: f"{STATS_PREFIX[t]}_{STATS_COLUMNS[t][0]}" for t in STATS_COLUMNS}
         first_item["country_factors"] = FACTOR_COLUMNS[0]
         agg = items.groupBy("country_key").agg(
-            *[F.expr(f"max(CASE WHEN item = '{n}' THEN value END)").alias(n) for n in names],
-            *[F.expr(f"count(CASE WHEN item = '{i}' THEN 1 END)").alias(f"_rows_{t}")
+            *[F.expr(f"max(CASE WHEN item = '{n}' THEN value END) AS {n}") for n in names],
+            *[F.expr(f"count(CASE WHEN item = '{i}' THEN 1 END) AS _rows_{t}")
               for t, i in first_item.items()])
         rows = ", ".join(f"_rows_{t}" for t in first_item)
         guarded = (f"CASE WHEN greatest({rows}) > 1 THEN raise_error(concat("
