@@ -1,0 +1,80 @@
+"""Per-supplier streaming state: newest submission wins, with retractions.
+
+``newest_per_supplier`` keeps, in Spark's state store, the current row of
+every supplier seen so far.  For each micro-batch it compares the newest
+incoming row of a supplier with the stored one by the newest-wins order
+(survey year, then submission time, then submission id).  When the incoming
+row is newer it emits the stored row with sign -1 (a retraction) and the new
+row with sign +1, and stores the new row.  Late, repeated or replayed rows
+emit nothing.  Downstream aggregates can then be maintained from the signed
+rows alone, with work proportional to the batch, not to the history.
+
+Rows of one supplier arrive as an iterator of Arrow batches, so even a
+supplier with very many rows in one micro-batch is scanned, never held whole.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+RECENCY = ("survey_year", "submitted_at", "submission_id")
+
+
+def _plain(value):
+    """A pandas/numpy value as a plain Python value (null for NaN/NaT)."""
+    if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _recency(row: dict):
+    ts = row["submitted_at"]
+    if isinstance(ts, dt.datetime) and ts.tzinfo is not None:
+        ts = ts.replace(tzinfo=None)
+    return (row["survey_year"], ts, row["submission_id"])
+
+
+def newest_per_supplier(rows: DataFrame) -> DataFrame:
+    """Signed changes of the current row per supplier (see module doc).
+
+    `rows` is a streaming DataFrame with supplier_id, the recency columns
+    and any payload; the result has the same columns plus `sign` (+1 new
+    current row, -1 retracted row).
+    """
+    columns = rows.columns
+    state_schema = StructType([f for f in rows.schema.fields])
+    out_schema = StructType(list(rows.schema.fields) + [StructField("sign", IntegerType())])
+
+    def step(key, batches, state):
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(list(RECENCY), ascending=False).iloc[0]
+            cand = {c: _plain(top[c]) for c in columns}
+            if best is None or _recency(cand) > _recency(best):
+                best = cand
+        if best is None:
+            return
+        old = dict(zip(columns, state.get)) if state.exists else None
+        if old is not None and _recency(old) >= _recency(best):
+            return
+        out = []
+        if old is not None:
+            out.append({**old, "sign": -1})
+        out.append({**best, "sign": 1})
+        state.update(tuple(best[c] for c in columns))
+        yield pd.DataFrame(out, columns=columns + ["sign"])
+
+    return rows.groupBy("supplier_id").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -1,22 +1,22 @@
 """Streaming survey submissions into a current supplier table and the
 results derived from it.
 
-Submissions are read with Structured Streaming (file source, fixed schema)
-and handled per micro-batch with ``foreachBatch``:
-
-* the current supplier table is upserted: each batch writes its newest row
-  per supplier to its own folder, ``batch_id=<n>``, overwriting that folder
-  if the batch is replayed after a restart, so applying a batch twice
-  changes nothing;
-* readers merge all batch folders with the same newest-wins aggregate
-  (survey year, then submission time, then submission id), so late,
-  repeated or replayed rows never replace a newer one, in any order;
-* derived results (per-country usage, the scorecard) are rewritten from the
-  current table after every batch, so rows written earlier are updated when
-  a supplier moves or the score bounds change.
-
-Progress is kept in the checkpoint folder; a stopped job started again with
-the same folders resumes after the last committed batch.
+Submissions are read with Structured Streaming (file source, fixed schema),
+keyed by country with a stream-static broadcast join, and passed through
+per-supplier state (``state.newest_per_supplier``): each micro-batch yields
+only the suppliers whose current row changed, as a retraction of the old
+row and the new row.  ``foreachBatch`` then
+
+* upserts the new rows into the supplier-keyed current table (each batch
+  to its own folder, overwritten on replay, so a batch applied twice
+  changes nothing; readers merge folders newest-wins);
+* adds the signed changes to the per-country usage table, a new version per
+  batch, so a supplier that moves country leaves the old group and groups
+  left empty disappear; the work is proportional to the batch;
+* rewrites the scorecard sink, whose scores depend on global bounds.
+
+State and progress are kept in the checkpoint folder; a stopped job started
+again with the same folders resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import with_country_key
 from ..operators.current_table import CurrentSupplierTable
 from ..plans.inputs import Inputs
 from ..plans.model_sql import MODEL_CTES
@@ -33,6 +34,7 @@ from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
 from ..sources.scratch import fresh_folder
 from ..sources.tables import table_path
 from ..sources.text import stream_source_folder
+from .state import newest_per_supplier
 
 
 def read_survey_stream(spark: SparkSession, source: str,
@@ -48,32 +50,89 @@ def read_survey_stream(spark: SparkSession, source: str,
 
 
 def run_survey_stream(spark: SparkSession, source: str, table: CurrentSupplierTable,
-                      checkpoint: str, after_batch: Callable[[int], None] | None = None,
+                      checkpoint: str, aliases: DataFrame,
+                      after_batch: Callable[[DataFrame, int], None] | None = None,
                       max_files_per_trigger: int | None = None) -> None:
     """Processes every submission available at `source`, then stops.
 
-    Restarting with the same table and checkpoint resumes where the last
-    run stopped; new files added to the source are picked up.
+    Submissions get their country key (a stream-static broadcast join with
+    the alias table) and pass through the per-supplier state: each batch
+    yields only the suppliers whose current row changed, as a retraction of
+    the old row and the new row.  New rows are upserted into `table`;
+    `after_batch(changes, batch_id)` receives the signed changes.
+    Restarting with the same table and checkpoint resumes where the last run
+    stopped; new files added to the source are picked up.
     """
+    stream = read_survey_stream(spark, source, max_files_per_trigger)
+    keyed = with_country_key(stream, aliases, broadcast_aliases=True)
+    changes = newest_per_supplier(keyed.select(*SURVEY_COLUMNS, "country_key"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch.where("sign = 1").select(*SURVEY_COLUMNS), batch_id)
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(batch, batch_id)
 
-    query = (read_survey_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (changes.writeStream.outputMode("append").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def country_usage(current: DataFrame, inputs: Inputs) -> DataFrame:
-    """Per country key of the current surveys: suppliers, grid kWh and
-    on-site tonnes (sums of non-null values)."""
-    keyed = inputs.keyed(current.select("supplier_id", "country", "grid_kwh", "onsite_tco2e"),
-                         large=True)
-    return keyed.groupBy("country_key").agg(
-        F.count(F.lit(1)).alias("n_suppliers"), F.sum("grid_kwh").alias("grid_kwh"),
-        F.sum("onsite_tco2e").alias("onsite_tco2e"))
+class CountryUsageTable:
+    """Per-country usage of current suppliers, kept from signed changes.
+
+    Each batch writes a new version, ``v=<batch_id>``: the latest earlier
+    version plus the batch's signed sums; a replayed batch rewrites the same
+    version.  Groups left with no supplier are dropped.
+    """
+
+    SUMS = ("n_suppliers", "grid_kwh", "grid_rows", "onsite_tco2e", "onsite_rows")
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def _versions(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path)
+        except Exception as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return None
+
+    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        versions = self._versions(spark)
+        if versions is None:
+            return None
+        earlier = versions.where(F.col("v") < batch_id)
+        last = earlier.agg(F.max("v")).first()[0]
+        return None if last is None else earlier.where(F.col("v") == last).drop("v")
+
+    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        deltas = changes.groupBy("country_key").agg(
+            F.expr("sum(sign) AS n_suppliers"),
+            F.expr("sum(sign * coalesce(grid_kwh, 0.0D)) AS grid_kwh"),
+            F.expr("sum(CASE WHEN grid_kwh IS NOT NULL THEN sign ELSE 0 END) AS grid_rows"),
+            F.expr("sum(sign * coalesce(onsite_tco2e, 0.0D)) AS onsite_tco2e"),
+            F.expr("sum(CASE WHEN onsite_tco2e IS NOT NULL THEN sign ELSE 0 END) AS onsite_rows"))
+        before = self._before(spark, batch_id)
+        if before is not None:
+            merged = before.unionByName(deltas).groupBy("country_key").agg(
+                *[F.sum(c).alias(c) for c in self.SUMS])
+        else:
+            merged = deltas
+        merged.where("n_suppliers > 0").write.mode("overwrite") \
+            .parquet(f"{self.path}/v={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest version: country_key, n_suppliers, grid_kwh, onsite_tco2e."""
+        versions = self._versions(spark)
+        if versions is None:
+            return spark.createDataFrame([], "country_key string, n_suppliers bigint, "
+                                             "grid_kwh double, onsite_tco2e double")
+        last = versions.agg(F.max("v")).scalar()
+        return versions.where(F.col("v") == last).selectExpr(
+            "country_key", "n_suppliers",
+            "CASE WHEN grid_rows > 0 THEN grid_kwh END AS grid_kwh",
+            "CASE WHEN onsite_rows > 0 THEN onsite_tco2e END AS onsite_tco2e")
 
 
 def _stream_folders(spark: SparkSession, label: str) -> tuple[CurrentSupplierTable, str, str]:
@@ -85,35 +144,35 @@ def survey_stream_current(spark: SparkSession, path: str) -> DataFrame:
     """Streams the survey table into the current supplier table and returns
     that table with country keys."""
     table, checkpoint, _ = _stream_folders(spark, "survey-stream")
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint)
     inputs = Inputs(spark, path)
+    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
+                      inputs.aliases)
     return inputs.keyed(table.read(spark), large=True).select(*SURVEY_COLUMNS, "country_key")
 
 
 def country_usage_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streams the surveys and keeps per-country usage of current suppliers
-    up to date after every batch."""
+    up to date after every batch, from the batch's signed changes only."""
     table, checkpoint, result = _stream_folders(spark, "usage-stream")
-
-    def refresh(batch_id: int) -> None:
-        usage = country_usage(table.read(spark), Inputs(spark, path))
-        usage.write.mode("overwrite").parquet(result)
-
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint, refresh)
-    return spark.read.parquet(result).select("country_key", "n_suppliers", "grid_kwh",
-                                             "onsite_tco2e")
+    usage = CountryUsageTable(result)
+    inputs = Inputs(spark, path)
+    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
+                      inputs.aliases, lambda changes, batch_id: usage.apply(spark, changes, batch_id))
+    return usage.read(spark)
 
 
 def scorecard_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streams the surveys and rewrites the scorecard sink after every batch,
-    so scores follow the moving bounds."""
+    so scores follow the moving bounds (every score depends on the global
+    minimum and maximum, so a change can move every row)."""
     table, checkpoint, result = _stream_folders(spark, "scorecard-stream")
 
-    def refresh(batch_id: int) -> None:
+    def refresh(changes: DataFrame, batch_id: int) -> None:
         inputs = Inputs(spark, path, surveys=table.read(spark))
         inputs.scorecard.write.mode("overwrite").parquet(result)
 
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint, refresh)
+    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
+                      Inputs(spark, path).aliases, refresh)
     return spark.read.parquet(result)
 
 

@@ -6,8 +6,9 @@ from gridscore.plans import suppliers
 from gridscore.sources.schemas import SURVEY_COLUMNS
 from gridscore.sources.tables import read_table
 from gridscore.operators.current_table import CurrentSupplierTable
-from gridscore.streaming.surveys import run_survey_stream
-from tests.helpers import compare_rows
+from gridscore.streaming.surveys import (COUNTRY_USAGE_STREAM_SQL, CountryUsageTable,
+                                         run_survey_stream)
+from tests.helpers import compare_rows, duck_views
 
 
 def _chunks(spark, folder, parts):
@@ -24,16 +25,26 @@ def test_restart_gives_the_batch_result(spark, folders, scratch):
     for i, c in enumerate(chunks[:2]):
         c.coalesce(1).write.parquet(f"{source}/part{i}")
     table = CurrentSupplierTable(f"{scratch}/table")
+    usage = CountryUsageTable(f"{scratch}/usage")
     check = f"{scratch}/checkpoint"
+    aliases = read_table(spark, folder, "country_aliases")
+
+    def after(changes, batch_id):
+        usage.apply(spark, changes, batch_id)
+
     # First run sees half the files, one file per batch; then the job stops.
-    run_survey_stream(spark, f"{source}/*", table, check, max_files_per_trigger=1)
+    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1)
     for i, c in enumerate(chunks[2:], start=2):
         c.coalesce(1).write.parquet(f"{source}/part{i}")
     # Restart from the same checkpoint picks up only the new files.
-    run_survey_stream(spark, f"{source}/*", table, check, max_files_per_trigger=1)
+    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1)
     got = table.read(spark).select(*SURVEY_COLUMNS).collect()
     want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
     assert compare_rows(got, want, SURVEY_COLUMNS) == []
+    con = duck_views(folder)
+    res = con.execute(COUNTRY_USAGE_STREAM_SQL)
+    got_usage = usage.read(spark)
+    assert compare_rows(got_usage.collect(), res.fetchall(), got_usage.columns, rel=1e-9) == []
 
 
 def test_replayed_and_late_batches_change_nothing(spark, folders, scratch):
