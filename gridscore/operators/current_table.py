@@ -1,37 +1,83 @@
 """A supplier-keyed table of current survey rows, kept by idempotent upserts.
 
 Each applied batch writes its newest row per supplier to its own folder,
-``batch_id=<n>``; applying a batch again overwrites that folder with the
-same rows.  Reading merges all batch folders with the newest-wins aggregate
+``batches/batch_id=<n>``; applying a batch again overwrites that folder with
+the same rows.  Reading merges the folders with the newest-wins aggregate
 (survey year, then submission time, then submission id), so the table is
 the same whatever the order in which batches were applied and however often.
+
+``compact`` writes the merged table as of a batch to
+``snapshots/upto=<n>``.  Reads then start from the newest snapshot and add
+only later batches (earlier batch folders are pruned by their partition
+value), so the cost of a read follows the table, not its history.  A
+snapshot is built from the previous snapshot, never from itself, so a
+replayed compaction rewrites the same content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
 from .surveys import latest_per_supplier
 
+_BATCHES = StructType(list(ENERGY_SURVEYS.fields) + [StructField("batch_id", LongType())])
+_SNAPSHOTS = StructType(list(ENERGY_SURVEYS.fields) + [StructField("upto", LongType())])
+
+
+def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return None
+
 
 class CurrentSupplierTable:
     """A supplier-keyed table of current survey rows, kept by upserts."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.batches = f"{self.path}/batches"
+        self.snapshots = f"{self.path}/snapshots"
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Applies one batch of submissions (idempotent per batch id)."""
         newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
-        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        newest.write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
+
+    def _merged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Newest-wins merge of the latest snapshot (taken before batch
+        `before`, if given) and the batches after it."""
+        parts = []
+        since = -1
+        snaps = _read_or_none(spark, _SNAPSHOTS, self.snapshots)
+        if snaps is not None:
+            if before is not None:
+                snaps = snaps.where(F.col("upto") < before)
+            last = snaps.agg(F.max("upto")).first()[0]
+            if last is not None:
+                since = last
+                parts.append(snaps.where(F.col("upto") == last).select(*SURVEY_COLUMNS))
+        batches = _read_or_none(spark, _BATCHES, self.batches)
+        if batches is not None:
+            later = batches.where(F.col("batch_id") > since)
+            if before is not None:
+                later = later.where(F.col("batch_id") <= before)
+            parts.append(later.select(*SURVEY_COLUMNS))
+        if not parts:
+            return spark.createDataFrame([], ENERGY_SURVEYS)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_supplier(rows)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Writes the table as of `batch_id` as a snapshot (idempotent)."""
+        self._merged(spark, before=batch_id).write.mode("overwrite") \
+            .parquet(f"{self.snapshots}/upto={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row per supplier over every applied batch."""
-        try:
-            stored = spark.read.schema(ENERGY_SURVEYS).parquet(self.path)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return spark.createDataFrame([], ENERGY_SURVEYS)
-        return latest_per_supplier(stored.select(*SURVEY_COLUMNS))
+        return self._merged(spark)

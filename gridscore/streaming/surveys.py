@@ -37,6 +37,10 @@ from ..sources.text import stream_source_folder
 from .state import newest_per_supplier
 
 
+# Batches between compactions of the current supplier table.
+COMPACT_EVERY = 20
+
+
 def read_survey_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Survey submissions as a stream, in file order, with the fixed schema."""
@@ -52,14 +56,16 @@ def read_survey_stream(spark: SparkSession, source: str,
 def run_survey_stream(spark: SparkSession, source: str, table: CurrentSupplierTable,
                       checkpoint: str, aliases: DataFrame,
                       after_batch: Callable[[DataFrame, int], None] | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int = COMPACT_EVERY) -> None:
     """Processes every submission available at `source`, then stops.
 
     Submissions get their country key (a stream-static broadcast join with
     the alias table) and pass through the per-supplier state: each batch
     yields only the suppliers whose current row changed, as a retraction of
     the old row and the new row.  New rows are upserted into `table`;
-    `after_batch(changes, batch_id)` receives the signed changes.
+    `after_batch(changes, batch_id)` receives the signed changes.  Every
+    `compact_every` batches the table is compacted into a snapshot.
     Restarting with the same table and checkpoint resumes where the last run
     stopped; new files added to the source are picked up.
     """
@@ -69,6 +75,8 @@ def run_survey_stream(spark: SparkSession, source: str, table: CurrentSupplierTa
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.where("sign = 1").select(*SURVEY_COLUMNS), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(spark, batch_id)
         if after_batch is not None:
             after_batch(batch, batch_id)
 

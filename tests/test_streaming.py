@@ -11,6 +11,19 @@ from gridscore.streaming.surveys import (COUNTRY_USAGE_STREAM_SQL, CountryUsageT
 from tests.helpers import compare_rows, duck_views
 
 
+def test_compacted_reads_skip_old_batches(spark, folders, scratch):
+    folder = folders["sf0.001"]
+    table = CurrentSupplierTable(f"{scratch}/table")
+    for batch_id, c in enumerate(_chunks(spark, folder, 4)):
+        table.upsert(c, batch_id)
+    table.compact(spark, 2)
+    got = table.read(spark)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "upto" in plan
+    want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
+    assert compare_rows(got.collect(), want, SURVEY_COLUMNS) == []
+
+
 def _chunks(spark, folder, parts):
     rows = read_table(spark, folder, "energy_surveys").withColumn(
         "_pos", F.monotonically_increasing_id())
@@ -33,11 +46,13 @@ def test_restart_gives_the_batch_result(spark, folders, scratch):
         usage.apply(spark, changes, batch_id)
 
     # First run sees half the files, one file per batch; then the job stops.
-    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1)
+    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1,
+                      compact_every=3)
     for i, c in enumerate(chunks[2:], start=2):
         c.coalesce(1).write.parquet(f"{source}/part{i}")
     # Restart from the same checkpoint picks up only the new files.
-    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1)
+    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1,
+                      compact_every=3)
     got = table.read(spark).select(*SURVEY_COLUMNS).collect()
     want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
     assert compare_rows(got, want, SURVEY_COLUMNS) == []
@@ -51,9 +66,13 @@ def test_replayed_and_late_batches_change_nothing(spark, folders, scratch):
     folder = folders["sf0.001"]
     table = CurrentSupplierTable(f"{scratch}/table")
     chunks = _chunks(spark, folder, 3)
-    # Apply the newest part first, then older ones, then replay a batch.
+    # Apply the newest part first, then older ones, then replay a batch;
+    # compact in between and replay the compaction.
     for batch_id, c in zip((0, 1, 2, 1), (chunks[2], chunks[1], chunks[0], chunks[1])):
         table.upsert(c, batch_id)
+        if batch_id == 1:
+            table.compact(spark, 1)
+    table.compact(spark, 1)
     got = table.read(spark).collect()
     want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
     assert compare_rows(got, want, SURVEY_COLUMNS) == []
