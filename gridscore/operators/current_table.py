@@ -49,15 +49,17 @@ class CurrentSupplierTable:
         newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
         newest.write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
 
-    def _merged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Newest-wins merge of the latest snapshot (taken before batch
-        `before`, if given) and the batches after it."""
+    def _rows(self, spark: SparkSession, snapshot_below: int | None = None,
+              batches_through: int | None = None) -> DataFrame:
+        """Unmerged rows: the newest snapshot (taken before batch
+        `snapshot_below`, if given) and the batch folders after it, up to
+        `batches_through`."""
         parts = []
         since = -1
         snaps = _read_or_none(spark, _SNAPSHOTS, self.snapshots)
         if snaps is not None:
-            if before is not None:
-                snaps = snaps.where(F.col("upto") < before)
+            if snapshot_below is not None:
+                snaps = snaps.where(F.col("upto") < snapshot_below)
             last = snaps.agg(F.max("upto")).first()[0]
             if last is not None:
                 since = last
@@ -65,19 +67,26 @@ class CurrentSupplierTable:
         batches = _read_or_none(spark, _BATCHES, self.batches)
         if batches is not None:
             later = batches.where(F.col("batch_id") > since)
-            if before is not None:
-                later = later.where(F.col("batch_id") <= before)
+            if batches_through is not None:
+                later = later.where(F.col("batch_id") <= batches_through)
             parts.append(later.select(*SURVEY_COLUMNS))
         if not parts:
             return spark.createDataFrame([], ENERGY_SURVEYS)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_supplier(rows)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def before(self, spark: SparkSession, batch_id: int, suppliers: DataFrame) -> DataFrame:
+        """Current rows of `suppliers` (a DataFrame with supplier_id) as they
+        were before batch `batch_id`: rows are narrowed to those suppliers
+        before they are merged."""
+        rows = self._rows(spark, snapshot_below=batch_id, batches_through=batch_id - 1)
+        return latest_per_supplier(rows.join(suppliers, "supplier_id", "left_semi"))
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Writes the table as of `batch_id` as a snapshot (idempotent)."""
-        self._merged(spark, before=batch_id).write.mode("overwrite") \
+        rows = self._rows(spark, snapshot_below=batch_id, batches_through=batch_id)
+        latest_per_supplier(rows).write.mode("overwrite") \
             .parquet(f"{self.snapshots}/upto={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row per supplier over every applied batch."""
-        return self._merged(spark)
+        return latest_per_supplier(self._rows(spark))

@@ -1,22 +1,25 @@
 """Streaming survey submissions into a current supplier table and the
 results derived from it.
 
-Submissions are read with Structured Streaming (file source, fixed schema),
-keyed by country with a stream-static broadcast join, and passed through
-per-supplier state (``state.newest_per_supplier``): each micro-batch yields
-only the suppliers whose current row changed, as a retraction of the old
-row and the new row.  ``foreachBatch`` then
-
-* upserts the new rows into the supplier-keyed current table (each batch
-  to its own folder, overwritten on replay, so a batch applied twice
-  changes nothing; readers merge folders newest-wins);
-* adds the signed changes to the per-country usage table, a new version per
+Submissions are read with Structured Streaming (file source, fixed schema)
+and handled per micro-batch with ``foreachBatch``, all in Spark's JVM:
+
+* the batch's newest row per supplier is compared with that supplier's
+  stored row as of the previous batch (the stored rows are narrowed to the
+  batch's suppliers before merging); only newer rows count, as a
+  retraction of the stored row and the new row (the signed changes);
+* the new rows are upserted into the supplier-keyed current table (each
+  batch to its own folder, overwritten on replay, so a batch applied twice
+  changes nothing), compacted into snapshots from time to time;
+* the signed changes update the per-country usage table, a new version per
   batch, so a supplier that moves country leaves the old group and groups
-  left empty disappear; the work is proportional to the batch;
-* rewrites the scorecard sink, whose scores depend on global bounds.
+  left empty disappear; the work follows the batch, not the history;
+* the scorecard sink is rewritten, since every score depends on the global
+  bounds.
 
-State and progress are kept in the checkpoint folder; a stopped job started
-again with the same folders resumes after the last committed batch.
+Progress is kept in the checkpoint folder and the current table is the
+state: a stopped job started again with the same folders resumes after the
+last committed batch, and a replayed batch sees the table as it was before.
 """
 
 from __future__ import annotations
@@ -26,15 +29,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import with_country_key
 from ..operators.current_table import CurrentSupplierTable
+from ..operators.surveys import RECENCY, latest_per_supplier
 from ..plans.inputs import Inputs
 from ..plans.model_sql import MODEL_CTES
 from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
 from ..sources.scratch import fresh_folder
 from ..sources.tables import table_path
 from ..sources.text import stream_source_folder
-from .state import newest_per_supplier
 
 
 # Batches between compactions of the current supplier table.
@@ -53,35 +55,59 @@ def read_survey_stream(spark: SparkSession, source: str,
     return reader.parquet(folder)
 
 
+def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int,
+                  table: CurrentSupplierTable) -> DataFrame:
+    """Signed changes of the current rows caused by one batch.
+
+    The newest row per supplier in the batch (a map-side-combined aggregate)
+    is compared with the supplier's stored row as of the previous batch; a
+    row newer by the newest-wins order yields the stored row with sign -1
+    (when there is one) and the new row with sign +1.  Late, repeated or
+    replayed rows yield nothing.
+    """
+    newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
+    stored = table.before(spark, batch_id, newest.select("supplier_id"))
+    order = ", ".join(RECENCY)
+    old = stored.selectExpr("supplier_id", f"struct({order}) AS _old_order",
+                            "struct(*) AS _old_row")
+    joined = newest.selectExpr("*", f"struct({order}) AS _new_order") \
+        .join(old, "supplier_id", "left") \
+        .where("_old_order IS NULL OR _new_order > _old_order")
+    added = joined.selectExpr(*SURVEY_COLUMNS, "1 AS sign")
+    retracted = joined.where("_old_row IS NOT NULL").selectExpr(
+        *[f"_old_row.{c} AS {c}" for c in SURVEY_COLUMNS], "-1 AS sign")
+    return added.unionByName(retracted)
+
+
 def run_survey_stream(spark: SparkSession, source: str, table: CurrentSupplierTable,
-                      checkpoint: str, aliases: DataFrame,
+                      checkpoint: str,
                       after_batch: Callable[[DataFrame, int], None] | None = None,
                       max_files_per_trigger: int | None = None,
                       compact_every: int = COMPACT_EVERY) -> None:
     """Processes every submission available at `source`, then stops.
 
-    Submissions get their country key (a stream-static broadcast join with
-    the alias table) and pass through the per-supplier state: each batch
-    yields only the suppliers whose current row changed, as a retraction of
-    the old row and the new row.  New rows are upserted into `table`;
-    `after_batch(changes, batch_id)` receives the signed changes.  Every
+    For each micro-batch the signed changes of the current rows are
+    computed (see `batch_changes`) and written once next to the table, the
+    new rows are upserted into `table`, and
+    `after_batch(changes, batch_id)` receives the changes.  Every
     `compact_every` batches the table is compacted into a snapshot.
     Restarting with the same table and checkpoint resumes where the last run
     stopped; new files added to the source are picked up.
     """
-    stream = read_survey_stream(spark, source, max_files_per_trigger)
-    keyed = with_country_key(stream, aliases, broadcast_aliases=True)
-    changes = newest_per_supplier(keyed.select(*SURVEY_COLUMNS, "country_key"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.where("sign = 1").select(*SURVEY_COLUMNS), batch_id)
+        changes = batch_changes(spark, batch, batch_id, table)
+        changes.write.mode("overwrite").parquet(f"{table.path}/changes/batch_id={batch_id}")
+        changes = spark.read.schema(changes.schema).parquet(
+            f"{table.path}/changes/batch_id={batch_id}")
+        table.upsert(changes.where("sign = 1").select(*SURVEY_COLUMNS), batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(spark, batch_id)
         if after_batch is not None:
-            after_batch(batch, batch_id)
+            after_batch(changes, batch_id)
 
-    query = (changes.writeStream.outputMode("append").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (read_survey_stream(spark, source, max_files_per_trigger).writeStream
+             .foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -114,8 +140,10 @@ class CountryUsageTable:
         last = earlier.agg(F.max("v")).first()[0]
         return None if last is None else earlier.where(F.col("v") == last).drop("v")
 
-    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        deltas = changes.groupBy("country_key").agg(
+    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int,
+              key: Callable[[DataFrame], DataFrame]) -> None:
+        """Adds one batch's signed changes; `key` adds country_key to them."""
+        deltas = key(changes).groupBy("country_key").agg(
             F.expr("sum(sign) AS n_suppliers"),
             F.expr("sum(sign * coalesce(grid_kwh, 0.0D)) AS grid_kwh"),
             F.expr("sum(CASE WHEN grid_kwh IS NOT NULL THEN sign ELSE 0 END) AS grid_rows"),
@@ -153,8 +181,7 @@ def survey_stream_current(spark: SparkSession, path: str) -> DataFrame:
     that table with country keys."""
     table, checkpoint, _ = _stream_folders(spark, "survey-stream")
     inputs = Inputs(spark, path)
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
-                      inputs.aliases)
+    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint)
     return inputs.keyed(table.read(spark), large=True).select(*SURVEY_COLUMNS, "country_key")
 
 
@@ -164,8 +191,11 @@ def country_usage_stream(spark: SparkSession, path: str) -> DataFrame:
     table, checkpoint, result = _stream_folders(spark, "usage-stream")
     usage = CountryUsageTable(result)
     inputs = Inputs(spark, path)
+    def key(changes: DataFrame) -> DataFrame:
+        return inputs.keyed(changes, large=True)
+
     run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
-                      inputs.aliases, lambda changes, batch_id: usage.apply(spark, changes, batch_id))
+                      lambda changes, batch_id: usage.apply(spark, changes, batch_id, key))
     return usage.read(spark)
 
 
@@ -179,8 +209,7 @@ def scorecard_stream(spark: SparkSession, path: str) -> DataFrame:
         inputs = Inputs(spark, path, surveys=table.read(spark))
         inputs.scorecard.write.mode("overwrite").parquet(result)
 
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
-                      Inputs(spark, path).aliases, refresh)
+    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint, refresh)
     return spark.read.parquet(result)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from gridscore.plans import suppliers
+from gridscore.plans.inputs import Inputs
 from gridscore.sources.schemas import SURVEY_COLUMNS
 from gridscore.sources.tables import read_table
 from gridscore.operators.current_table import CurrentSupplierTable
@@ -40,18 +41,18 @@ def test_restart_gives_the_batch_result(spark, folders, scratch):
     table = CurrentSupplierTable(f"{scratch}/table")
     usage = CountryUsageTable(f"{scratch}/usage")
     check = f"{scratch}/checkpoint"
-    aliases = read_table(spark, folder, "country_aliases")
+    inputs = Inputs(spark, folder)
 
     def after(changes, batch_id):
-        usage.apply(spark, changes, batch_id)
+        usage.apply(spark, changes, batch_id, lambda c: inputs.keyed(c, large=True))
 
     # First run sees half the files, one file per batch; then the job stops.
-    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1,
+    run_survey_stream(spark, f"{source}/*", table, check, after, max_files_per_trigger=1,
                       compact_every=3)
     for i, c in enumerate(chunks[2:], start=2):
         c.coalesce(1).write.parquet(f"{source}/part{i}")
     # Restart from the same checkpoint picks up only the new files.
-    run_survey_stream(spark, f"{source}/*", table, check, aliases, after, max_files_per_trigger=1,
+    run_survey_stream(spark, f"{source}/*", table, check, after, max_files_per_trigger=1,
                       compact_every=3)
     got = table.read(spark).select(*SURVEY_COLUMNS).collect()
     want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
