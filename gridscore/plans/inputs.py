@@ -49,6 +49,11 @@ ENERGY_SOURCE_COLUMNS = ("all_solar_kwh", "all_fossil_kwh", "all_hydro_kwh", "al
 SURVEY_KEY_COLUMNS = ("supplier_id", "submission_id", "country", "survey_year", "submitted_at")
 # Measures the footprint needs.
 FOOTPRINT_MEASURES = ("grid_kwh", "onsite_tco2e", "onsite_cost")
+# Columns of the written footprint: everything the scores, the scorecards and
+# the summaries read.
+FOOTPRINT_TABLE_COLUMNS = (SCORECARD_COLUMNS[:SCORECARD_COLUMNS.index("grid_tco2e")]
+                           + ("grid_tco2e", "grid_cost", "total_tco2e", "total_cost",
+                              "best_tech", "best_ratio") + MIX_COLUMNS)
 # Size-check results per (Spark application, folder).
 _SIZE_CHECKS: dict[tuple[str, str], bool] = {}
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
@@ -262,8 +267,11 @@ class Inputs:
     @cached_property
     def footprint_table(self) -> DataFrame:
         """The footprint written once to the shared folder and read back, for
-        jobs that read it more than once (global bounds, ranks)."""
-        return materialize(self.footprint, "footprint")
+        jobs that read it more than once (global bounds, ranks).  Only the
+        columns later steps use are written."""
+        fp = self.footprint
+        keep = [c for c in FOOTPRINT_TABLE_COLUMNS if c in fp.columns]
+        return materialize(fp.select(*keep), "footprint")
 
     @cached_property
     def bounds(self) -> DataFrame:
