@@ -55,7 +55,7 @@ FOOTPRINT_TABLE_COLUMNS = (SCORECARD_COLUMNS[:SCORECARD_COLUMNS.index("grid_tco2
                            + ("grid_tco2e", "grid_cost", "total_tco2e", "total_cost",
                               "best_tech", "best_ratio") + MIX_COLUMNS)
 # Size-check results per (Spark application, folder).
-_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
+_SIZE_CHECKS: dict[tuple[str, str], tuple[bool, bool]] = {}
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
 
 
