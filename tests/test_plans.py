@@ -25,3 +25,13 @@ def test_rank_by_country_has_no_window_over_a_whole_country(spark, folders):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     # The per-country windows only see the few candidates kept per salt.
     assert "_salt" in plan
+
+
+def test_footprint_shuffles_survey_rows_once(spark, folders):
+    from gridscore.plans.inputs import Inputs
+    fp = Inputs(spark, folders["sf0.001"]).footprint
+    fp.write.format("noop").mode("overwrite").save()
+    plan = _plan(fp)
+    assert plan.count("hashpartitioning(supplier_id") == 1, plan
+    assert "SinglePartition" not in plan
+    assert plan.count("BroadcastHashJoin") >= 2
