@@ -154,13 +154,15 @@ def pieces(texts: pa.Array) -> Iterator[Piece]:
 
 
 def words(piece: Piece, word_bytes: np.ndarray, fold_case: bool) -> Words:
-    """The longest runs of `word_bytes` (a flag for each byte value) in each text."""
+    """The longest runs of `word_bytes` (a flag for each byte value) in each text.
+
+    Numbers above 1 tell kinds of words apart: a run then has one kind."""
     inside = word_bytes[piece.data]
     edge = np.zeros(len(inside) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[piece.bounds] = True
     at = np.flatnonzero(edge)  # runs of one kind lie between neighbouring edges
-    is_word = inside[at[:-1]] if len(at) > 1 else np.zeros(0, bool)
+    is_word = inside[at[:-1]] > 0 if len(at) > 1 else np.zeros(0, bool)
     starts, ends = at[:-1][is_word], at[1:][is_word]
     return Words(starts, ends, piece.hashed(starts, ends, fold_case),
                  np.searchsorted(starts, piece.bounds))
