@@ -16,6 +16,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,16 +25,18 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words whose encodings a task keeps; beyond that it starts over.
-KEPT_WORDS = 500_000
+# Words whose encodings a task keeps at least; those not seen for long are given up.
+KEPT_WORDS = 400_000
 # Characters of text whose words are encoded together.
 TOGETHER = 1 << 20
 
 # How texts are split into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# A single blank between other characters always begins a word.
-_BLANK = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+# A blank before anything but white space always begins a word.  So texts can be cut there, and
+# what stands between blanks (a word with its marks, mostly) needs to be split and encoded once.
+_BLANK = regex.compile(r" (?=\P{White_Space})")
+_WHITE_SPACE = regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001))))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,6 +46,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
+class _Memory:
+    """Encodings by text.  Once there are KEPT_WORDS, only those used again stay for another round."""
+
+    def __init__(self) -> None:
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def unknown(self, texts: set[str]) -> set[str]:
+        """The texts not known; all others are in `recent` from now on."""
+        new = texts.difference(self.recent)
+        if len(self.recent) + len(new) > KEPT_WORDS:
+            self.recent, self.older, new = {}, self.recent, texts
+        again = new & self.older.keys()
+        self.recent.update(zip(again, map(self.older.__getitem__, again)))
+        return new - again
+
+
 class Bpe:
     """Encodes and decodes with a byte-level BPE vocabulary in the JSON format
     of the `tokenizers` library.  Special tokens found in a text are kept as such."""
@@ -55,7 +75,7 @@ class Bpe:
         self.bytes_of = [b""] * (max([*ids.values(), *special.values()]) + 1)
         for token, i in [*ids.items(), *((s.encode(), i) for s, i in special.items())]:
             self.bytes_of[i] = token
-        self.ids, self.longest = ids, max(map(len, ids))
+        self.ids = ids
         # How each token is made, and when: tokens of one byte come before all merges.
         self.made = [-1] * len(self.bytes_of)
         self.halves = [(-1, -1)] * len(self.bytes_of)
@@ -73,12 +93,16 @@ class Bpe:
             if left >= 0 and not (self.bytes_of[left] in ids and self.bytes_of[right] in ids
                                   and self._stay_apart(left, right, self.made[whole])):
                 del ids[self.bytes_of[whole]]
+        self.lengths = [len(t) for t in self.bytes_of]
+        self.beginnings = {t[:n] for t in ids for n in range(len(t) + 1)}
+        self.nodes, self.node_of, self.endings, self.steps = [b""], {b"": 0}, [[]], {}
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes_of))]
         self.special = {s: self.packed[i] for s, i in special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")"
                                       ) if special else None
         self.apart: dict[int, bool] = {}
-        self.encoded = dict(self.special)
+        self.words = _Memory()
+        self.after_blank = _Memory()  # what stands between blanks, encoded with the blank before it
 
     def _stay_apart(self, left: int, right: int, limit: int = 1 << 62) -> bool:
         """Whether merges before the `limit`-th leave two neighbouring tokens as they are.
@@ -97,77 +121,100 @@ class Bpe:
             else:
                 return True
 
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The last token of the encoding of word[:end], given those of all shorter prefixes."""
-        ids, apart = self.ids, self.apart
-        for start in range(max(0, end - self.longest), end):
-            token = ids.get(word[start:end])
-            if token is None:
-                continue
-            if not start:
-                return token
-            pair = last[start] << 32 | token
-            if (stays := apart.get(pair)) is None:
-                if len(apart) >= 2 * KEPT_WORDS:
-                    apart.clear()
-                stays = apart[pair] = self._stay_apart(last[start], token)
-            if stays:
-                return token
-        raise AssertionError("every byte is a token")
+    def _followed(self, step: int) -> int:
+        """Where a byte leads from a node, given as node * 256 + byte.
+
+        A node stands for the longest end of the text so far that begins a
+        token; `endings` has the tokens that end there, longest first.
+        """
+        end = self.nodes[step >> 8] + bytes([step & 255])
+        while end not in self.beginnings:
+            end = end[1:]
+        if end not in self.node_of:
+            self.node_of[end] = len(self.nodes)
+            self.nodes.append(end)
+            self.endings.append([(self.ids[end[n:]], len(end) - n) for n in range(len(end)) if end[n:] in self.ids])
+        self.steps[step] = self.node_of[end]
+        return self.steps[step]
 
     def _learn(self, words: set[str]) -> None:
         """Encodes words, depth first along the trie of their bytes."""
-        before, last = b"", [-1]  # the path to the current node, and the state at each node on it
+        steps, endings, apart = self.steps, self.endings, self.apart
+        # For each node of the path down to the current one: the tokens that may end there, and the one that does.
+        before, nodes, last = b"", [0], [-1]
         for word in sorted(w.encode() for w in words):
-            shared, most = 0, min(len(before), len(word))
-            while shared < most and before[shared] == word[shared]:
-                shared += 1
-            del last[shared + 1:]
+            shared = len(os.path.commonprefix((before, word)))
+            del nodes[shared + 1:], last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_token(word, end, last))
+                step = nodes[-1] << 8 | word[end - 1]
+                node = steps.get(step) or self._followed(step)
+                nodes.append(node)
+                for token, length in endings[node]:
+                    if length == end:
+                        break
+                    pair = last[end - length] << 32 | token
+                    stays = apart.get(pair)
+                    if stays is None:
+                        stays = apart[pair] = self._stay_apart(last[end - length], token)
+                    if stays:
+                        break
+                last.append(token)
             tokens, end = [], len(word)
             while end:
                 tokens.append(self.packed[last[end]])
-                end -= len(self.bytes_of[last[end]])
-            self.encoded[word.decode()] = b"".join(reversed(tokens))
+                end -= self.lengths[last[end]]
+            tokens.reverse()
+            self.words.recent[word.decode()] = b"".join(tokens)
             before = word
-
-    def _words(self, text: str) -> Iterator[list[str]]:
-        """The words of a text, special tokens among them, in lists of bounded size."""
-        for n, part in enumerate(self.specials.split(text) if self.specials else [text]):
-            if n % 2:
-                yield [part]
-                continue
-            start = 0
-            while start < len(part):
-                cut = _BLANK.search(part, start + TOGETHER) if len(part) > start + TOGETHER else None
-                end = cut.start() if cut else len(part)
-                yield _WORDS.findall(part, start, end) if cut or start else _WORDS.findall(part)
-                start = end
+        if len(apart) > 2 * KEPT_WORDS:
+            apart.clear()
+
+    def _between_blanks(self, text: str) -> Iterator[list[str]]:
+        """A text without special tokens, cut at blanks, in lists of bounded size."""
+        start = 0
+        while start < len(text):
+            cut = _BLANK.search(text, start + TOGETHER) if len(text) > start + TOGETHER else None
+            part = text[start:cut.start()] if cut else text[start:]
+            start += len(part)
+            plain = not part.endswith(" ") and not any(" " + c in part for c in _WHITE_SPACE)
+            yield part.split(" ") if plain else _BLANK.split(part)
 
     def _joined(self, lists: list[list[str]]) -> list[bytes]:
-        new = set().union(*lists).difference(self.encoded)
-        if len(self.encoded) + len(new) > KEPT_WORDS:
-            self.encoded = dict(self.special)
-            new = set().union(*lists).difference(self.encoded)
-        self._learn(new)
-        return [b"".join(map(self.encoded.__getitem__, words)) for words in lists]
+        """The ids of texts that are cut at blanks."""
+        first_words = [_WORDS.findall(texts[0]) for texts in lists]
+        words = {text: _WORDS.findall(" " + text) for text in self.after_blank.unknown(set().union(*lists))}
+        self._learn(self.words.unknown(set(chain.from_iterable(chain(words.values(), first_words)))))
+        of_word, after_blank = self.words.recent.__getitem__, self.after_blank.recent
+        for text, parts in words.items():
+            after_blank[text] = b"".join(map(of_word, parts))
+        return [b"".join(chain(map(of_word, first), map(after_blank.__getitem__, islice(texts, 1, None))))
+                for first, texts in zip(first_words, lists)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         out: list[list[bytes]] = [[] for _ in texts]
-        owners, lists, size = [], [], 0
-        for n, text in enumerate(texts):
-            for words in self._words(text):
-                owners.append(n)
-                lists.append(words)
-                size += len(words)
-                if size > TOGETHER // 4:
-                    for owner, ids in zip(owners, self._joined(lists)):
-                        out[owner].append(ids)
-                    owners, lists, size = [], [], 0
-        for owner, ids in zip(owners, self._joined(lists)):
-            out[owner].append(ids)
+        waiting, lists, size = [], [], 0
+
+        def finish() -> None:
+            for (ids, at), found in zip(waiting, self._joined(lists)):
+                ids[at] = found
+            waiting.clear()
+            lists.clear()
+
+        for ids, text in zip(out, texts):
+            for n, part in enumerate(self.specials.split(text) if self.specials else [text]):
+                if n % 2:
+                    ids.append(self.special[part])
+                    continue
+                for cut in self._between_blanks(part):
+                    waiting.append((ids, len(ids)))
+                    ids.append(b"")
+                    lists.append(cut)
+                size += len(part)
+                if size > TOGETHER:
+                    finish()
+                    size = 0
+        finish()
         return [b"".join(ids) for ids in out]
 
     def decode(self, ids: bytes) -> str:
