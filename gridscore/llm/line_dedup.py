@@ -6,6 +6,10 @@ by no more than the edits on either side allow.  So every line's segments are
 indexed under their line's length, and every line looks up only the
 substrings that could be such a segment of a line as long as it or shorter.
 
+An edit changes how often at most two letters occur, once each.  Lines whose
+counts of some frequent letters differ by more than that are no candidates,
+so that many variants of one line don't all have to be compared in full.
+
 Candidates are verified by edit distance.  What both lines begin and end with
 is taken off.  The rest is compared within a band of 2 * EDITS + 1 diagonals:
 a number's bits tell which diagonals are reached with so many edits, and each
@@ -29,6 +33,22 @@ MIN_CHARS = 25
 # Lines to verify (16 bytes each) that are sent to all tasks; more are dealt out.
 MAX_SENT = 1_000_000
 
+# The letters counted, up to 255 times each; a line's counts fill one number.
+COUNTED = "etaoinsr"
+
+
+def _letter_counts(line: str) -> Column:
+    counts = [f"shiftleft(least(255L, length({line}) - length(replace({line}, '{c}', ''))), {8 * n})"
+              for n, c in enumerate(COUNTED)]
+    return F.expr(" | ".join(counts))
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two lines' letter counts are as close as EDITS edits leave them."""
+    apart = [f"abs((shiftrightunsigned({a}, {8 * n}) & 255) - (shiftrightunsigned({b}, {8 * n}) & 255))"
+             for n in range(len(COUNTED))]
+    return F.expr(f"{' + '.join(apart)} <= {2 * EDITS}")
+
 
 def _segment(size: str, n: int) -> tuple[str, str]:
     """Where segment `n` of a line of so many characters begins, from 0, and its length."""
@@ -102,9 +122,10 @@ def _within_edits() -> Column:
 
 def near_links(lines: DataFrame) -> DataFrame:
     """All pairs `a`, `b` of ids of different (`id`, `line`, `size`) rows within EDITS edits."""
-    index = lines.select(F.col("id").alias("a"), F.explode(F.expr(_index_keys())).alias("key"))
-    lookups = lines.select(F.col("id").alias("b"), F.explode(F.expr(_lookup_keys())).alias("key"))
-    pairs = materialize(lookups.join(index, "key").where("a != b").select(
+    letters = _letter_counts("line")
+    index = lines.select(F.col("id").alias("a"), letters.alias("x"), F.explode(F.expr(_index_keys())).alias("key"))
+    lookups = lines.select(F.col("id").alias("b"), letters.alias("y"), F.explode(F.expr(_lookup_keys())).alias("key"))
+    pairs = materialize(lookups.join(index, "key").where((F.col("a") != F.col("b")) & _alike("x", "y")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
     texts = materialize(lines.select("id", "line").join(
