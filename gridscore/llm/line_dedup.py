@@ -33,21 +33,21 @@ MIN_CHARS = 25
 # Lines to verify (16 bytes each) that are sent to all tasks; more are dealt out.
 MAX_SENT = 1_000_000
 
-# The letters counted, up to 255 times each; a line's counts fill one number.
-COUNTED = "etaoinsr"
+# The letters counted.  A line's counts, modulo 16, fill one number.
+COUNTED = "etaoinsrhldcumgp"
 
 
-def _letter_counts(line: str) -> Column:
-    counts = [f"shiftleft(least(255L, length({line}) - length(replace({line}, '{c}', ''))), {8 * n})"
+def letter_counts(line: str) -> Column:
+    counts = [f"shiftleft(CAST(length({line}) - length(replace({line}, '{c}', '')) AS BIGINT) & 15, {4 * n})"
               for n, c in enumerate(COUNTED)]
     return F.expr(" | ".join(counts))
 
 
 def _alike(a: str, b: str) -> Column:
     """Whether two lines' letter counts are as close as EDITS edits leave them."""
-    apart = [f"abs((shiftrightunsigned({a}, {8 * n}) & 255) - (shiftrightunsigned({b}, {8 * n}) & 255))"
-             for n in range(len(COUNTED))]
-    return F.expr(f"{' + '.join(apart)} <= {2 * EDITS}")
+    count = lambda line, n: f"(shiftrightunsigned({line}, {4 * n}) & 15)"
+    apart = [f"({count(a, n)} - {count(b, n)}) & 15" for n in range(len(COUNTED))]
+    return F.expr(f"{' + '.join(f'least({d}, 16 - ({d}))' for d in apart)} <= {2 * EDITS}")
 
 
 def _segment(size: str, n: int) -> tuple[str, str]:
@@ -121,10 +121,12 @@ def _within_edits() -> Column:
 
 
 def near_links(lines: DataFrame) -> DataFrame:
-    """All pairs `a`, `b` of ids of different (`id`, `line`, `size`) rows within EDITS edits."""
-    letters = _letter_counts("line")
-    index = lines.select(F.col("id").alias("a"), letters.alias("x"), F.explode(F.expr(_index_keys())).alias("key"))
-    lookups = lines.select(F.col("id").alias("b"), letters.alias("y"), F.explode(F.expr(_lookup_keys())).alias("key"))
+    """All pairs `a`, `b` of ids of different lines within EDITS edits.
+
+    The rows have `id`, `line`, its `size` in characters and its `letters` (from `letter_counts`).
+    """
+    index = lines.select(F.col("id").alias("a"), F.col("letters").alias("x"), F.explode(F.expr(_index_keys())).alias("key"))
+    lookups = lines.select(F.col("id").alias("b"), F.col("letters").alias("y"), F.explode(F.expr(_lookup_keys())).alias("key"))
     pairs = materialize(lookups.join(index, "key").where((F.col("a") != F.col("b")) & _alike("x", "y")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
@@ -151,7 +153,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id", "at", F.trim("line").alias("line")).where(F.length("line") >= MIN_CHARS)
     places = materialize(every.select("doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
     path = fresh_folder(spark, "lines")
-    distinct = every.select("line").distinct().select(F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"))
+    distinct = every.select("line").distinct().select(
+        F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"), letter_counts("line").alias("letters"))
     distinct.write.option("compression", "zstd").parquet(path)
     alike = smallest_reachable(near_links(spark.read.schema(distinct.schema).parquet(path)))
 

@@ -28,13 +28,13 @@ def lines(seed, n):
     out = []
     for _ in range(n):
         out.append(edited(rng, rng.choice(out)) if out and rng.random() < .8 else
-                   "".join(rng.choices("ab é", k=rng.randint(20, 45))))
+                   "".join(rng.choices("abp é", k=rng.randint(20, 45))))
     return out
 
 
 def test_links(spark):
-    some = sorted({x.strip() for x in lines(15, 300)} - {""}) + ["x" * 20_000, "x" * 20_001 + "y"]
-    frame = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(some)], "id long, line string, size int")
+    some = sorted({x.strip() for x in lines(15, 300)} - {""} | {"p" * 31, "p" * 32, "ep" * 15}) + ["x" * 20_000, "x" * 20_001 + "y"]
+    frame = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(some)], "id long, line string, size int").withColumn("letters", line_dedup.letter_counts("line"))
     found = {tuple(r) for r in line_dedup.near_links(frame).collect()}
     near = {(i, j) for j in range(len(some) - 2) for i in range(j)
             if abs(len(some[i]) - len(some[j])) <= 2 and distance(some[i], some[j]) <= 2}
