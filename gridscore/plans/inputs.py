@@ -54,8 +54,6 @@ FOOTPRINT_MEASURES = ("grid_kwh", "onsite_tco2e", "onsite_cost")
 FOOTPRINT_TABLE_COLUMNS = (SCORECARD_COLUMNS[:SCORECARD_COLUMNS.index("grid_tco2e")]
                            + ("grid_tco2e", "grid_cost", "total_tco2e", "total_cost",
                               "best_tech", "best_ratio") + MIX_COLUMNS)
-# Size-check results per (Spark application, folder).
-_SIZE_CHECKS: dict[tuple[str, str], tuple[bool, bool]] = {}
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
 
 
@@ -88,24 +86,19 @@ class Inputs:
     def small_tables_fit(self) -> bool:
         """True when every country-level table is within the broadcast bound.
 
-        One Spark job returns only the row counts.  Input tables are read-only
-        while an application runs, so the answer is kept per application and
-        folder and later jobs on the same folder skip the check.
+        One Spark job returns only the row counts.
         """
         return self._checked_tables[0]
 
     @cached_property
     def _checked_tables(self) -> tuple[bool, bool]:
         """(all country tables within the bound, aliases unique): one job
-        returning counts only, kept per application and folder."""
-        key = (self.spark.sparkContext.applicationId, self.folder)
-        if key not in _SIZE_CHECKS:
-            tables = {t: self.raw(t) for t in SMALL_TABLES}
-            tables["distinct aliases"] = self.raw("country_aliases").select("alias").distinct()
-            counts = row_counts(tables)
-            fit = all(counts[t] <= MAX_BROADCAST_ROWS for t in SMALL_TABLES)
-            _SIZE_CHECKS[key] = (fit, counts["distinct aliases"] == counts["country_aliases"])
-        return _SIZE_CHECKS[key]
+        returning counts only, made anew for each set of inputs."""
+        tables = {t: self.raw(t) for t in SMALL_TABLES}
+        tables["distinct aliases"] = self.raw("country_aliases").select("alias").distinct()
+        counts = row_counts(tables)
+        fit = all(counts[t] <= MAX_BROADCAST_ROWS for t in SMALL_TABLES)
+        return fit, counts["distinct aliases"] == counts["country_aliases"]
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -181,10 +174,11 @@ class Inputs:
             *[F.expr(f"count(CASE WHEN item = '{i}' THEN 1 END) AS _rows_{t}")
               for t, i in first_item.items()])
         rows = ", ".join(f"_rows_{t}" for t in first_item)
-        guarded = (f"CASE WHEN greatest({rows}) > 1 THEN raise_error(concat("
-                   f"'country key held by more than one row of a country table: ', country_key)) "
-                   f"ELSE country_key END AS country_key")
-        return agg.where("_rows_country_factors >= 1").selectExpr(guarded, *names)
+        # The guard is part of the filter, so that it also sees countries out of scope.
+        in_scope = (f"CASE WHEN greatest({rows}) > 1 THEN CAST(raise_error(concat("
+                    f"'country key held by more than one row of a country table: ', country_key)) AS BOOLEAN) "
+                    f"ELSE _rows_country_factors >= 1 END")
+        return agg.where(in_scope).select("country_key", *names)
 
     @cached_property
     def country_table(self) -> DataFrame:
@@ -329,9 +323,8 @@ def inputs_from_frames(spark: SparkSession, tables: dict[str, DataFrame],
                        mode: Arithmetic = CORRECTED) -> Inputs:
     """The model over DataFrames the caller already has, keyed by table name
     (energy_surveys, country_factors, country_aliases, onsite_tariffs,
-    green_potential and the seven <tech>_stats tables).  The size check is
-    kept per set of frames."""
-    return Inputs(spark, f"frames:{id(tables)}", mode, tables=tables)
+    green_potential and the seven <tech>_stats tables)."""
+    return Inputs(spark, "frames", mode, tables=tables)
 
 
 def compat_inputs(spark: SparkSession, folder: str) -> Inputs:

@@ -40,10 +40,16 @@ def rank_suppliers_by_country(spark: SparkSession, path: str, k: int = 3) -> Dat
 def country_emission_summary(spark: SparkSession, path: str) -> DataFrame:
     """Scorecard sums per country plus one grand-total row (null country)."""
     scored = Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored
-    return scored.rollup("country_key").agg(
-        F.count(F.lit(1)).alias("n_suppliers"), F.sum("grid_kwh").alias("grid_kwh"),
-        F.sum("total_tco2e").alias("total_tco2e"), F.sum("total_cost").alias("total_cost"),
-        F.avg("co2e_score").alias("mean_co2e_score"))
+    sums = ("grid_kwh", "total_tco2e", "total_cost", "co2e_score")
+    countries = scored.groupBy("country_key").agg(
+        F.count(F.lit(1)).alias("n_suppliers"), F.count("co2e_score").alias("n_scores"),
+        *[F.sum(c).alias(c) for c in sums])
+    # An aggregate without keys has its row even if there are no suppliers.
+    total = countries.agg(F.coalesce(F.sum("n_suppliers"), F.lit(0)).alias("n_suppliers"),
+                          F.sum("n_scores").alias("n_scores"), *[F.sum(c).alias(c) for c in sums])
+    rows = countries.unionByName(total.withColumn("country_key", F.lit(None).cast("string")))
+    return rows.select("country_key", "n_suppliers", *sums[:-1],
+                       F.expr("try_divide(co2e_score, n_scores)").alias("mean_co2e_score"))
 
 
 def score_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:

@@ -74,36 +74,22 @@ TABLE_SCHEMAS = {
     **{t: stats_schema(t) for t in STATS_COLUMNS},
 }
 
-# Source-style CSV headers of the statistics files, by position.  The nuclear
-# file has two names that differ only in case and one with a leading space;
-# the gas file ends with two unnamed columns.
+# Headers of the statistics files we write; files are read by position.  As in
+# files from other sources, two nuclear names differ only in case, one begins
+# with a blank, and the last two gas columns have no name.
 STATS_CSV_HEADERS = {
-    "solar_stats": ("Country", "Solar PV Installed Capacity (MW) in 2015",
-                    "CSP Installed Capacity (MW) in 2015",
-                    "Total Solar Installed Capacity (MW) in 2015",
-                    "Total Solar Electricity Consumption(GWh) in 2015",
-                    "Total Solar Electricity Generation in 2014 (GWh)",
-                    "Share of Solar PV in Total Installed Power Generating Capacity in 2015 (%)"),
-    "wind_stats": ("Country", "Total Wind Installed Capacity (MW) in 2015",
-                   "Onshore Wind Capacity (MW) in 2015", "Offshore Wind Capacity (MW) in 2015",
-                   "Wind Energy Consumption In 2015 Gigawatt-hours (GWh)",
-                   "Total Wind Energy Generation in 2014 (GWh)",
-                   "Share of Wind in Total Installed Capacity in 2015 ()"),
-    "hydro_stats": ("Country", "Total Hydropower Capacity (MW) in 2015",
-                    "Estimated Net Hydropower Hydroelectricity Generation (GWh) in 2015",
-                    "Consumption of (GWh) in 2015"),
-    "geo_stats": ("Country", "Total Electricity Generating Capacity (MW) in 2015",
-                  "Electricity Generation (GWh) in 2015", "Direct Use Capacity (MWt) in 2015",
-                  "Direct Use Utilization (GWh) in 2015"),
-    "nuclear_stats": ("Country", "Reactors Operable - No Of Reactors", "Reactors Operable - GWe",
-                      "Reactors Under Construction - No Of Reactors",
-                      "Reactors Under Construction - No Of reactors",
-                      "Nuclear Electricity Supplied (GWh)", " of Total"),
-    "waste_stats": ("Country", "Electrical Generating Capacity (MW) in 2015",
-                    "Electricity Generation (GWh) from RMW in 2015",
-                    "Municipal Waste Generated (kg per capita)"),
-    "gas_stats": ("Country", "Proved Reserves (bcm)", "Proved Reserves (bcf)",
-                  "Production (bcm)", "Production (bcf)", "R/P Ratio Years", "", ""),
+    "solar_stats": ("Country", "PV, MW", "Solar thermal, MW", "All solar, MW", "Solar used, GWh",
+                    "Solar produced, GWh", "Solar part of capacity, %"),
+    "wind_stats": ("Country", "All wind, MW", "Wind on land, MW", "Wind at sea, MW", "Wind used, GWh",
+                   "Wind produced, GWh", "Wind part of capacity, %"),
+    "hydro_stats": ("Country", "Hydro, MW", "Hydro produced, GWh", "Hydro used, GWh"),
+    "geo_stats": ("Country", "Geothermal power, MW", "Geothermal power produced, GWh",
+                  "Geothermal heat, MWt", "Geothermal heat used, GWh"),
+    "nuclear_stats": ("Country", "Reactors running", "Running reactors, GW", "Planned Reactors",
+                      "Planned reactors", "Nuclear delivered, GWh", " nuclear part of electricity, %"),
+    "waste_stats": ("Country", "Waste to energy, MW", "Waste to energy produced, GWh", "Waste per head, kg"),
+    "gas_stats": ("Country", "Gas left, bcm", "Gas left, bcf", "Gas extracted, bcm", "Gas extracted, bcf",
+                  "Years of gas left", "", ""),
 }
 
 # Older survey file: tab-separated, CRLF, the first 12 columns, country
