@@ -38,7 +38,7 @@ COUNTED = "etaoinsrhldcumgp"
 
 
 def letter_counts(line: str) -> Column:
-    counts = [f"shiftleft(CAST(length({line}) - length(replace({line}, '{c}', '')) AS BIGINT) & 15, {4 * n})"
+    counts = [f"shiftleft(CAST(octet_length({line}) - octet_length(replace({line}, '{c}', '')) AS BIGINT) & 15, {4 * n})"
               for n, c in enumerate(COUNTED)]
     return F.expr(" | ".join(counts))
 
