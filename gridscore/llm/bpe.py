@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 KEPT_WORDS = 400_000
 # Characters of text whose words are encoded together.
 TOGETHER = 1 << 20
+# Texts of an Arrow batch that are Python strings at the same time.
+TEXTS_AT_ONCE = 1024
 
 # How texts are split into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -217,17 +219,22 @@ class Bpe:
         finish()
         return [b"".join(ids) for ids in out]
 
+    def encode_array(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of an Arrow array, null like empty, a part of them at a time."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+
     def decode(self, ids: bytes) -> str:
         """The text of some ids; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-class _Shared:
-    """A vocabulary sent to all tasks once; each Python process builds its own encoder."""
+class SharedBpe:
+    """A vocabulary sent to all tasks once; each Python process builds its own encoder with `get`."""
 
     built: dict[str, Bpe] = {}
 
-    def __init__(self, spark: SparkSession, path: str | None):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         text = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
         self.name, self.text = hashlib.sha256(text.encode()).hexdigest(), spark.sparkContext.broadcast(text)
 
@@ -244,11 +251,11 @@ def with_ids(documents: DataFrame, column: str = "ids", vocabulary: str | None =
     where the job is started; the default is byte_bpe_50k.json in the folder
     that TOKENIZER_DIR names.  A null text has no ids, like an empty one.
     """
-    shared = _Shared(documents.sparkSession, vocabulary)
+    shared = SharedBpe(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.get().encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        return pa.array(list(shared.get().encode_array(texts)), pa.binary())
 
     return documents.withColumn(column, encode("text"))
 
@@ -256,7 +263,7 @@ def with_ids(documents: DataFrame, column: str = "ids", vocabulary: str | None =
 def with_text(encoded: DataFrame, column: str = "decoded", ids: str = "ids",
               vocabulary: str | None = None) -> DataFrame:
     """Adds the text that packed token ids stand for, special tokens included; null ids give an empty text."""
-    shared = _Shared(encoded.sparkSession, vocabulary)
+    shared = SharedBpe(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
@@ -266,11 +273,29 @@ def with_text(encoded: DataFrame, column: str = "decoded", ids: str = "ids",
     return encoded.withColumn(column, decode(ids))
 
 
+def round_trip_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Encodes each text and decodes its ids again: `doc_id`, `n_tokens` and digests of both.
+
+    One process does both for a row, so that a task holds one encoder, and
+    ids and texts don't travel back.
+    """
+    shared = SharedBpe(documents.sparkSession, vocabulary)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = shared.get()
+        for batch in batches:
+            rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                    for ids in bpe.encode_array(batch.column("text"))]
+            counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document and decodes the ids again: token counts and digests of both."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ids = with_ids(documents).drop("text")
-    return with_text(ids).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip_digests(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -60,3 +61,12 @@ def test_round_trip_of_a_table(spark):
     assert [r.decoded for r in found.collect()] == [r[1] or "" for r in rows]
     assert found.columns == ["doc_id", "text", "ids", "packed", "decoded"]
     assert bpe.with_ids(frame.where("false")).count() == 0
+
+def test_digests_of_a_table(spark):
+    texts = ["Hello <|endoftext|> world", None, "", "a\r\n b"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = [r.ids for r in bpe.with_ids(frame).orderBy("doc_id").collect()]
+    wanted = [(n, len(i) // 4, sha256(i).hexdigest(), sha256((t or "").encode()).hexdigest())
+              for n, (i, t) in enumerate(zip(ids, texts))]
+    assert sorted(map(tuple, bpe.round_trip_digests(frame).collect())) == wanted
+    assert bpe.round_trip_digests(frame.where("false")).count() == 0
