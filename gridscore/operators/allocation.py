@@ -3,46 +3,39 @@
 Filling the cheapest (or cleanest) technology first up to its cap is optimal
 for a linear objective with per-item caps (Dantzig, 1957), so no solver is
 needed: a running sum over each supplier's few technologies gives every
-allocation.
+allocation.  The technologies are an array in the supplier's row, so nothing
+is shuffled for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def greedy_fill(options: DataFrame, demand: DataFrame, order_by: list[str]) -> DataFrame:
-    """Allocates each supplier's demand over its options in `order_by` order.
+def filled_sql(order_by: list[str]) -> str:
+    """The array `options` (tech, max_kwh, lcoe, co2e) in `order_by` order, each
+    entry with its `alloc_kwh` of the row's `demand_kwh`.
+
+    Each option gets min(max_kwh, demand - kWh that earlier options offer),
+    never below 0.
+    """
+    fields = [*order_by, *(c for c in ("tech", "max_kwh", "lcoe", "co2e") if c not in order_by)]
+    entry = ", ".join(f"'{c}', o.{c}" for c in fields)
+    offered_before = "aggregate(slice(ordered, 1, i), 0.0D, (kwh, p) -> kwh + p.max_kwh)"
+    fill = (f"transform(ordered, (o, i) -> named_struct('tech', o.tech, 'fill_order', i + 1, 'lcoe', o.lcoe, "
+            f"'co2e', o.co2e, 'alloc_kwh', greatest(0.0D, least(o.max_kwh, demand_kwh - least(demand_kwh, {offered_before})))))")
+    return f"flatten(transform(array(array_sort(transform(options, o -> named_struct({entry})))), ordered -> {fill}))"
 
-    options: (supplier_id, tech, max_kwh, lcoe, co2e, demand_kwh), one row
-    per supplier and eligible technology; demand: (supplier_id, demand_kwh),
-    demand > 0.
-    Each option gets min(max_kwh, demand - kWh given to earlier options),
-    never below 0.  Suppliers without options get one row with a null tech,
-    0 kWh and all demand unmet.
 
-    Windows are per supplier and hold at most one row per technology.
+def greedy_fill(suppliers: DataFrame, order_by: list[str]) -> DataFrame:
+    """Allocates each supplier's `demand_kwh` (above 0) over its `options`, one row each.
+
+    Suppliers without options (null or empty) get one row with a null tech,
+    0 kWh and all demand unmet.
     """
-    joined = options
-    w = Window.partitionBy("supplier_id").orderBy(*order_by)
-    before = F.coalesce(F.sum("max_kwh").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0.0))
-    given_before = F.least(F.col("demand_kwh"), before)
-    alloc = F.greatest(F.lit(0.0), F.least(F.col("max_kwh"), F.col("demand_kwh") - given_before))
-    filled = (joined.withColumn("fill_order", F.row_number().over(w).cast("int"))
-              .withColumn("alloc_kwh", alloc))
-    everything = Window.partitionBy("supplier_id")
-    filled = filled.withColumn("unmet_kwh",
-                               F.col("demand_kwh") - F.sum("alloc_kwh").over(everything))
-    rows = filled.select("supplier_id", "tech", "fill_order", "alloc_kwh",
-                         (F.col("alloc_kwh") * F.col("lcoe")).alias("cost"),
-                         (F.col("alloc_kwh") * F.col("co2e") / F.lit(1e6)).alias("tco2e"),
-                         "unmet_kwh")
-    empty = (demand.join(options.select("supplier_id").distinct(), "supplier_id", "left_anti")
-             .select("supplier_id", F.lit(None).cast("string").alias("tech"),
-                     F.lit(None).cast("int").alias("fill_order"), F.lit(0.0).alias("alloc_kwh"),
-                     F.lit(None).cast("double").alias("cost"),
-                     F.lit(None).cast("double").alias("tco2e"),
-                     F.col("demand_kwh").alias("unmet_kwh")))
-    return rows.unionByName(empty)
+    filled = suppliers.selectExpr("supplier_id", "demand_kwh", f"{filled_sql(order_by)} AS filled")
+    return filled.selectExpr(
+        "supplier_id", "demand_kwh - coalesce(aggregate(filled, 0.0D, (kwh, o) -> kwh + o.alloc_kwh), 0.0D) AS unmet_kwh",
+        "explode_outer(filled) AS o").selectExpr(
+        "supplier_id", "o.tech", "o.fill_order", "coalesce(o.alloc_kwh, 0.0D) AS alloc_kwh",
+        "o.alloc_kwh * o.lcoe AS cost", "o.alloc_kwh * o.co2e / 1e6D AS tco2e", "unmet_kwh")

@@ -31,18 +31,19 @@ def _sum_nulls_zero(cols) -> Column:
     return total
 
 
-def latest_per_supplier(surveys: DataFrame) -> DataFrame:
-    """One row per supplier_id: the newest submission by RECENCY.
+def latest_per_supplier(surveys: DataFrame, keys: tuple[str, ...] = ("supplier_id",)) -> DataFrame:
+    """One row per supplier_id (or other `keys`): the newest submission by RECENCY.
 
     A max over a struct led by the recency fields is an ordinary aggregate:
     Spark combines it map-side, so a supplier with many submissions (or many
     copies of one) sends one row per partition through the shuffle.  Arrival
     order does not matter, and applying the same rows twice changes nothing.
     """
-    rest = [c for c in surveys.columns if c not in RECENCY and c != "supplier_id"]
-    fields = ", ".join(ident(c) for c in (*RECENCY, *rest))
-    merged = surveys.groupBy("supplier_id").agg(F.expr(f"max(struct({fields})) AS _latest"))
-    return merged.selectExpr(*[ident(c) if c == "supplier_id" else f"_latest.{ident(c)} AS {ident(c)}"
+    recency = [c for c in RECENCY if c not in keys]
+    rest = [c for c in surveys.columns if c not in RECENCY and c not in keys]
+    fields = ", ".join(ident(c) for c in (*recency, *rest))
+    merged = surveys.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _latest"))
+    return merged.selectExpr(*[ident(c) if c in keys else f"_latest.{ident(c)} AS {ident(c)}"
                                for c in surveys.columns])
 
 

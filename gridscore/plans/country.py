@@ -17,7 +17,7 @@ from ..operators.cleaning import key_conflicts, stats_cells, unparseable_cells
 from ..sources.schemas import STATS_COLUMNS
 from ..sources.scratch import materialize
 from ..functions.formulas import FACTOR_TECHS
-from .inputs import MIX_COLUMNS, Inputs
+from .inputs import GREEN_STATS, GRID_STATS, MIX_COLUMNS, Inputs
 from .model_sql import CLEAN_FACTORS_SELECT, MODEL_CTES, clean_stats_select, keyed
 
 
@@ -49,33 +49,33 @@ def factors_long(spark: SparkSession, path: str) -> DataFrame:
     return _factors_long(Inputs(spark, path).factors)
 
 
-def _profile_columns(*cols: str):
+def _profile_columns(*cols: str, stats: tuple[str, ...]):
     def job(spark: SparkSession, path: str) -> DataFrame:
-        return Inputs(spark, path).country_table.select("country_key", *cols)
+        return Inputs(spark, path, stats=stats).country_table.select("country_key", *cols)
     return job
 
 
-solar_indicator = _profile_columns("solar_indicator")
+solar_indicator = _profile_columns("solar_indicator", stats=("solar_stats",))
 solar_indicator.__doc__ = "Solar outlook per country in scope from consumption against generation."
-wind_indicator = _profile_columns("wind_indicator")
+wind_indicator = _profile_columns("wind_indicator", stats=("wind_stats",))
 wind_indicator.__doc__ = "Wind outlook per country in scope from consumption against generation."
-hydro_indicator = _profile_columns("hydro_indicator")
+hydro_indicator = _profile_columns("hydro_indicator", stats=("hydro_stats",))
 hydro_indicator.__doc__ = "Hydro outlook per country in scope from generation against consumption."
-geo_indicator = _profile_columns("geo_indicator")
+geo_indicator = _profile_columns("geo_indicator", stats=("geo_stats",))
 geo_indicator.__doc__ = "Geothermal outlook per country in scope from electric capacity."
-nuclear_indicator = _profile_columns("nuclear_indicator")
+nuclear_indicator = _profile_columns("nuclear_indicator", stats=("nuclear_stats",))
 nuclear_indicator.__doc__ = "Nuclear outlook per country in scope from reactors being built."
-waste_indicator = _profile_columns("waste_indicator")
+waste_indicator = _profile_columns("waste_indicator", stats=("waste_stats",))
 waste_indicator.__doc__ = "Waste-to-energy outlook per country in scope from capacity."
-gas_indicator = _profile_columns("gas_indicator")
+gas_indicator = _profile_columns("gas_indicator", stats=("gas_stats",))
 gas_indicator.__doc__ = "Natural gas outlook per country in scope from years of reserves."
-implied_total_capacity = _profile_columns("total_capacity_mw")
+implied_total_capacity = _profile_columns("total_capacity_mw", stats=("wind_stats",))
 implied_total_capacity.__doc__ = "Total installed capacity implied by wind capacity and share."
-hydro_share = _profile_columns("hydro_share")
+hydro_share = _profile_columns("hydro_share", stats=("wind_stats", "hydro_stats"))
 hydro_share.__doc__ = "Hydro share of the implied total installed capacity."
-grid_mix = _profile_columns(*MIX_COLUMNS)
+grid_mix = _profile_columns(*MIX_COLUMNS, stats=GRID_STATS)
 grid_mix.__doc__ = "Effective grid mix per country: shares scaled to fit 100, fossil the rest."
-best_green_tech = _profile_columns("best_tech", "best_ratio")
+best_green_tech = _profile_columns("best_tech", "best_ratio", stats=GREEN_STATS)
 best_green_tech.__doc__ = ("Per country, the renewable with a good outlook that emits least per "
                            "dollar (largest cost / emissions ratio).")
 
@@ -108,7 +108,7 @@ def country_outlook(spark: SparkSession, path: str) -> DataFrame:
 def compare_grid_mix(spark: SparkSession, path: str) -> DataFrame:
     """Per technology: each country's share, its rank (largest first) and
     its gap to the mean share over countries in scope."""
-    p = Inputs(spark, path).profile
+    p = Inputs(spark, path, stats=GRID_STATS).profile
     entries = F.array(*[F.struct(F.lit(m.removeprefix("mix_")).alias("tech"), F.col(m).alias("share"))
                         for m in MIX_COLUMNS])
     long = p.select("country_key", F.inline(entries))

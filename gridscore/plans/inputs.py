@@ -55,6 +55,9 @@ FOOTPRINT_TABLE_COLUMNS = (SCORECARD_COLUMNS[:SCORECARD_COLUMNS.index("grid_tco2
                            + ("grid_tco2e", "grid_cost", "total_tco2e", "total_cost",
                               "best_tech", "best_ratio") + MIX_COLUMNS)
 SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(STATS_COLUMNS)
+# Statistics behind the grid mix, and those behind the outlook of renewables.
+GRID_STATS = ("solar_stats", "wind_stats", "hydro_stats", "nuclear_stats")
+GREEN_STATS = ("solar_stats", "wind_stats", "hydro_stats", "geo_stats", "waste_stats")
 
 
 class Inputs:
@@ -62,16 +65,22 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED,
                  surveys: DataFrame | None = None, measures: tuple[str, ...] | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None,
+                 stats: tuple[str, ...] = tuple(STATS_COLUMNS), by_year: bool = False):
         """`surveys` replaces the folder's energy_surveys table when given
         (streaming jobs pass the current supplier table).  `measures` names
         the survey measures a job needs: the newest-wins merge carries every
         column it is given, so narrowing here lets the scan read only those
-        columns (plus ids, recency and country)."""
+        columns (plus ids, recency and country).  `stats` names the statistics
+        tables a job needs; the others are not read, and what follows from
+        them is as if they were empty.  With `by_year`, suppliers have a
+        current survey for each survey year."""
         self.spark = spark
         self.folder = folder
         self.mode = mode
         self.measures = measures
+        self.stats_tables = stats
+        self.survey_keys = ("survey_year", "supplier_id") if by_year else ("supplier_id",)
         self._raw: dict[str, DataFrame] = dict(tables or {})
         if surveys is not None:
             self._raw["energy_surveys"] = surveys
@@ -94,10 +103,11 @@ class Inputs:
     def _checked_tables(self) -> tuple[bool, bool]:
         """(all country tables within the bound, aliases unique): one job
         returning counts only, made anew for each set of inputs."""
-        tables = {t: self.raw(t) for t in SMALL_TABLES}
+        small = [t for t in SMALL_TABLES if t not in STATS_COLUMNS or t in self.stats_tables]
+        tables = {t: self.raw(t) for t in small}
         tables["distinct aliases"] = self.raw("country_aliases").select("alias").distinct()
         counts = row_counts(tables)
-        fit = all(counts[t] <= MAX_BROADCAST_ROWS for t in SMALL_TABLES)
+        fit = all(counts[t] <= MAX_BROADCAST_ROWS for t in small)
         return fit, counts["distinct aliases"] == counts["country_aliases"]
 
     @cached_property
@@ -136,7 +146,7 @@ class Inputs:
         """All country tables in one long table (source, country, item, value):
         factor and statistic values, parsed, with prefixed item names."""
         parts = []
-        for table in STATS_COLUMNS:
+        for table in self.stats_tables:
             p = STATS_PREFIX[table]
             entries = ", ".join(
                 f"named_struct('item', '{p}_{col}', 'value', "
@@ -159,7 +169,7 @@ class Inputs:
         """One row per country in scope (a non-null key of the factors) with
         every factor and parsed statistic as a column.
 
-        The eight country tables are unpivoted, keyed with one alias join and
+        The country tables are unpivoted, keyed with one alias join and
         pivoted back by a single aggregate.  The same aggregate counts each
         table's rows per key; a key held by two rows of one table fails the
         job, since it would otherwise multiply rows downstream.
@@ -167,13 +177,13 @@ class Inputs:
         items = self.keyed(self._country_items()).where("country_key IS NOT NULL")
         names = [f"{STATS_PREFIX[t]}_{c}" for t in STATS_COLUMNS
                  for c in stats_value_columns(t)] + list(FACTOR_COLUMNS)
-        first_item = {t: f"{STATS_PREFIX[t]}_{STATS_COLUMNS[t][0]}" for t in STATS_COLUMNS}
+        first_item = {t: f"{STATS_PREFIX[t]}_{STATS_COLUMNS[t][0]}" for t in self.stats_tables}
         first_item["country_factors"] = FACTOR_COLUMNS[0]
         agg = items.groupBy("country_key").agg(
             *[F.expr(f"max(CASE WHEN item = '{n}' THEN value END) AS {n}") for n in names],
             *[F.expr(f"count(CASE WHEN item = '{i}' THEN 1 END) AS _rows_{t}")
               for t, i in first_item.items()])
-        rows = ", ".join(f"_rows_{t}" for t in first_item)
+        rows = ", ".join(["0", *(f"_rows_{t}" for t in first_item)])
         # The guard is part of the filter, so that it also sees countries out of scope.
         in_scope = (f"CASE WHEN greatest({rows}) > 1 THEN CAST(raise_error(concat("
                     f"'country key held by more than one row of a country table: ', country_key)) AS BOOLEAN) "
@@ -232,7 +242,7 @@ class Inputs:
         """The current surveys: one row per supplier, newest submission wins,
         with its country key."""
         cols = self.survey_columns
-        newest = latest_per_supplier(self.surveys.select(*cols))
+        newest = latest_per_supplier(self.surveys.select(*cols), self.survey_keys)
         return self.keyed(newest, large=True).select(*cols, "country_key")
 
     @cached_property
@@ -264,7 +274,7 @@ class Inputs:
         jobs that read it more than once (global bounds, ranks).  Only the
         columns later steps use are written."""
         fp = self.footprint
-        keep = [c for c in FOOTPRINT_TABLE_COLUMNS if c in fp.columns]
+        keep = [c for c in dict.fromkeys((*self.survey_keys, *FOOTPRINT_TABLE_COLUMNS)) if c in fp.columns]
         return materialize(fp.select(*keep), "footprint")
 
     @cached_property
@@ -282,14 +292,18 @@ class Inputs:
         evaluated once inside the plan): no cross join, no single-partition
         window, nothing through the Spark driver's Python side.
         """
-        spend = budget("total_cost", "10") if self.mode.strict_green_candidates \
-            else "total_cost / 10"
         b = self.bounds.select(F.struct("min_cost", "max_cost", "min_tco2e", "max_tco2e")).scalar()
         fp = self.footprint_table
         with_bounds = fp.withColumns({f"_{k}": b[k] for k in
                                       ("min_cost", "max_cost", "min_tco2e", "max_tco2e")})
+        return self._with_scores(with_bounds)
+
+    def _with_scores(self, with_bounds: DataFrame) -> DataFrame:
+        """Scores and savings of footprint rows that carry their bounds."""
+        spend = budget("total_cost", "10") if self.mode.strict_green_candidates \
+            else "total_cost / 10"
         return with_bounds.selectExpr(
-            *[ident(c) for c in fp.columns],
+            *[ident(c) for c in self.footprint_table.columns],
             f"{minmax_score('total_cost', '_min_cost', '_max_cost')} AS cost_score",
             f"{minmax_score('total_tco2e', '_min_tco2e', '_max_tco2e')} AS co2e_score",
             f"{spend} AS budget", f"{saved_tco2e(spend)} AS saved_tco2e")
@@ -299,6 +313,20 @@ class Inputs:
         """One row per matched supplier with the scorecard columns."""
         return fill_missing_usage(self.scored).select(*SCORECARD_COLUMNS)
 
+    @cached_property
+    def scorecard_by_year(self) -> DataFrame:
+        """The scorecard of each survey year, scaled to that year's own bounds.
+
+        The bounds, one row a year, are written first: Spark then knows how
+        small they are and sends them to the suppliers.
+        """
+        fp = self.footprint_table
+        bounds = materialize(fp.groupBy(F.col("survey_year").alias("_year")).agg(
+            F.min("total_cost").alias("_min_cost"), F.max("total_cost").alias("_max_cost"),
+            F.min("total_tco2e").alias("_min_tco2e"), F.max("total_tco2e").alias("_max_tco2e")), "year-bounds")
+        scored = self._with_scores(fp.join(bounds, F.col("survey_year").eqNullSafe(F.col("_year"))))
+        return fill_missing_usage(scored).select("survey_year", *SCORECARD_COLUMNS)
+
     def energy_by_source_columns(self) -> dict:
         """all_<source>_kwh columns over matched rows, grid and on-site together."""
         c = F.col

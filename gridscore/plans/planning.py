@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formulas import FACTOR_TECHS, GREEN_CANDIDATES, grid_amount
-from ..operators.allocation import greedy_fill
+from ..operators.allocation import filled_sql, greedy_fill
 from ..operators.joins import maybe_broadcast
 from .country import outlook
-from .inputs import FOOTPRINT_MEASURES, Inputs
+from .inputs import FOOTPRINT_MEASURES, GRID_STATS, Inputs
 from .model_sql import MODEL_CTES
 
 
@@ -81,39 +81,77 @@ def relocation_options(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
         " AS delta_grid_cost")
 
 
-def country_factors_long(inputs: Inputs) -> DataFrame:
-    """(country_key, tech, lcoe, co2e) for countries in scope."""
-    entries = F.array(*[F.struct(F.lit(t).alias("tech"), F.col(f"{t}_lcoe").alias("lcoe"),
-                                 F.col(f"{t}_co2e").alias("co2e")) for t in FACTOR_TECHS])
-    return inputs.country_values.select("country_key", F.inline(entries))
+def demand_with_options(inputs: Inputs) -> DataFrame:
+    """Matched suppliers that buy grid electricity: `demand_kwh`, and as
+    `options` the technologies they could take it from and their country has
+    factors for (at most one entry per technology and assessed potential)."""
+    offers = (inputs.raw("green_potential").where("max_kwh IS NOT NULL").groupBy("supplier_id")
+              .agg(F.expr("collect_set(named_struct('tech', tech, 'max_kwh', greatest(0.0D, max_kwh))) AS offers")))
+    factor = {k: "CASE o.tech " + " ".join(f"WHEN '{t}' THEN {t}_{k}" for t in FACTOR_TECHS) + " END"
+              for k in ("lcoe", "co2e")}
+    options = (f"filter(transform(offers, o -> named_struct('tech', o.tech, 'max_kwh', o.max_kwh, 'lcoe', {factor['lcoe']}, "
+               f"'co2e', {factor['co2e']})), o -> o.lcoe IS NOT NULL AND o.co2e IS NOT NULL)")
+    return inputs.matched.where("grid_kwh > 0").join(offers, "supplier_id", "left").selectExpr(
+        "supplier_id", "country_key", "grid_kwh AS demand_kwh", f"{options} AS options")
+
+
+CHEAPEST_FIRST = ["lcoe", "co2e", "tech"]
+GREENEST_FIRST = ["co2e", "lcoe", "tech"]
 
 
 def _mix(spark: SparkSession, path: str, order_by: list[str]) -> DataFrame:
-    inputs = Inputs(spark, path, measures=("grid_kwh",))
-    demand = (inputs.matched.where(F.col("grid_kwh") > 0)
-              .select("supplier_id", "country_key", F.col("grid_kwh").alias("demand_kwh")))
-    potential = (inputs.raw("green_potential").where(F.col("max_kwh").isNotNull()).distinct()
-                 .select("supplier_id", "tech",
-                         F.greatest(F.lit(0.0), F.col("max_kwh")).alias("max_kwh")))
-    factors = maybe_broadcast(
-        country_factors_long(inputs).where(F.col("lcoe").isNotNull() & F.col("co2e").isNotNull()),
-        inputs.small_tables_fit)
-    options = (potential.join(demand, "supplier_id")
-               .join(factors, ["country_key", "tech"])
-               .select("supplier_id", "tech", "max_kwh", "lcoe", "co2e", "demand_kwh"))
-    return greedy_fill(options, demand.select("supplier_id", "demand_kwh"), order_by)
+    return greedy_fill(demand_with_options(Inputs(spark, path, measures=("grid_kwh",), stats=())), order_by)
 
 
 def cheapest_mix(spark: SparkSession, path: str) -> DataFrame:
     """Each matched supplier's grid demand met from its assessed potential at
     least cost (fill by lcoe, co2e, tech), with any unmet demand."""
-    return _mix(spark, path, ["lcoe", "co2e", "tech"])
+    return _mix(spark, path, CHEAPEST_FIRST)
 
 
 def greenest_mix(spark: SparkSession, path: str) -> DataFrame:
     """Each matched supplier's grid demand met from its assessed potential
     with least emissions (fill by co2e, lcoe, tech), with any unmet demand."""
-    return _mix(spark, path, ["co2e", "lcoe", "tech"])
+    return _mix(spark, path, GREENEST_FIRST)
+
+
+def abatement_cost_curve(spark: SparkSession, path: str) -> DataFrame:
+    """What each avoided tonne costs when a country's suppliers move from the
+    cheapest to the greenest energy mix, cheapest tonnes first.
+
+    Countries that avoid less than a kilogram have no cost per tonne and no
+    place on the curve.  The window runs over one row per country.
+    """
+    both = demand_with_options(Inputs(spark, path, measures=("grid_kwh",), stats=())).selectExpr(
+        "country_key", "demand_kwh", f"{filled_sql(CHEAPEST_FIRST)} AS cheapest", f"{filled_sql(GREENEST_FIRST)} AS greenest")
+    total = "sum(coalesce(aggregate({mix}, 0.0D, (total, o) -> total + {value}), 0.0D)) AS {name}"
+    sums = [total.format(mix=mix, value=value, name=f"{mix}_{name}") for mix in ("cheapest", "greenest")
+            for name, value in (("cost", "o.alloc_kwh * o.lcoe"), ("tco2e", "o.alloc_kwh * o.co2e / 1e6D"))]
+    countries = both.groupBy("country_key").agg(
+        F.count("*").alias("n_suppliers"), F.sum("demand_kwh").alias("demand_kwh"),
+        F.expr(total.format(mix="cheapest", value="o.alloc_kwh", name="supplied_kwh")), *map(F.expr, sums))
+    curve = "OVER (PARTITION BY usd_per_tonne IS NULL ORDER BY round(usd_per_tonne, 2), country_key ROWS UNBOUNDED PRECEDING)"
+    return countries.selectExpr("*", "cheapest_tco2e - greenest_tco2e AS avoided").selectExpr(
+        "*", "CASE WHEN avoided >= 0.001D THEN (greenest_cost - cheapest_cost) / avoided END AS usd_per_tonne").selectExpr(
+        "* EXCEPT (avoided)", f"CASE WHEN usd_per_tonne IS NOT NULL THEN CAST(row_number() {curve} AS BIGINT) END AS curve_position",
+        f"CASE WHEN usd_per_tonne IS NOT NULL THEN sum(avoided) {curve} END AS cumulative_tco2e")
+
+
+def country_efficiency_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Each country's grid mix after its outlook has moved every share by half
+    of itself per step, and its rank by grams of CO2e per kWh, lowest first."""
+    techs = ("nuclear", "hydro", "wind", "solar")
+    moved = Inputs(spark, path, stats=GRID_STATS).country_table.selectExpr(
+        "*", *[f"mix_{t} * (1 + {OUTLOOK_GROWTH}D * {t}_indicator) AS moved_{t}" for t in techs])
+    future = moved.selectExpr("*", f"{' + '.join(f'moved_{t}' for t in techs)} AS moved").selectExpr(
+        "*", *[f"moved_{t} * 100 / greatest(100.0D, moved) AS future_{t}" for t in techs],
+        "CASE WHEN 100 - moved < 1e-9D THEN 0.0D ELSE 100 - moved END AS future_fossil")
+    grams = " + ".join(f"CASE WHEN future_{t} = 0 THEN 0.0D ELSE future_{t} * {f}_co2e END"
+                       for t, f in (*zip(techs, techs), ("fossil", "coal")))
+    return future.selectExpr("country_key", *[f"future_{t}" for t in (*techs, "fossil")],
+                             f"({grams}) / 100 AS forecast_g_per_kwh").selectExpr(
+        "*", "CASE WHEN forecast_g_per_kwh IS NOT NULL THEN CAST(rank() OVER (ORDER BY forecast_g_per_kwh ASC NULLS LAST) "
+             "AS BIGINT) END AS efficiency_rank")
 
 
 # ---- result SQL (DuckDB, over the input tables as views) ---------------
@@ -160,6 +198,31 @@ def _mix_sql(order: str) -> str:
 
 CHEAPEST_MIX_SQL = _mix_sql("lcoe, co2e, tech")
 GREENEST_MIX_SQL = _mix_sql("co2e, lcoe, tech")
+ABATEMENT_COST_CURVE_SQL = MODEL_CTES + (
+    f", cheapest AS (SELECT supplier_id, sum(cost) AS cost, sum(tco2e) AS tco2e, sum(alloc_kwh) AS kwh "
+    f"FROM ({CHEAPEST_MIX_SQL}) GROUP BY supplier_id), greenest AS (SELECT supplier_id, sum(cost) AS cost, "
+    f"sum(tco2e) AS tco2e FROM ({GREENEST_MIX_SQL}) GROUP BY supplier_id), totals AS ("
+    "SELECT m.country_key, count(*) AS n_suppliers, sum(m.grid_kwh) AS demand_kwh, sum(c.kwh) AS supplied_kwh, "
+    "coalesce(sum(c.cost), 0) AS cheapest_cost, coalesce(sum(c.tco2e), 0) AS cheapest_tco2e, "
+    "coalesce(sum(g.cost), 0) AS greenest_cost, coalesce(sum(g.tco2e), 0) AS greenest_tco2e FROM matched m "
+    "JOIN cheapest c ON c.supplier_id = m.supplier_id JOIN greenest g ON g.supplier_id = m.supplier_id GROUP BY m.country_key), "
+    "priced AS (SELECT *, CASE WHEN cheapest_tco2e - greenest_tco2e >= 0.001 THEN (greenest_cost - cheapest_cost) "
+    "/ (cheapest_tco2e - greenest_tco2e) END AS usd_per_tonne FROM totals), "
+    "curve AS (SELECT country_key, row_number() OVER w AS curve_position, sum(cheapest_tco2e - greenest_tco2e) OVER w "
+    "AS cumulative_tco2e FROM priced WHERE usd_per_tonne IS NOT NULL "
+    "WINDOW w AS (ORDER BY round(usd_per_tonne, 2), country_key ROWS UNBOUNDED PRECEDING)) "
+    "SELECT p.*, curve_position, cumulative_tco2e FROM priced p LEFT JOIN curve c ON c.country_key = p.country_key")
+COUNTRY_EFFICIENCY_FORECAST_SQL = MODEL_CTES + (
+    ", moved AS (SELECT *, mix_nuclear * (1 + nuclear_indicator / 2) AS n, mix_hydro * (1 + hydro_indicator / 2) AS h, "
+    "mix_wind * (1 + wind_indicator / 2) AS w, mix_solar * (1 + solar_indicator / 2) AS s FROM country_model), "
+    "future AS (SELECT *, n / greatest(1, (n + h + w + s) / 100) AS future_nuclear, h / greatest(1, (n + h + w + s) / 100) "
+    "AS future_hydro, w / greatest(1, (n + h + w + s) / 100) AS future_wind, s / greatest(1, (n + h + w + s) / 100) AS future_solar, "
+    "CASE WHEN 100 - (n + h + w + s) >= 1e-9 THEN 100 - (n + h + w + s) ELSE 0 END AS future_fossil FROM moved), "
+    "grams AS (SELECT *, (" + " + ".join(
+        f"CASE WHEN future_{t} = 0 THEN 0 ELSE future_{t} * {f}_co2e END"
+        for t, f in (("nuclear", "nuclear"), ("hydro", "hydro"), ("wind", "wind"), ("solar", "solar"), ("fossil", "coal")))
+    + ") / 100 AS g FROM future) SELECT country_key, future_nuclear, future_hydro, future_wind, future_solar, future_fossil, "
+    "g AS forecast_g_per_kwh, CASE WHEN g IS NOT NULL THEN rank() OVER (ORDER BY g NULLS LAST) END AS efficiency_rank FROM grams")
 
 
 # Relative change of a technology's grid share per outlook step (+1 grows

@@ -19,14 +19,14 @@ from ..operators.joins import maybe_broadcast
 from ..sources.schemas import SURVEY_COLUMNS
 from ..sources.scratch import fresh_folder, materialize
 from ..sources.schemas import FACTOR_COLUMNS, ONSITE_SOURCES, SURVEY_MEASURES
-from .inputs import (FOOTPRINT_MEASURES, ENERGY_SOURCE_COLUMNS, INDICATOR_COLUMNS, SCORECARD_COLUMNS, Inputs,
+from .inputs import (FOOTPRINT_MEASURES, GRID_STATS, ENERGY_SOURCE_COLUMNS, INDICATOR_COLUMNS, SCORECARD_COLUMNS, Inputs,
                      compat_inputs)
 from .model_sql import MODEL_CTES, keyed
 
 
 def harmonize_countries(spark: SparkSession, path: str) -> DataFrame:
     """Every survey row's raw country spelling with its country key."""
-    inputs = Inputs(spark, path)
+    inputs = Inputs(spark, path, stats=())
     rows = inputs.surveys.select("supplier_id", "submission_id", "country")
     return inputs.keyed(rows, large=True)
 
@@ -38,7 +38,7 @@ def current_surveys(spark: SparkSession, path: str) -> DataFrame:
     The submissions are upserted as one batch into a supplier-keyed target
     table (idempotent: applying the batch again changes nothing), which is
     returned with its country keys."""
-    inputs = Inputs(spark, path)
+    inputs = Inputs(spark, path, stats=())
     table = CurrentSupplierTable(fresh_folder(spark, "current-surveys"))
     table.upsert(inputs.surveys, 0)
     current = inputs.keyed(table.read(spark), large=True)
@@ -47,7 +47,7 @@ def current_surveys(spark: SparkSession, path: str) -> DataFrame:
 
 def fill_missing_usage(spark: SparkSession, path: str) -> DataFrame:
     """Current surveys with blank on-site kWh as 0, grid and costs unchanged."""
-    cur = ops.fill_missing_usage(Inputs(spark, path, measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh", "waste_cost", "solar_cost", "fossil_cost", "onsite_cost")).current)
+    cur = ops.fill_missing_usage(Inputs(spark, path, stats=(), measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh", "waste_cost", "solar_cost", "fossil_cost", "onsite_cost")).current)
     return cur.select("supplier_id", "grid_kwh", *[f"{s}_kwh" for s in ONSITE_SOURCES],
                       *[f"{s}_cost" for s in ONSITE_SOURCES], "onsite_cost")
 
@@ -55,18 +55,18 @@ def fill_missing_usage(spark: SparkSession, path: str) -> DataFrame:
 def attach_factors(spark: SparkSession, path: str) -> DataFrame:
     """Current suppliers with their country's factors; suppliers whose
     country has none are dropped."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).matched.select("supplier_id", "country_key", *FACTOR_COLUMNS)
+    return Inputs(spark, path, stats=(), measures=FOOTPRINT_MEASURES).matched.select("supplier_id", "country_key", *FACTOR_COLUMNS)
 
 
 def unmatched_suppliers(spark: SparkSession, path: str) -> DataFrame:
     """Current suppliers the scorecard drops: no factors row for their key."""
-    return Inputs(spark, path, measures=()).unmatched.select("supplier_id", "submission_id", "country",
+    return Inputs(spark, path, stats=(), measures=()).unmatched.select("supplier_id", "submission_id", "country",
                                                 "country_key")
 
 
 def supplier_countries(spark: SparkSession, path: str) -> DataFrame:
     """Distinct country keys of matched suppliers, with how many each has."""
-    return (Inputs(spark, path, measures=FOOTPRINT_MEASURES).matched.groupBy("country_key")
+    return (Inputs(spark, path, stats=(), measures=FOOTPRINT_MEASURES).matched.groupBy("country_key")
             .agg(F.count(F.lit(1)).alias("n_suppliers")))
 
 
@@ -79,60 +79,62 @@ def enrich_suppliers(spark: SparkSession, path: str) -> DataFrame:
 
 def grid_emissions(spark: SparkSession, path: str) -> DataFrame:
     """Yearly tonnes CO2e of each matched supplier's grid electricity."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_tco2e")
+    return Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_tco2e")
 
 
 def grid_cost(spark: SparkSession, path: str) -> DataFrame:
     """Yearly USD cost of each matched supplier's grid electricity."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_cost")
+    return Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_cost")
 
 
 def footprint_totals(spark: SparkSession, path: str) -> DataFrame:
     """Grid plus on-site emissions and cost per matched supplier."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_tco2e", "grid_cost",
+    return Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint.select("supplier_id", "grid_tco2e", "grid_cost",
                                                 "total_tco2e", "total_cost")
 
 
 def onsite_emissions(spark: SparkSession, path: str) -> DataFrame:
     """On-site tonnes per source recomputed from kWh with fixed factors."""
-    return ops.onsite_emissions(Inputs(spark, path, measures=("waste_kwh", "solar_kwh", "fossil_kwh")).current)
+    return ops.onsite_emissions(Inputs(spark, path, stats=(), measures=("waste_kwh", "solar_kwh", "fossil_kwh")).current)
 
 
 def onsite_cost(spark: SparkSession, path: str) -> DataFrame:
     """On-site energy priced with the country's tariffs per source."""
-    inputs = Inputs(spark, path, measures=("waste_kwh", "solar_kwh", "fossil_kwh"))
+    inputs = Inputs(spark, path, stats=(), measures=("waste_kwh", "solar_kwh", "fossil_kwh"))
     tariffs = maybe_broadcast(inputs.tariffs_by_key, inputs.small_tables_fit)
     return ops.onsite_costs(inputs.current.join(tariffs, "country_key", "left"))
 
 
 def total_energy(spark: SparkSession, path: str) -> DataFrame:
     """Grid plus on-site kWh per current supplier."""
-    return ops.total_energy(Inputs(spark, path, measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh")).current)
+    return ops.total_energy(Inputs(spark, path, stats=(), measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh")).current)
 
 
 def energy_by_source(spark: SparkSession, path: str) -> DataFrame:
     """Each matched supplier's kWh by source, grid and on-site together."""
-    inputs = Inputs(spark, path, measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh"))
+    inputs = Inputs(spark, path, stats=GRID_STATS, measures=("grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh"))
     cols = inputs.energy_by_source_columns()
     return inputs.matched.select("supplier_id", *[v.alias(k) for k, v in cols.items()])
 
 
 def score_bounds(spark: SparkSession, path: str) -> DataFrame:
     """Global minimum and maximum of total cost and emissions (one row)."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.agg(
+    return Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint.agg(
         F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost"),
         F.min("total_tco2e").alias("min_tco2e"), F.max("total_tco2e").alias("max_tco2e"))
 
 
 def minmax_scores(spark: SparkSession, path: str) -> DataFrame:
     """Total cost and emissions scaled to 1 (best) .. 10 (worst)."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored.select("supplier_id", "cost_score", "co2e_score")
+    return Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).scored.select("supplier_id", "cost_score", "co2e_score")
 
 
 def investment_savings(spark: SparkSession, path: str) -> DataFrame:
     """Tonnes avoided by spending 10% of total cost on the country's best
     green technology instead of coal."""
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored.select("supplier_id", "budget", "best_tech", "saved_tco2e")
+    spend = budget("total_cost", "10")
+    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.selectExpr(
+        "supplier_id", f"{spend} AS budget", "best_tech", f"{saved_tco2e(spend)} AS saved_tco2e")
 
 
 # Budget shares of total cost for the investment-benefit curve, percent.
@@ -170,7 +172,7 @@ def supplier_breakdown(inputs: Inputs) -> DataFrame:
 def supplier_energy_breakdown(spark: SparkSession, path: str) -> DataFrame:
     """Each matched supplier's energy, emissions and cost by grid technology
     and on-site source, for reporting."""
-    return supplier_breakdown(Inputs(spark, path, measures=(
+    return supplier_breakdown(Inputs(spark, path, stats=GRID_STATS, measures=(
         "grid_kwh", "waste_kwh", "solar_kwh", "fossil_kwh", "waste_tco2e", "solar_tco2e",
         "fossil_tco2e", "waste_cost", "solar_cost", "fossil_cost")))
 
@@ -182,6 +184,13 @@ def supplier_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return materialize(Inputs(spark, path).scorecard, "scorecard")
 
 
+def scorecard_history(spark: SparkSession, path: str) -> DataFrame:
+    """The scorecard of every survey year, from each supplier's newest
+    submission for that year, to follow suppliers over time.  The table is
+    written to the shared folder and returned as written."""
+    return materialize(Inputs(spark, path, by_year=True).scorecard_by_year, "scorecard-history")
+
+
 def extended_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """The scorecard plus each supplier's kWh per energy source, written to
     the shared folder and returned as written."""

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ..operators import surveys as ops
 from ..operators.joins import maybe_broadcast
-from ..sources.schemas import ENERGY_SURVEYS
+from ..sources.schemas import ENERGY_SURVEYS, SURVEY_CSV_COLUMNS
 from ..sources.scratch import fresh_folder
+from ..sources.tables import read_table
+from ..sources.text import read_uploaded_surveys
 from .inputs import Inputs
 from .model_sql import MODEL_CTES, keyed
 
@@ -46,6 +48,22 @@ def survey_ingest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENERGY_SURVEYS).parquet(f"{out}/clean")
 
 
+def load_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """Writes the records of uploaded files to `folder` and returns them as read back:
+    survey rows under `rejected=false`, malformed records with their text under `rejected=true`."""
+    loaded = read_uploaded_surveys(files)
+    loaded.write.partitionBy("rejected").parquet(folder)
+    return files.sparkSession.read.schema(loaded.schema).parquet(folder).select(
+        "upload_id", "rejected", "record", *SURVEY_CSV_COLUMNS)
+
+
+def load_survey_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Loads the uploaded survey files of both layouts into typed rows, and
+    sets malformed records aside with their text."""
+    files = read_table(spark, path, "survey_uploads").select("upload_id", "file_format", "content")
+    return load_uploads(files, fresh_folder(spark, "uploads")).drop("record")
+
+
 def survey_consistency_check(spark: SparkSession, path: str) -> DataFrame:
     """Every failed check of a reported total against the sum of its parts."""
     return ops.consistency_failures(distinct_surveys(Inputs(spark, path)))
@@ -53,7 +71,7 @@ def survey_consistency_check(spark: SparkSession, path: str) -> DataFrame:
 
 def implied_tariffs(spark: SparkSession, path: str) -> DataFrame:
     """On-site tariff per country key and source implied by reported costs."""
-    inputs = Inputs(spark, path)
+    inputs = Inputs(spark, path, stats=())
     # Copies share their submission id, so distinct over the id and the
     # columns used equals distinct over whole rows, and the scan reads less.
     used = ["submission_id", "country"] + [f"{s}_{k}" for s in ("waste", "solar", "fossil")
@@ -65,7 +83,7 @@ def implied_tariffs(spark: SparkSession, path: str) -> DataFrame:
 def unresolved_country_spellings(spark: SparkSession, path: str) -> DataFrame:
     """Raw survey spellings whose key has no factors row, with how many
     submissions and suppliers use each."""
-    inputs = Inputs(spark, path)
+    inputs = Inputs(spark, path, stats=())
     keyed = inputs.keyed(inputs.surveys.select("country", "submission_id", "supplier_id"),
                          large=True)
     keys = maybe_broadcast(inputs.country_values.select("country_key"), inputs.small_tables_fit)

@@ -31,6 +31,12 @@ GREEN_POTENTIAL = StructType([StructField("supplier_id", LongType()),
                               StructField("tech", StringType()),
                               StructField("max_kwh", DoubleType())])
 
+SURVEY_UPLOADS = StructType([StructField("upload_id", LongType()),
+                             StructField("uploaded_at", TimestampType()),
+                             StructField("file_name", StringType()),
+                             StructField("file_format", StringType()),
+                             StructField("content", StringType())])
+
 FACTOR_COLUMNS = tuple(f"{t}_{k}" for t in FACTOR_TECHS for k in ("lcoe", "co2e"))
 COUNTRY_FACTORS = StructType([StructField("country", StringType())]
                              + [StructField(c, DoubleType()) for c in FACTOR_COLUMNS])
@@ -68,6 +74,7 @@ def stats_schema(table: str) -> StructType:
 TABLE_SCHEMAS = {
     "energy_surveys": ENERGY_SURVEYS,
     "green_potential": GREEN_POTENTIAL,
+    "survey_uploads": SURVEY_UPLOADS,
     "country_factors": COUNTRY_FACTORS,
     "country_aliases": COUNTRY_ALIASES,
     "onsite_tariffs": ONSITE_TARIFFS,

@@ -47,13 +47,12 @@ def test_lowest_k_per_group_matches_brute_force(spark):
 
 def test_greedy_fill_with_demand_above_potential(spark):
     from gridscore.operators.allocation import greedy_fill
-    options = spark.createDataFrame(
-        [(1, "wind", 30.0, 0.10, 12.0, 100.0), (1, "hydro", 50.0, 0.05, 0.1, 100.0),
-         (1, "solar", 10.0, 0.10, 50.0, 100.0), (2, "wind", 500.0, 0.10, 12.0, 80.0)],
-        "supplier_id long, tech string, max_kwh double, lcoe double, co2e double, demand_kwh double")
-    demand = spark.createDataFrame([(1, 100.0), (2, 80.0), (3, 40.0)],
-                                   "supplier_id long, demand_kwh double")
-    rows = greedy_fill(options, demand, ["lcoe", "co2e", "tech"]).collect()
+    suppliers = spark.createDataFrame(
+        [(1, 100.0, [("wind", 30.0, 0.10, 12.0), ("hydro", 50.0, 0.05, 0.1), ("solar", 10.0, 0.10, 50.0)]),
+         (2, 80.0, [("wind", 500.0, 0.10, 12.0)]), (3, 40.0, None)],
+        "supplier_id long, demand_kwh double, "
+        "options array<struct<tech: string, max_kwh: double, lcoe: double, co2e: double>>")
+    rows = greedy_fill(suppliers, ["lcoe", "co2e", "tech"]).collect()
     got = {(r["supplier_id"], r["tech"]): (r["fill_order"], r["alloc_kwh"], r["unmet_kwh"])
            for r in rows}
     assert got == {
