@@ -6,8 +6,9 @@ Two kinds of rules reject a text:
   the text repeats;
 * divergence: the text's mix of character classes, or its share of each very
   common word, lies far from what texts of its language have.  The distance
-  is Jensen-Shannon's, from 0 (same mix) to 1 (nothing in common).  Short
-  texts have no stable mix and are not judged by it.
+  is Jensen-Shannon's, from 0 (same mix) to 1 (nothing in common).  A short
+  text may lie farther off, by what words drawn at random from its
+  language's mix would do at its length.
 
 A language's reference is the mean mix of all its documents, so one scan
 writes each document's counts, and the references and verdicts come from
@@ -29,14 +30,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEATED_RUN = 8
 
-# Words of a text below which its mix of characters, or of common words, is not judged.
-MIN_WORDS_CHARACTERS = 40
-MIN_WORDS_COMMON = 80
-# A text may lie this far from its language's mix, and a shorter one farther: the
-# distance of a sample from its source falls with the root of its length.
-MAX_DISTANCE = 0.10
-CHARACTER_SPREAD = 3.2
-COMMON_SPREAD = 5.5
+# How far a long text may lie from its language's mix of characters, or of common
+# words, and how many times the distance expected by chance is added for its length.
+# The characters of a word depend on each other, so words are what counts as drawn.
+CHARACTER_DISTANCE, CHARACTER_SPREAD = 0.14, 2.5
+COMMON_DISTANCE, COMMON_SPREAD = 0.08, 1.7
 
 # The most frequent words of English, French, German and Spanish.
 COMMON_WORDS = """
@@ -139,14 +137,28 @@ def with_counts(documents: DataFrame, column: str = "counts") -> DataFrame:
     return documents.withColumn(column, counts("text"))
 
 
+def _share(counts: str) -> str:
+    return f"transform({counts}, v -> v / greatest(1D, aggregate({counts}, 0D, (s, v) -> s + v)))"
+
+
 def _distance(a: str, b: str) -> Column:
-    """Jensen-Shannon distance (base 2) between two arrays of counts."""
-    share = lambda x: f"transform({x}, v -> v / greatest(1D, aggregate({x}, 0D, (s, v) -> s + v)))"
+    """Jensen-Shannon distance (base 2) between an array of counts and one of shares."""
     part = lambda x, y: f"IF({x} > 0, {x} * log2(2 * {x} / ({x} + {y})), 0D)"
-    terms = f"zip_with({share(a)}, {share(b)}, (p, q) -> ({part('p', 'q')} + {part('q', 'p')}) / 2)"
+    terms = f"zip_with({_share(a)}, {b}, (p, q) -> ({part('p', 'q')} + {part('q', 'p')}) / 2)"
     return F.expr(f"sqrt(greatest(0D, aggregate({terms}, 0D, (s, v) -> s + v)))")
 
 
+def _allowed(mean: str, distance: float, spread: float) -> Column:
+    """The greatest distance from `mean` that a text of `n_words` words may have.
+
+    The squared distance of n draws from their source is the sum of
+    (1 - p) / (8 n ln 2) over all kinds, p being a kind's share.  A kind too
+    rare to be drawn adds p / 2.
+    """
+    chance = f"aggregate({mean}, 0D, (s, p) -> s + least(p / 2, (1 - p) / (8 * ln(2) * greatest(n_words, 1))))"
+    return F.expr(f"sqrt({distance ** 2} + {spread ** 2} * {chance})")
+
+
 def judged(documents: DataFrame) -> DataFrame:
     """Judges (`doc_id`, `lang`, `text`) rows: their counts, `base_failed` by the
     count rules, both distances, and `kept`.
@@ -160,22 +172,20 @@ def judged(documents: DataFrame) -> DataFrame:
     sums = [F.array(*[F.sum(F.col(c)[i] / F.greatest(F.lit(1), F.col(total))) for i in range(n)]).alias(f"{c}_mean")
             for c, total, n in (("characters", "word_chars", _KINDS),
                                 ("common", "n_words", len(set(COMMON_WORDS)) + 1))]
-    means = materialize(counted.where(F.col("n_words") >= MIN_WORDS_CHARACTERS).groupBy("lang").agg(*sums),
-                        "quality-references")
+    means = materialize(counted.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*sums).select(
+        "lang", *[F.expr(_share(c)).alias(c) for c in ("characters_mean", "common_mean")]), "quality-references")
     means = maybe_broadcast(means, means.count() <= MAX_BROADCAST_ROWS)
     far = counted.join(means, "lang", "left").select(
         "doc_id", *COUNTS, _distance("characters", "characters_mean").alias("character_distance"),
-        _distance("common", "common_mean").alias("common_distance"))
+        _distance("common", "common_mean").alias("common_distance"),
+        _allowed("characters_mean", CHARACTER_DISTANCE, CHARACTER_SPREAD).alias("character_limit"),
+        _allowed("common_mean", COMMON_DISTANCE, COMMON_SPREAD).alias("common_limit"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
-    def near(distance: str, least_words: int, spread: float) -> Column:
-        allowed = MAX_DISTANCE + spread / F.sqrt("n_words")
-        return (F.col("n_words") < least_words) | (F.coalesce(distance, F.lit(0)) <= allowed)
-
-    return far.withColumn("base_failed", base_failed).withColumn(
-        "kept", ~F.col("base_failed") & near("character_distance", MIN_WORDS_CHARACTERS, CHARACTER_SPREAD)
-        & near("common_distance", MIN_WORDS_COMMON, COMMON_SPREAD))
+    near = F.coalesce(F.expr("character_distance <= character_limit AND common_distance <= common_limit"), F.lit(True))
+    return far.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & near).drop(
+        "character_limit", "common_limit")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,18 @@ def test_verdicts(spark):
     assert [i for i, r in found.items() if not r.kept] == [i for i in found if i in {100, 101, 102, 103, 105}]
     assert {i for i, r in found.items() if r.base_failed} == {100, 102, 103, 105}
     assert quality_rules.judged(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_short_texts_of_another_kind(spark):
+    """All texts here are made up."""
+    rng = random.Random(10)
+    names = "river house walked slowly into quiet old garden".split()
+    common = {"en": "the of and to in is".split(), "de": "der die und das von mit".split()}
+    prose = lambda lang, n: " ".join(rng.choice(common[lang] if rng.random() < .4 else names) for _ in range(n))
+    rows = [(i, prose(lang, rng.randint(60, 400)), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    rows += [(200 + i, prose("de", 90), "en") for i in range(5)]
+    rows += [(300 + i, " ".join(rng.choices(names, k=90)), "en") for i in range(5)]
+    rows += [(400 + i, prose("en", 30), "en") for i in range(5)]
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {*range(200, 205), *range(300, 305)}
