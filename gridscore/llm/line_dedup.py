@@ -137,16 +137,20 @@ def near_links(lines: DataFrame) -> DataFrame:
     return both.where(_within_edits()).select("a", "b")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """For each `doc_id` the `repeated` line numbers, from 0: lines of MIN_CHARS
-    characters or more that stand earlier too, but for EDITS edits.
-
-    Lines are what line feeds part, without blanks around them.  Earlier
-    means in a document with a smaller doc_id, or above.  Likeness carries
-    over: if a line is like a second and that is like a third, only the first
-    of the three is no repetition.  Documents without repetitions are left
-    out.  Null texts have no lines; rows with the same doc_id are one
-    document.  Lines are told apart by 64-bit hashes.
+def line_members(documents: DataFrame) -> DataFrame:
+    """Every line that has a partner, another line within EDITS edits: one row for each place where it stands.
+
+    `doc_id` and `line` (its number, from 0) tell the place, `links` how many
+    other places hold a partner, and `class` is one number for all lines that
+    partners connect, also over several steps.  `repeated` is false for the
+    first place of each class: the one in the document with the smallest
+    doc_id, and there the topmost.
+
+    Lines are what line feeds part, without blanks around them; those under
+    MIN_CHARS characters don't count.
+    Null texts have no lines.  Rows with the same doc_id are one document, so
+    a line that all of them hold at one place is listed for each, but repeats
+    nothing.  Lines are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     every = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
@@ -156,22 +160,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     distinct = every.select("line").distinct().select(
         F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"), letter_counts("line").alias("letters"))
     distinct.write.option("compression", "zstd").parquet(path)
-    alike = smallest_reachable(near_links(spark.read.schema(distinct.schema).parquet(path)))
-
-    firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-    group = Window.partitionBy("class")
-    shared = firsts.join(alike.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "first", "n", F.coalesce("smallest", "id").alias("class")).select(
-        "id", F.min("first").over(group).alias("first"), F.sum("n").over(group).alias("n")).where("n > 1").drop("n")
-    return places.join(materialize(shared, "line-classes"), "id").where(
-        ~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("at")).alias("repeated"))
+    near = materialize(near_links(spark.read.schema(distinct.schema).parquet(path)), "line-links")
+    alike = smallest_reachable(near).withColumnRenamed("node", "id")
+
+    firsts = materialize(places.groupBy("id").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "line-firsts")
+    partners = near.union(near.select("b", "a")).join(firsts.select(F.col("id").alias("b"), "n"), "b").groupBy(
+        F.col("a").alias("id")).agg(F.sum("n").alias("others"))
+    shared = firsts.join(partners, "id", "left").join(alike, "id", "left").select(
+        "id", "first", F.coalesce("smallest", "id").alias("class"),
+        (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("links")).where("links > 0").withColumn(
+        "first", F.min("first").over(Window.partitionBy("class")))
+    return places.join(materialize(shared, "line-classes"), "id").select(
+        "doc_id", F.col("at").alias("line"), "class", "links",
+        (~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).alias("repeated"))
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document that repeats lines: which, and how many."""
-    return repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).select(
-        "doc_id", "repeated", F.size("repeated").cast("long").alias("n_repeated"))
+    """All lines that have partners, with their classes and numbers of links."""
+    return line_members(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -179,8 +186,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Documents without a doc_id stay as they are.
     """
-    repeated = repeated_lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text")).select(
-        "doc_id", F.col("repeated").alias("_repeated"))
+    repeated = line_members(documents.where("doc_id IS NOT NULL").select("doc_id", "text")).where("repeated").groupBy(
+        "doc_id").agg(F.collect_set("line").alias("_repeated"))
     rest = F.expr("array_join(filter(split(text, '\n'), (line, at) -> NOT array_contains(_repeated, at)), '\n')")
     return documents.join(repeated, "doc_id", "left").withColumn(
         "text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)).select(*documents.columns)

@@ -49,12 +49,22 @@ def test_repeated_lines(spark):
                                       "doc_id long, text string, repeated int, id int")
     places = [(i, at, line.strip(" ")) for i, t in enumerate(texts) for at, line in enumerate((t or "").split("\n"))
               if len(line.strip(" ")) >= line_dedup.MIN_CHARS]
-    home = {p: p for p in places}
+    home, links = {p: p for p in places}, dict.fromkeys(places, 0)
     for j, b in enumerate(places):
         for a in places[:j]:
-            if home[a] != home[b] and distance(a[2], b[2]) <= 2:
+            if distance(a[2], b[2]) <= 2:
+                links[a] += 1
+                links[b] += 1
                 old, new = sorted((home[a], home[b]), reverse=True)
                 home.update({p: new for p, h in home.items() if h == old})
+
+    members = line_dedup.line_members(documents.where("doc_id IS NOT NULL")).collect()
+    assert {(r.doc_id, r.line): (r.links, r.repeated) for r in members} == {
+        p[:2]: (n, home[p] != p) for p, n in links.items() if n}
+    assert len(members) == sum(n > 0 for n in links.values())
+    first = {r["class"]: (r.doc_id, r.line) for r in members if not r.repeated}
+    assert {(r.doc_id, r.line): first[r["class"]] for r in members} == {p[:2]: home[p][:2] for p, n in links.items() if n}
+
     again = {(i, at) for (i, at, line), first in home.items() if (i, at, line) != first}
     wanted = {i: None if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if (i, at) not in again)
               for i, t in enumerate(texts)} | {None: pool[0]}
