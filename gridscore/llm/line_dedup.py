@@ -28,7 +28,7 @@ from gridscore.operators.joins import maybe_broadcast
 from gridscore.sources.scratch import fresh_folder, materialize
 
 EDITS = 2
-# Shorter lines are too easily alike by chance, and are left alone.
+# Shorter lines are too easily alike by chance, and match only if they are equal.
 MIN_CHARS = 25
 # Lines to verify (16 bytes each) that are sent to all tasks; more are dealt out.
 MAX_SENT = 1_000_000
@@ -146,18 +146,18 @@ def line_members(documents: DataFrame) -> DataFrame:
     first place of each class: the one in the document with the smallest
     doc_id, and there the topmost.
 
-    Lines are what line feeds part, without blanks around them; those under
-    MIN_CHARS characters don't count.
+    Lines are what line feeds part, without blanks around them; empty ones
+    don't count.  Lines under MIN_CHARS characters have only equal partners.
     Null texts have no lines.  Rows with the same doc_id are one document, so
     a line that all of them hold at one place is listed for each, but repeats
     nothing.  Lines are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     every = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "at", F.trim("line").alias("line")).where(F.length("line") >= MIN_CHARS)
+        "doc_id", "at", F.trim("line").alias("line")).where("line != ''")
     places = materialize(every.select("doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
     path = fresh_folder(spark, "lines")
-    distinct = every.select("line").distinct().select(
+    distinct = every.where(F.length("line") >= MIN_CHARS).select("line").distinct().select(
         F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"), letter_counts("line").alias("letters"))
     distinct.write.option("compression", "zstd").parquet(path)
     near = materialize(near_links(spark.read.schema(distinct.schema).parquet(path)), "line-links")
@@ -184,10 +184,12 @@ def line_report(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without the lines that stand earlier; all rows and columns stay.
 
-    Documents without a doc_id stay as they are.
+    Single words under MIN_CHARS characters stay too: they repeat by chance.
+    So do documents without a doc_id.
     """
     repeated = line_members(documents.where("doc_id IS NOT NULL").select("doc_id", "text")).where("repeated").groupBy(
         "doc_id").agg(F.collect_set("line").alias("_repeated"))
-    rest = F.expr("array_join(filter(split(text, '\n'), (line, at) -> NOT array_contains(_repeated, at)), '\n')")
+    word = f"length(trim(line)) < {MIN_CHARS} AND NOT contains(trim(line), ' ')"
+    rest = F.expr(f"array_join(filter(split(text, '\n'), (line, at) -> NOT array_contains(_repeated, at) OR ({word})), '\n')")
     return documents.join(repeated, "doc_id", "left").withColumn(
         "text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)).select(*documents.columns)

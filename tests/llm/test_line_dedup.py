@@ -41,18 +41,22 @@ def test_links(spark):
     assert found == near | {(len(some) - 2, len(some) - 1)} and len(near) > 60
 
 
+def partners(a, b):
+    return a == b or min(len(a), len(b)) >= line_dedup.MIN_CHARS and distance(a, b) <= 2
+
+
 def test_repeated_lines(spark):
     rng = random.Random(16)
-    pool = lines(17, 60)
+    pool = lines(17, 60) + ["All rights reserved.", "Home", "a b"]
     texts = [None, "", "\n"] + ["\n".join(rng.choices(pool, k=rng.randint(1, 6))) for _ in range(40)]
     documents = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)] + [(None, pool[0], 1, 2)],
                                       "doc_id long, text string, repeated int, id int")
     places = [(i, at, line.strip(" ")) for i, t in enumerate(texts) for at, line in enumerate((t or "").split("\n"))
-              if len(line.strip(" ")) >= line_dedup.MIN_CHARS]
+              if line.strip(" ")]
     home, links = {p: p for p in places}, dict.fromkeys(places, 0)
     for j, b in enumerate(places):
         for a in places[:j]:
-            if distance(a[2], b[2]) <= 2:
+            if partners(a[2], b[2]):
                 links[a] += 1
                 links[b] += 1
                 old, new = sorted((home[a], home[b]), reverse=True)
@@ -65,7 +69,8 @@ def test_repeated_lines(spark):
     first = {r["class"]: (r.doc_id, r.line) for r in members if not r.repeated}
     assert {(r.doc_id, r.line): first[r["class"]] for r in members} == {p[:2]: home[p][:2] for p, n in links.items() if n}
 
-    again = {(i, at) for (i, at, line), first in home.items() if (i, at, line) != first}
+    word = lambda line: len(line) < line_dedup.MIN_CHARS and " " not in line
+    again = {(i, at) for (i, at, line), first in home.items() if (i, at, line) != first and not word(line)}
     wanted = {i: None if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if (i, at) not in again)
               for i, t in enumerate(texts)} | {None: pool[0]}
     found = line_dedup.drop_repeated_lines(documents)
