@@ -7,9 +7,9 @@ with the one before it shows a template that rewrites history; then no span
 is right, so none is given and the sample is marked.  Inside an assistant's
 span the text itself is found by rendering the turn without it.
 
-Samples hold at most `MAX_TURNS` turns, as training contexts are bounded too.
-Long conversations are thereby split over many tasks, and rendering every
-prefix stays cheap.
+A conversation is one sample, however long.  Rendering every prefix takes time
+that grows with the square of the turns, so the prefixes of a long one are
+dealt out to tasks, `PREFIXES` at a time.  Every task has all turns before them.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ import hashlib
 import os.path
 import re
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TURNS = 32
+PREFIXES = 32
 LEARNED_ROLE = "assistant"
 
 Turns = list[tuple[str, str]]
@@ -53,25 +52,26 @@ def read_back(formatted: str) -> Turns:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def rendered(turns: Turns, template: Template = default_template) -> tuple[str, list[tuple[int, int]], bool]:
-    """The formatted turns, the spans of learned texts, and whether the template rewrites history."""
-    spans, before = [], template([])
-    for n, (role, text) in enumerate(turns, 1):
-        output = template(turns[:n])
+def rendered(turns: Turns, template: Template = default_template, first: int = 0,
+             stop: int | None = None) -> tuple[str, list[tuple[int, int]], bool]:
+    """The formatted turns, the spans of learned texts, and whether the template rewrites history.
+
+    With `first` and `stop`, only turns from `first` to before `stop` are looked
+    at, and what is formatted ends with them unless the template rewrites history.
+    """
+    spans, before = [], template(turns[:first])
+    for n, (role, text) in enumerate(turns[first:stop], first):
+        output = template(turns[:n + 1])
         if not output.startswith(before):
             return template(turns), [], True
         if role == LEARNED_ROLE:
-            without = template([*turns[:n - 1], (role, "")])
+            without = template([*turns[:n], (role, "")])
             start = len(os.path.commonprefix([output[len(before):], without[len(before):]])) + len(before)
             spans.append((start, start + len(output) - len(without)))
         before = output
     return before, spans, False
 
 
-_SAMPLE = ("conv_id bigint, part bigint, sample bigint, n_turns bigint, formatted string, "
-           "learned array<struct<start: bigint, stop: bigint>>, rewrites_history boolean")
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -81,43 +81,44 @@ def _output(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
-_SAMPLE_SCHEMA = pa.schema([
-    *((c, pa.int64()) for c in ("conv_id", "part", "sample", "n_turns")), ("formatted", pa.string()),
+_SPANS = "array<struct<start: bigint, stop: bigint>>"
+_PART = f"conv_id bigint, first bigint, n_turns bigint, formatted string, learned {_SPANS}, rewrites_history boolean"
+_PART_SCHEMA = pa.schema([
+    *((c, pa.int64()) for c in ("conv_id", "first", "n_turns")), ("formatted", pa.string()),
     ("learned", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
     ("rewrites_history", pa.bool_())])
 
 
 def format_conversations(conversations: DataFrame, template: Template = default_template) -> DataFrame:
-    """Formats (`conv_id`, `turn`, `role`, `text`) rows into samples.
+    """Formats (`conv_id`, `turn`, `role`, `text`) rows into one sample per conversation.
 
-    One row per sample; a conversation's samples are in order of `part` and
-    `sample`.  `learned` has the spans of assistant texts in `formatted`.
-    Turns are in order of `turn`, those without one first, equal ones by role
-    and text; repeated rows are turns of their own.  Null roles and texts are
-    empty.  Rows without a conv_id form one conversation.
+    `learned` has the spans of assistant texts in `formatted`.  Turns are in
+    order of `turn`, those without one first, equal ones by role and text;
+    repeated rows are turns of their own.  Null roles and texts are empty.
+    Rows without a conv_id form one conversation.
     """
 
-    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (conv_id, part), rows in groupby(_rows(batches), lambda r: (r["conv_id"], r["part"])):
-            sample, turns = 0, []
-            for row in rows:
-                if len(turns) == MAX_TURNS:
-                    yield made(conv_id, part, sample, turns)
-                    sample, turns = sample + 1, []
-                turns.append((row["role"], row["text"]))
-            yield made(conv_id, part, sample, turns)
-
-    def made(conv_id, part, sample, turns) -> pa.RecordBatch:
-        formatted, learned, rewrites = rendered(turns, template)
-        return _output([{
-            "conv_id": conv_id, "part": part, "sample": sample, "n_turns": len(turns), "formatted": formatted,
-            "learned": [{"start": a, "stop": b} for a, b in learned], "rewrites_history": rewrites}], _SAMPLE_SCHEMA)
-
-    parts = conversations.select(
-        F.col("conv_id").cast("long"), F.floor(F.col("turn") / MAX_TURNS).cast("long").alias("part"), "turn",
-        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-            .mapInArrow(samples, _SAMPLE))
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
+            first, stop = row["first"], row["first"] + PREFIXES
+            formatted, learned, rewrites = rendered(turns, template, first, stop)
+            yield _output([{
+                "conv_id": row["conv_id"], "first": first, "n_turns": len(turns),
+                "formatted": formatted if stop >= len(turns) else None,
+                "learned": [{"start": a, "stop": b} for a, b in learned], "rewrites_history": rewrites}], _PART_SCHEMA)
+
+    whole = conversations.select(
+        F.col("conv_id").cast("long"), F.struct(
+            "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("turn")
+    ).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    dealt = whole.select("conv_id", "turns", F.explode(F.expr(f"sequence(0, size(turns) - 1, {PREFIXES})")).alias("first"))
+    return dealt.repartition("conv_id", "first").mapInArrow(parts, _PART).groupBy("conv_id").agg(
+        F.max_by("formatted", "first").alias("formatted"),
+        F.sort_array(F.flatten(F.collect_list("learned"))).alias("learned"),
+        F.bool_or("rewrites_history").alias("rewrites_history"), F.max("n_turns").alias("n_turns")).select(
+        "conv_id", "n_turns", "formatted", F.when(F.col("rewrites_history"), F.expr(f"CAST(array() AS {_SPANS})")).otherwise(
+            F.col("learned")).alias("learned"), "rewrites_history")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -125,31 +126,26 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     Per conversation: its turns, the SHA-256 of all roles and texts (a line
     break after each), length and SHA-256 of the texts to learn from, and
-    the length of the formatted samples.  A conversation's samples pass one
-    by one through the digests, so none is ever held as a whole.
+    the length of the formatted sample.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for conv_id, samples in groupby(_rows(batches), lambda r: r["conv_id"]):
+        for sample in _rows(batches):
             turns, learned = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for sample in samples:
-                formatted = sample["formatted"]
-                formatted_chars += len(formatted)
-                for role, text in read_back(formatted):
-                    n_turns += 1
-                    turns.update(f"{role}\n{text}\n".encode())
-                for span in sample["learned"]:
-                    text = unescape(formatted[span["start"]:span["stop"]])
-                    loss_chars += len(text)
-                    learned.update(text.encode())
-            yield _output([{"conv_id": conv_id, "n_turns": n_turns, "turns_sha256": turns.hexdigest(),
+            n_turns = loss_chars = 0
+            formatted = sample["formatted"]
+            for role, text in read_back(formatted):
+                n_turns += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            for span in sample["learned"]:
+                text = unescape(formatted[span["start"]:span["stop"]])
+                loss_chars += len(text)
+                learned.update(text.encode())
+            yield _output([{"conv_id": sample["conv_id"], "n_turns": n_turns, "turns_sha256": turns.hexdigest(),
                             "loss_chars": loss_chars, "loss_sha256": learned.hexdigest(),
-                            "formatted_chars": formatted_chars}], schema)
+                            "formatted_chars": len(formatted)}], schema)
 
     kinds = {"conv_id": "bigint", "n_turns": "bigint", "turns_sha256": "string", "loss_chars": "bigint",
              "loss_sha256": "string", "formatted_chars": "bigint"}
     schema = pa.schema([(c, pa.int64() if k == "bigint" else pa.string()) for c, k in kinds.items()])
-    return (format_conversations(conversations).repartition("conv_id")
-            .sortWithinPartitions("conv_id", "part", "sample")
-            .mapInArrow(digests, ", ".join(f"{c} {k}" for c, k in kinds.items())))
+    return format_conversations(conversations).mapInArrow(digests, ", ".join(f"{c} {k}" for c, k in kinds.items()))

@@ -47,3 +47,21 @@ def test_other_templates():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string, part int, formatted int")
     assert chat_format.conversation_digests(empty).count() == 0
+
+
+def test_long_conversations_are_one_sample(spark):
+    def template(turns):
+        shown = [(r, t) for r, t in turns if r != "late"] if len(turns) > 70 else turns
+        return "BEGIN " + "".join(f"{r}: {t} ({turns[0][1]})\n" for r, t in shown)
+
+    rows = [(1, n, ["user", "assistant"][n % 2] if n else "system", f"text {n}") for n in range(100)]
+    rows += [(2, n, r, t) for _, n, r, t in rows[:80] if n != 40] + [(2, 40, "late", "gone")]
+    rows += [(3, n, "assistant" if n else "user", f"at {n}") for n in (0, 32, 64)]
+    found = {r.conv_id: r for r in chat_format.format_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), template).collect()}
+    assert {i: (r.n_turns, r.rewrites_history) for i, r in found.items()} == {1: (100, False), 2: (80, True), 3: (3, False)}
+    for conv_id, r in found.items():
+        turns = [(role, text) for c, _, role, text in sorted(rows) if c == conv_id]
+        assert r.formatted == template(turns)
+        learned = [] if r.rewrites_history else [text for role, text in turns if role == "assistant"]
+        assert [r.formatted[a:b] for a, b in r.learned] == learned
