@@ -50,3 +50,24 @@ def test_edited_notices(spark):
     assert not by_row[100]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert license_scan.notice_spans(empty).count() == 0
+
+
+def test_related_licenses(spark):
+    cc = "This work is licensed under a Creative Commons {} 4.0 International License."
+    gnu = "This work is licensed under the GNU {}, version {}."
+    texts = {
+        cc.format("Attribution"): {"cc-by"},
+        cc.format("Attribution-NonCommercial"): {"cc-by-nc"},
+        cc.format("Attribution-ShareAlike"): {"cc-by-sa"},
+        cc.format("Attribution-NonCommercial-ShareAlike"): {"cc-by-nc-sa"},
+        cc.format("Attribution-NoDerivatives"): {"cc-by-nd"},
+        gnu.format("General Public License", 3): {"gpl-3"},
+        gnu.format("General Public Licence", 3): {"gpl-3"},
+        gnu.format("General Public License", 2): {"gpl-2"},
+        gnu.format("Lesser General Public License", 3): {"lgpl-3"},
+        gnu.format("Lesser General Public License", 2.1): {"lgpl-2.1"},
+        gnu.format("Affero General Public License", 3): {"agpl-3"},
+    }
+    rows = [(i, f"some words before it. {text} And 2 or 3 more after it.") for i, text in enumerate(texts)]
+    found = license_scan.notice_spans(spark.createDataFrame(rows, "doc_id long, text string")).where("label IS NOT NULL").collect()
+    assert {text: {r.label for r in found if r.doc_id == i} for i, text in enumerate(texts)} == texts
