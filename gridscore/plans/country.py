@@ -17,7 +17,7 @@ from ..operators.cleaning import key_conflicts, stats_cells, unparseable_cells
 from ..sources.schemas import STATS_COLUMNS
 from ..sources.scratch import materialize
 from ..functions.formulas import FACTOR_TECHS
-from .inputs import GREEN_STATS, GRID_STATS, MIX_COLUMNS, Inputs
+from .inputs import GREEN_STATS, GRID_AND_GREEN_STATS, GRID_STATS, MIX_COLUMNS, Inputs
 from .model_sql import CLEAN_FACTORS_SELECT, MODEL_CTES, clean_stats_select, keyed
 
 
@@ -102,7 +102,7 @@ def outlook(inputs: Inputs) -> DataFrame:
 
 def country_outlook(spark: SparkSession, path: str) -> DataFrame:
     """Countries scored on future renewable potential and ranked best first."""
-    return outlook(Inputs(spark, path))
+    return outlook(Inputs(spark, path, stats=GRID_AND_GREEN_STATS))
 
 
 def compare_grid_mix(spark: SparkSession, path: str) -> DataFrame:

@@ -58,6 +58,8 @@ SMALL_TABLES = ("country_aliases", "country_factors", "onsite_tariffs") + tuple(
 # Statistics behind the grid mix, and those behind the outlook of renewables.
 GRID_STATS = ("solar_stats", "wind_stats", "hydro_stats", "nuclear_stats")
 GREEN_STATS = ("solar_stats", "wind_stats", "hydro_stats", "geo_stats", "waste_stats")
+# All but the gas statistics, which only the gas outlook reads.
+GRID_AND_GREEN_STATS = GRID_STATS + ("geo_stats", "waste_stats")
 
 
 class Inputs:
@@ -66,9 +68,11 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str, mode: Arithmetic = CORRECTED,
                  surveys: DataFrame | None = None, measures: tuple[str, ...] | None = None,
                  tables: dict[str, DataFrame] | None = None,
-                 stats: tuple[str, ...] = tuple(STATS_COLUMNS), by_year: bool = False):
+                 stats: tuple[str, ...] = tuple(STATS_COLUMNS), by_year: bool = False,
+                 footprint: DataFrame | None = None):
         """`surveys` replaces the folder's energy_surveys table when given
-        (streaming jobs pass the current supplier table).  `measures` names
+        (streaming jobs pass the rows of a batch).  `footprint` is a stored
+        footprint table to score, in place of the surveys.  `measures` names
         the survey measures a job needs: the newest-wins merge carries every
         column it is given, so narrowing here lets the scan read only those
         columns (plus ids, recency and country).  `stats` names the statistics
@@ -81,6 +85,7 @@ class Inputs:
         self.measures = measures
         self.stats_tables = stats
         self.survey_keys = ("survey_year", "supplier_id") if by_year else ("supplier_id",)
+        self._stored_footprint = footprint
         self._raw: dict[str, DataFrame] = dict(tables or {})
         if surveys is not None:
             self._raw["energy_surveys"] = surveys
@@ -260,9 +265,19 @@ class Inputs:
     @cached_property
     def footprint(self) -> DataFrame:
         """Matched suppliers with grid and total emissions and cost."""
+        return self._with_totals(self.matched)
+
+    def footprint_of(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The footprint of survey rows that the caller chose, with every column
+        they have.  With `how` left, rows of countries without factors stay,
+        and their totals are null."""
+        countries = maybe_broadcast(self.country_table, self.small_tables_fit)
+        return self._with_totals(self.keyed(rows, large=True).join(countries, "country_key", how))
+
+    def _with_totals(self, matched: DataFrame) -> DataFrame:
         m = self.mode
         e = "CAST(CAST(grid_kwh AS BIGINT) AS DOUBLE)" if m.truncate_factors else "grid_kwh"
-        fp = self.matched.selectExpr(
+        fp = matched.selectExpr(
             "*", f"{grid_amount(e, 'grid_co2e_weight', m.tonnes_divisor)} AS grid_tco2e",
             f"{grid_amount(e, 'grid_lcoe_weight', m.cost_divisor)} AS grid_cost")
         return fp.selectExpr("*", "grid_tco2e + coalesce(onsite_tco2e, 0.0D) AS total_tco2e",
@@ -273,6 +288,8 @@ class Inputs:
         """The footprint written once to the shared folder and read back, for
         jobs that read it more than once (global bounds, ranks).  Only the
         columns later steps use are written."""
+        if self._stored_footprint is not None:
+            return self._stored_footprint
         fp = self.footprint
         keep = [c for c in dict.fromkeys((*self.survey_keys, *FOOTPRINT_TABLE_COLUMNS)) if c in fp.columns]
         return materialize(fp.select(*keep), "footprint")

@@ -10,7 +10,7 @@ from ..functions.formulas import FACTOR_TECHS, GREEN_CANDIDATES, grid_amount
 from ..operators.allocation import filled_sql, greedy_fill
 from ..operators.joins import maybe_broadcast
 from .country import outlook
-from .inputs import FOOTPRINT_MEASURES, GRID_STATS, Inputs
+from .inputs import FOOTPRINT_MEASURES, GRID_AND_GREEN_STATS, GRID_STATS, Inputs
 from .model_sql import MODEL_CTES
 
 
@@ -32,7 +32,7 @@ def country_opportunities(inputs: Inputs) -> DataFrame:
 def green_opportunities(spark: SparkSession, path: str) -> DataFrame:
     """For each matched supplier, the renewables with a good outlook and a
     known cost in its country, and their cost and CO2e difference from coal."""
-    inputs = Inputs(spark, path, measures=())
+    inputs = Inputs(spark, path, stats=GRID_AND_GREEN_STATS, measures=())
     opps = maybe_broadcast(country_opportunities(inputs), inputs.small_tables_fit)
     suppliers = inputs.current.select("supplier_id", "country_key")
     return suppliers.join(opps, "country_key").select(
@@ -68,7 +68,7 @@ def relocation_targets(inputs: Inputs, k: int = 3) -> DataFrame:
 def relocation_options(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """For each matched supplier, the k best-ranked countries with a better
     future score, and its change in grid emissions and cost there."""
-    inputs = Inputs(spark, path, measures=FOOTPRINT_MEASURES)
+    inputs = Inputs(spark, path, stats=GRID_AND_GREEN_STATS, measures=FOOTPRINT_MEASURES)
     m = inputs.mode
     targets = maybe_broadcast(relocation_targets(inputs, k), inputs.small_tables_fit)
     fp = inputs.footprint.select("supplier_id", "country_key", "grid_kwh", "grid_tco2e",
@@ -243,7 +243,7 @@ def predict_country_efficiency(spark: SparkSession, path: str,
     and on-site).  Countries are ranked by projected grid g/kWh, lowest
     first, nulls last.
     """
-    inputs = Inputs(spark, path)
+    inputs = Inputs(spark, path, stats=GRID_AND_GREEN_STATS)
     shares = {"nuclear": "nuclear_share", "hydro": "hydro_share", "wind": "wind_share",
               "solar": "solar_share"}
     moved = {t: f"greatest(0.0D, coalesce({s}, 0.0D) * (1 + {growth!r}D * {t}_indicator))"

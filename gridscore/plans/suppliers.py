@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from ..functions.formulas import GRID_TECHS, budget, factor_for, saved_tco2e
 from ..operators import surveys as ops
-from ..operators.current_table import CurrentSupplierTable
 from ..operators.joins import maybe_broadcast
-from ..sources.schemas import SURVEY_COLUMNS
-from ..sources.scratch import fresh_folder, materialize
 from ..sources.schemas import FACTOR_COLUMNS, ONSITE_SOURCES, SURVEY_MEASURES
-from .inputs import (FOOTPRINT_MEASURES, GRID_STATS, ENERGY_SOURCE_COLUMNS, INDICATOR_COLUMNS, SCORECARD_COLUMNS, Inputs,
-                     compat_inputs)
+from ..sources.scratch import materialize
+from .inputs import (ENERGY_SOURCE_COLUMNS, FOOTPRINT_MEASURES, GRID_AND_GREEN_STATS, GRID_STATS, INDICATOR_COLUMNS,
+                     SCORECARD_COLUMNS, Inputs, compat_inputs)
 from .model_sql import MODEL_CTES, keyed
 
 
@@ -33,16 +31,9 @@ def harmonize_countries(spark: SparkSession, path: str) -> DataFrame:
 
 def current_surveys(spark: SparkSession, path: str) -> DataFrame:
     """One current row per supplier: newest survey year, then latest
-    submission time, then greatest submission id.
-
-    The submissions are upserted as one batch into a supplier-keyed target
-    table (idempotent: applying the batch again changes nothing), which is
-    returned with its country keys."""
-    inputs = Inputs(spark, path, stats=())
-    table = CurrentSupplierTable(fresh_folder(spark, "current-surveys"))
-    table.upsert(inputs.surveys, 0)
-    current = inputs.keyed(table.read(spark), large=True)
-    return current.select(*SURVEY_COLUMNS, "country_key")
+    submission time, then greatest submission id.  The table is written to the
+    shared folder and returned as written."""
+    return materialize(Inputs(spark, path, stats=()).current, "current-surveys")
 
 
 def fill_missing_usage(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +124,7 @@ def investment_savings(spark: SparkSession, path: str) -> DataFrame:
     """Tonnes avoided by spending 10% of total cost on the country's best
     green technology instead of coal."""
     spend = budget("total_cost", "10")
-    return Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint.selectExpr(
+    return Inputs(spark, path, stats=GRID_AND_GREEN_STATS, measures=FOOTPRINT_MEASURES).footprint.selectExpr(
         "supplier_id", f"{spend} AS budget", "best_tech", f"{saved_tco2e(spend)} AS saved_tco2e")
 
 
@@ -143,7 +134,7 @@ CURVE_PERCENTS = tuple(range(5, 55, 5))
 
 def investment_benefit_curve(spark: SparkSession, path: str) -> DataFrame:
     """Avoided tonnes for budgets of 5% .. 50% of total cost, per supplier."""
-    fp = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint
+    fp = Inputs(spark, path, stats=GRID_AND_GREEN_STATS, measures=FOOTPRINT_MEASURES).footprint
     pcts = ", ".join(str(p) for p in CURVE_PERCENTS)
     rows = fp.selectExpr("supplier_id", "total_cost", "coal_co2e", "coal_lcoe", "best_ratio",
                          f"explode(array({pcts})) AS pct")

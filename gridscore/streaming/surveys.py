@@ -1,52 +1,82 @@
-"""Streaming survey submissions into a current supplier table and the
-results derived from it.
-
-Submissions are read with Structured Streaming (file source, fixed schema)
-and handled per micro-batch with ``foreachBatch``, all in Spark's JVM:
-
-* the batch's newest row per supplier is compared with that supplier's
-  stored row as of the previous batch (the stored rows are narrowed to the
-  batch's suppliers before merging); only newer rows count, as a
-  retraction of the stored row and the new row (the signed changes);
-* the new rows are upserted into the supplier-keyed current table (each
-  batch to its own folder, overwritten on replay, so a batch applied twice
-  changes nothing), compacted into snapshots from time to time;
-* the signed changes update the per-country usage table, a new version per
-  batch, so a supplier that moves country leaves the old group and groups
-  left empty disappear; the work follows the batch, not the history;
-* the scorecard sink is rewritten, since every score depends on the global
-  bounds.
-
-Progress is kept in the checkpoint folder and the current table is the
-state: a stopped job started again with the same folders resumes after the
-last committed batch, and a replayed batch sees the table as it was before.
+"""Streaming survey submissions into the current supplier table and
+per-country usage.
+
+The newest submission per supplier is a streaming aggregate: Spark keeps one
+row per supplier in its state store (RocksDB, on the executors' disks, backed
+up in the checkpoint folder) and hands each micro-batch the rows of the
+suppliers that reported in it.  These are upserted into the current table: each batch writes
+its own folder, which a replay overwrites, and readers take each supplier's
+newest row.  No batch reads the stored table.
+
+Per-country usage follows the current table as a second stream.  Its state is
+what each supplier last contributed, so a newer row takes that back and adds
+its own share; only these differences are summed and stored.
+
+Every job takes an optional `folder`.  Given the same folder again, it resumes
+after the last committed batch and picks up new files only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from ..operators.current_table import CurrentSupplierTable
-from ..operators.surveys import RECENCY, latest_per_supplier
+from ..operators.surveys import latest_per_supplier
 from ..plans.inputs import Inputs
 from ..plans.model_sql import MODEL_CTES
 from ..sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
 from ..sources.scratch import fresh_folder
 from ..sources.tables import table_path
-from ..sources.text import stream_source_folder
 
-
-# Batches between compactions of the current supplier table.
-COMPACT_EVERY = 20
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Groups of suppliers that usage changes are worked out in: the most tasks that
+# can share the work.  The stored state is kept by group, so a folder must keep
+# the number it began with.
+SUPPLIER_GROUPS = 4096
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within this block keep their state in RocksDB."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def stream_source_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for streaming a table stored at `path`.
+
+    A stream reads a folder; a table that is a single file is read through its
+    parent folder with a filter on its name.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
+        return target.getParent().toString(), target.getName()
+    return path, None
 
 
 def read_survey_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Survey submissions as a stream, in file order, with the fixed schema."""
-    folder, name = stream_source_folder(source)
+    folder, name = stream_source_folder(spark, source)
     reader = spark.readStream.schema(ENERGY_SURVEYS)
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -55,173 +85,125 @@ def read_survey_stream(spark: SparkSession, source: str,
     return reader.parquet(folder)
 
 
-def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int,
-                  table: CurrentSupplierTable) -> DataFrame:
-    """Signed changes of the current rows caused by one batch.
+def update_current(spark: SparkSession, source: str, folder: str,
+                   after_batch: Callable[[DataFrame, int], None] | None = None,
+                   max_files_per_trigger: int | None = None) -> None:
+    """Upserts every submission not yet seen at `source` into the current table
+    in `folder`, then stops.
 
-    The newest row per supplier in the batch (a map-side-combined aggregate)
-    is compared with the supplier's stored row as of the previous batch; a
-    row newer by the newest-wins order yields the stored row with sign -1
-    (when there is one) and the new row with sign +1.  Late, repeated or
-    replayed rows yield nothing.
-    """
-    newest = latest_per_supplier(batch.select(*SURVEY_COLUMNS))
-    stored = table.before(spark, batch_id, newest.select("supplier_id"))
-    order = ", ".join(RECENCY)
-    old = stored.selectExpr("supplier_id", f"struct({order}) AS _old_order",
-                            "struct(*) AS _old_row")
-    joined = newest.selectExpr("*", f"struct({order}) AS _new_order") \
-        .join(old, "supplier_id", "left") \
-        .where("_old_order IS NULL OR _new_order > _old_order")
-    added = joined.selectExpr(*SURVEY_COLUMNS, "1 AS sign")
-    retracted = joined.where("_old_row IS NOT NULL").selectExpr(
-        *[f"_old_row.{c} AS {c}" for c in SURVEY_COLUMNS], "-1 AS sign")
-    return added.unionByName(retracted)
-
-
-def run_survey_stream(spark: SparkSession, source: str, table: CurrentSupplierTable,
-                      checkpoint: str,
-                      after_batch: Callable[[DataFrame, int], None] | None = None,
-                      max_files_per_trigger: int | None = None,
-                      compact_every: int = COMPACT_EVERY) -> None:
-    """Processes every submission available at `source`, then stops.
-
-    For each micro-batch the signed changes of the current rows are
-    computed (see `batch_changes`) and written once next to the table, the
-    new rows are upserted into `table`, and
-    `after_batch(changes, batch_id)` receives the changes.  Every
-    `compact_every` batches the table is compacted into a snapshot.
-    Restarting with the same table and checkpoint resumes where the last run
-    stopped; new files added to the source are picked up.
+    `after_batch(rows, batch_id)` receives the current rows of the suppliers
+    that reported in the batch.  It may get a batch twice after a crash, with
+    the same rows and number.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch_changes(spark, batch, batch_id, table)
-        changes.write.mode("overwrite").parquet(f"{table.path}/changes/batch_id={batch_id}")
-        changes = spark.read.schema(changes.schema).parquet(
-            f"{table.path}/changes/batch_id={batch_id}")
-        table.upsert(changes.where("sign = 1").select(*SURVEY_COLUMNS), batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            table.compact(spark, batch_id)
+    def upsert(reported: DataFrame, batch_id: int) -> None:
+        written = f"{folder}/current/batch={batch_id}"
+        reported.write.mode("overwrite").parquet(written)
         if after_batch is not None:
-            after_batch(changes, batch_id)
+            after_batch(spark.read.schema(ENERGY_SURVEYS).parquet(written), batch_id)
+
+    newest = latest_per_supplier(read_survey_stream(spark, source, max_files_per_trigger))
+    with rocksdb_state(spark):
+        (newest.writeStream.outputMode("update").foreachBatch(upsert)
+         .option("checkpointLocation", f"{folder}/current-progress")
+         .trigger(availableNow=True).start().awaitTermination())
+
 
-    query = (read_survey_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest row of every supplier in the current table."""
+    rows = spark.read.schema(ENERGY_SURVEYS).parquet(f"{folder}/current")
+    return latest_per_supplier(rows.select(*SURVEY_COLUMNS))
 
 
-class CountryUsageTable:
-    """Per-country usage of current suppliers, kept from signed changes.
+class ReplacedRows(StatefulProcessor):
+    """Tells for each newer row of a supplier what it replaces.
 
-    Each batch writes a new version, ``v=<batch_id>``: the latest earlier
-    version plus the batch's signed sums; a replayed batch rewrites the same
-    version.  Groups left with no supplier are dropped.
+    Takes (supplier_id, survey_year, submitted, submission_id, content) and
+    gives `content` with sign +1, and with sign -1 what the supplier had
+    before.  Rows that are not newer than the last give nothing.
     """
 
-    SUMS = ("n_suppliers", "grid_kwh", "grid_rows", "onsite_tco2e", "onsite_rows")
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _versions(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return None
-
-    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        versions = self._versions(spark)
-        if versions is None:
-            return None
-        earlier = versions.where(F.col("v") < batch_id)
-        last = earlier.agg(F.max("v")).first()[0]
-        return None if last is None else earlier.where(F.col("v") == last).drop("v")
-
-    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int,
-              key: Callable[[DataFrame], DataFrame]) -> None:
-        """Adds one batch's signed changes; `key` adds country_key to them."""
-        deltas = key(changes).groupBy("country_key").agg(
-            F.expr("sum(sign) AS n_suppliers"),
-            F.expr("sum(sign * coalesce(grid_kwh, 0.0D)) AS grid_kwh"),
-            F.expr("sum(CASE WHEN grid_kwh IS NOT NULL THEN sign ELSE 0 END) AS grid_rows"),
-            F.expr("sum(sign * coalesce(onsite_tco2e, 0.0D)) AS onsite_tco2e"),
-            F.expr("sum(CASE WHEN onsite_tco2e IS NOT NULL THEN sign ELSE 0 END) AS onsite_rows"))
-        before = self._before(spark, batch_id)
-        if before is not None:
-            merged = before.unionByName(deltas).groupBy("country_key").agg(
-                *[F.sum(c).alias(c) for c in self.SUMS])
-        else:
-            merged = deltas
-        merged.where("n_suppliers > 0").write.mode("overwrite") \
-            .parquet(f"{self.path}/v={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest version: country_key, n_suppliers, grid_kwh, onsite_tco2e."""
-        versions = self._versions(spark)
-        if versions is None:
-            return spark.createDataFrame([], "country_key string, n_suppliers bigint, "
-                                             "grid_kwh double, onsite_tco2e double")
-        last = versions.agg(F.max("v")).scalar()
-        return versions.where(F.col("v") == last).selectExpr(
-            "country_key", "n_suppliers",
-            "CASE WHEN grid_rows > 0 THEN grid_kwh END AS grid_kwh",
-            "CASE WHEN onsite_rows > 0 THEN onsite_tco2e END AS onsite_tco2e")
-
-
-def _stream_folders(spark: SparkSession, label: str) -> tuple[CurrentSupplierTable, str, str]:
-    base = fresh_folder(spark, label)
-    return CurrentSupplierTable(f"{base}/current"), f"{base}/checkpoint", f"{base}/result"
-
-
-def survey_stream_current(spark: SparkSession, path: str) -> DataFrame:
-    """Streams the survey table into the current supplier table and returns
-    that table with country keys."""
-    table, checkpoint, _ = _stream_folders(spark, "survey-stream")
-    inputs = Inputs(spark, path)
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint)
-    return inputs.keyed(table.read(spark), large=True).select(*SURVEY_COLUMNS, "country_key")
+    ROW = "survey_year int, submitted bigint, submission_id bigint, content string"
+    CHANGES = "content string, sign int"
 
+    def init(self, handle) -> None:
+        self.last = handle.getMapState("last", "supplier_id bigint", self.ROW)
 
-def country_usage_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Streams the surveys and keeps per-country usage of current suppliers
-    up to date after every batch, from the batch's signed changes only."""
-    table, checkpoint, result = _stream_folders(spark, "usage-stream")
-    usage = CountryUsageTable(result)
-    inputs = Inputs(spark, path)
-    def key(changes: DataFrame) -> DataFrame:
-        return inputs.keyed(changes, large=True)
+    def handleInputRows(self, key, rows, timerValues):
+        for batch in rows:
+            changes = []
+            columns = batch[["supplier_id", "survey_year", "submitted", "submission_id", "content"]]
+            for supplier, *row in columns.itertuples(index=False, name=None):
+                known = self.last.getValue((supplier,)) if self.last.containsKey((supplier,)) else None
+                if known is None or tuple(row[:3]) > tuple(known[:3]):
+                    if known is not None:
+                        changes.append((known[3], -1))
+                    changes.append((row[3], 1))
+                    self.last.updateValue((supplier,), tuple(row))
+            yield pd.DataFrame(changes, columns=["content", "sign"])
 
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint,
-                      lambda changes, batch_id: usage.apply(spark, changes, batch_id, key))
-    return usage.read(spark)
+    def close(self) -> None:
+        pass
 
 
-def scorecard_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Streams the surveys and rewrites the scorecard sink after every batch,
-    so scores follow the moving bounds (every score depends on the global
-    minimum and maximum, so a change can move every row)."""
-    table, checkpoint, result = _stream_folders(spark, "scorecard-stream")
+USAGE_FIELDS = "country string, grid_kwh double, onsite_tco2e double"
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
-        inputs = Inputs(spark, path, surveys=table.read(spark))
-        inputs.scorecard.write.mode("overwrite").parquet(result)
 
-    run_survey_stream(spark, table_path(path, "energy_surveys"), table, checkpoint, refresh)
-    return spark.read.parquet(result)
+def update_country_usage(inputs: Inputs, folder: str) -> None:
+    """Adds what changed in the current table of `folder` since the last call
+    to the per-country usage kept there."""
+    spark = inputs.spark
 
+    def add(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.select("sign", F.from_json("content", USAGE_FIELDS).alias("r")).select("sign", "r.*")
+        inputs.keyed(rows, large=True).groupBy("country_key").agg(
+            F.expr("sum(sign) AS n_suppliers"),
+            F.expr("sum(sign * grid_kwh) AS grid_kwh"),
+            F.expr("sum(CASE WHEN grid_kwh IS NOT NULL THEN sign ELSE 0 END) AS grid_rows"),
+            F.expr("sum(sign * onsite_tco2e) AS onsite_tco2e"),
+            F.expr("sum(CASE WHEN onsite_tco2e IS NOT NULL THEN sign ELSE 0 END) AS onsite_rows")
+        ).write.mode("overwrite").parquet(f"{folder}/usage/batch={batch_id}")
+
+    rows = spark.readStream.schema(ENERGY_SURVEYS).parquet(f"{folder}/current").selectExpr(
+        f"pmod(xxhash64(supplier_id), {SUPPLIER_GROUPS}) AS suppliers", "supplier_id", "survey_year",
+        "unix_micros(submitted_at) AS submitted", "submission_id",
+        "to_json(struct(country, grid_kwh, onsite_tco2e)) AS content")
+    changes = rows.groupBy("suppliers").transformWithStateInPandas(
+        ReplacedRows(), ReplacedRows.CHANGES, outputMode="Update", timeMode="None")
+    with rocksdb_state(spark):
+        (changes.writeStream.outputMode("update").foreachBatch(add)
+         .option("checkpointLocation", f"{folder}/usage-progress")
+         .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_country_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage per country key: every batch holds at most one row per country."""
+    return spark.read.parquet(f"{folder}/usage").groupBy("country_key").agg(
+        F.expr("sum(n_suppliers) AS n_suppliers"),
+        F.expr("CASE WHEN sum(grid_rows) > 0 THEN sum(grid_kwh) END AS grid_kwh"),
+        F.expr("CASE WHEN sum(onsite_rows) > 0 THEN sum(onsite_tco2e) END AS onsite_tco2e")).where("n_suppliers > 0")
+
+
+def survey_stream_current(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Streams the survey table into the current supplier table and returns
+    that table with country keys."""
+    folder = folder or fresh_folder(spark, "survey-stream")
+    update_current(spark, table_path(path, "energy_surveys"), folder)
+    inputs = Inputs(spark, path, stats=())
+    return inputs.keyed(read_current(spark, folder), large=True).select(*SURVEY_COLUMNS, "country_key")
 
-# ---- result SQL (DuckDB): the stream ends where the batch jobs are ------
 
+def country_usage_stream(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Streams the surveys and keeps per-country usage of current suppliers up
+    to date from what each batch changed."""
+    folder = folder or fresh_folder(spark, "usage-stream")
+    update_current(spark, table_path(path, "energy_surveys"), folder)
+    update_country_usage(Inputs(spark, path, stats=()), folder)
+    return read_country_usage(spark, folder)
+
+
+# ---- result SQL (DuckDB): the stream ends where the batch jobs are ------
 
-SURVEY_STREAM_CURRENT_SQL = MODEL_CTES + (
-    "SELECT supplier_id, submission_id, supplier_name, country, survey_year, submitted_at, "
-    "source_format, total_kwh, grid_kwh, waste_kwh, solar_kwh, fossil_kwh, waste_tco2e, "
-    "solar_tco2e, fossil_tco2e, onsite_tco2e, waste_cost, solar_cost, fossil_cost, onsite_cost, "
-    "country_key FROM cur")
+SURVEY_STREAM_CURRENT_SQL = MODEL_CTES + f"SELECT {', '.join(SURVEY_COLUMNS)}, country_key FROM cur"
 COUNTRY_USAGE_STREAM_SQL = MODEL_CTES + (
     "SELECT country_key, count(*) AS n_suppliers, sum(grid_kwh) AS grid_kwh, "
     "sum(onsite_tco2e) AS onsite_tco2e FROM cur GROUP BY country_key")
-SCORECARD_STREAM_SQL = MODEL_CTES + "SELECT * FROM scorecard"

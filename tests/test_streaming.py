@@ -1,79 +1,95 @@
-"""Streaming: stop and restart from the checkpoint, late and replayed rows."""
+"""Streams: stop and resume on the same folders, late rows, rows seen twice."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from gridscore.plans import suppliers
-from gridscore.plans.inputs import Inputs
-from gridscore.sources.schemas import SURVEY_COLUMNS
+from gridscore.sources.schemas import ENERGY_SURVEYS, SURVEY_COLUMNS
 from gridscore.sources.tables import read_table
-from gridscore.operators.current_table import CurrentSupplierTable
-from gridscore.streaming.surveys import (COUNTRY_USAGE_STREAM_SQL, CountryUsageTable,
-                                         run_survey_stream)
+from gridscore.streaming import scores, surveys
 from tests.helpers import compare_rows, duck_views
 
+STREAMS = {
+    "survey_stream_current": (surveys.survey_stream_current, surveys.SURVEY_STREAM_CURRENT_SQL),
+    "country_usage_stream": (surveys.country_usage_stream, surveys.COUNTRY_USAGE_STREAM_SQL),
+    "scorecard_stream": (scores.scorecard_stream, scores.SCORECARD_STREAM_SQL),
+    "supplier_score_changes": (scores.supplier_score_changes, scores.SUPPLIER_SCORE_CHANGES_SQL),
+}
+
+
+def _folder_with_growing_surveys(folders, scratch):
+    """A table folder whose surveys are an empty folder yet; the other tables are those of sf0.001."""
+    here = f"{scratch}/tables"
+    os.makedirs(f"{here}/energy_surveys.parquet")
+    for name in os.listdir(folders["sf0.001"]):
+        if name != "energy_surveys.parquet":
+            os.symlink(os.path.join(folders["sf0.001"], name), f"{here}/{name}")
+    return here
+
+
+def _add_part(spark, folders, here, number, parts=3):
+    """Adds every third survey as one more file, the latest third first."""
+    rows = read_table(spark, folders["sf0.001"], "energy_surveys").coalesce(1).withColumn(
+        "_at", F.monotonically_increasing_id())
+    n = rows.count()
+    part = rows.where(F.floor(F.col("_at") * parts / n) == parts - 1 - number).drop("_at")
+    part.write.mode("append").parquet(f"{here}/energy_surveys.parquet")
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_resumes_in_its_folder(spark, folders, scratch, name):
+    job, sql = STREAMS[name]
+    here = _folder_with_growing_surveys(folders, scratch)
+    for number in range(3):
+        _add_part(spark, folders, here, number)
+        result = job(spark, here, f"{scratch}/state")
+        got = result.collect()
+    res = duck_views(folders["sf0.001"]).execute(sql)
+    assert [d[0] for d in res.description] == result.columns
+    assert compare_rows(got, res.fetchall(), result.columns, rel=1e-7) == []
+    again = job(spark, here, f"{scratch}/state").collect()
+    assert compare_rows(again, got, result.columns) == []
+
+
+def test_a_batch_writes_only_suppliers_that_reported(spark, folders, scratch):
+    rows = read_table(spark, folders["sf0.001"], "energy_surveys").coalesce(1)
+    source, folder = f"{scratch}/source", f"{scratch}/state"
+    rows.write.parquet(source)
+    surveys.update_current(spark, source, folder)
+    few = rows.limit(5).cache()
+    few.write.mode("append").parquet(source)  # rows seen before
+    surveys.update_current(spark, source, folder)
+    second = spark.read.schema(ENERGY_SURVEYS).parquet(f"{folder}/current/batch=1")
+    assert second.count() == few.select("supplier_id").distinct().count()
+    want = suppliers.current_surveys(spark, folders["sf0.001"]).select(*SURVEY_COLUMNS).collect()
+    assert compare_rows(surveys.read_current(spark, folder).collect(), want, SURVEY_COLUMNS) == []
+
+
+def test_usage_takes_back_what_a_supplier_replaced(spark, scratch):
+    def survey(supplier, submission, country, kwh):
+        row = dict.fromkeys(SURVEY_COLUMNS) | {
+            "supplier_id": supplier, "submission_id": submission, "country": country, "grid_kwh": kwh,
+            "survey_year": 2016, "source_format": "csv"}
+        return tuple(row.values())
+
+    aliases = spark.createDataFrame([("Holland", "Netherlands")], "alias string, canonical string")
+    no_rows = spark.createDataFrame([], "country string")
+    inputs = surveys.Inputs(spark, "frames", stats=(), tables={
+        "country_aliases": aliases, "country_factors": no_rows, "onsite_tariffs": no_rows})
+    source, folder = f"{scratch}/source", f"{scratch}/state"
+    for batch in ([survey(1, 1, "Holland", 10.0), survey(2, 2, "France", 5.0)],
+                  [survey(1, 3, "France", 7.0), survey(2, 1, "Holland", 99.0)]):
+        spark.createDataFrame(batch, ENERGY_SURVEYS).withColumn(
+            "submitted_at", F.expr("timestamp_seconds(submission_id)")).write.mode("append").parquet(source)
+        surveys.update_current(spark, source, folder)
+        surveys.update_country_usage(inputs, folder)
+    assert [tuple(r) for r in surveys.read_country_usage(spark, folder).collect()] == [("France", 2, 12.0, None)]
+
 
-def test_compacted_reads_skip_old_batches(spark, folders, scratch):
-    folder = folders["sf0.001"]
-    table = CurrentSupplierTable(f"{scratch}/table")
-    for batch_id, c in enumerate(_chunks(spark, folder, 4)):
-        table.upsert(c, batch_id)
-    table.compact(spark, 2)
-    got = table.read(spark)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "batch_id" in plan and "upto" in plan
-    want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
-    assert compare_rows(got.collect(), want, SURVEY_COLUMNS) == []
-
-
-def _chunks(spark, folder, parts):
-    rows = read_table(spark, folder, "energy_surveys").withColumn(
-        "_pos", F.monotonically_increasing_id())
-    return [rows.where(F.pmod(F.col("_pos"), F.lit(parts)) == i).drop("_pos")
-            for i in range(parts)]
-
-
-def test_restart_gives_the_batch_result(spark, folders, scratch):
-    folder = folders["sf0.001"]
-    source = f"{scratch}/source"
-    chunks = _chunks(spark, folder, 4)
-    for i, c in enumerate(chunks[:2]):
-        c.coalesce(1).write.parquet(f"{source}/part{i}")
-    table = CurrentSupplierTable(f"{scratch}/table")
-    usage = CountryUsageTable(f"{scratch}/usage")
-    check = f"{scratch}/checkpoint"
-    inputs = Inputs(spark, folder)
-
-    def after(changes, batch_id):
-        usage.apply(spark, changes, batch_id, lambda c: inputs.keyed(c, large=True))
-
-    # First run sees half the files, one file per batch; then the job stops.
-    run_survey_stream(spark, f"{source}/*", table, check, after, max_files_per_trigger=1,
-                      compact_every=3)
-    for i, c in enumerate(chunks[2:], start=2):
-        c.coalesce(1).write.parquet(f"{source}/part{i}")
-    # Restart from the same checkpoint picks up only the new files.
-    run_survey_stream(spark, f"{source}/*", table, check, after, max_files_per_trigger=1,
-                      compact_every=3)
-    got = table.read(spark).select(*SURVEY_COLUMNS).collect()
-    want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
-    assert compare_rows(got, want, SURVEY_COLUMNS) == []
-    con = duck_views(folder)
-    res = con.execute(COUNTRY_USAGE_STREAM_SQL)
-    got_usage = usage.read(spark)
-    assert compare_rows(got_usage.collect(), res.fetchall(), got_usage.columns, rel=1e-9) == []
-
-
-def test_replayed_and_late_batches_change_nothing(spark, folders, scratch):
-    folder = folders["sf0.001"]
-    table = CurrentSupplierTable(f"{scratch}/table")
-    chunks = _chunks(spark, folder, 3)
-    # Apply the newest part first, then older ones, then replay a batch;
-    # compact in between and replay the compaction.
-    for batch_id, c in zip((0, 1, 2, 1), (chunks[2], chunks[1], chunks[0], chunks[1])):
-        table.upsert(c, batch_id)
-        if batch_id == 1:
-            table.compact(spark, 1)
-    table.compact(spark, 1)
-    got = table.read(spark).collect()
-    want = suppliers.current_surveys(spark, folder).select(*SURVEY_COLUMNS).collect()
-    assert compare_rows(got, want, SURVEY_COLUMNS) == []
+def test_no_stream_setting_is_left_behind(spark):
+    before = {name: spark.conf.get(name, None) for name in surveys.STATE_STORE}
+    with surveys.rocksdb_state(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+    assert {name: spark.conf.get(name, None) for name in surveys.STATE_STORE} == before
