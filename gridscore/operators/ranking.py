@@ -5,9 +5,9 @@ window per country puts a country holding a third of all suppliers into one
 task.  The operators here collapse equal values map-side first (ties share a
 rank, so only distinct values and their counts matter), then:
 
-* overall rank: bucket the distinct values by approximate quantiles, rank
-  within each bucket, and add the number of rows in earlier buckets (one
-  row per bucket, broadcast);
+* overall rank: sort the distinct values by range over as many tasks as they
+  need, rank within each range, and add the rows of earlier ranges (one row
+  per range, broadcast);
 * lowest k per group: salt each group, keep the k smallest distinct values
   per salt, and rank the at most k x salts survivors per group.
 
@@ -20,13 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Range buckets for the overall rank; each holds about 1/RANK_BUCKETS of the
-# distinct values.
-RANK_BUCKETS = 64
+from ..sources.scratch import materialize
+
 # Salt buckets per group for the lowest-k selection.
 GROUP_SALTS = 32
-# Relative rank accuracy used for bucket boundaries (1 / accuracy).
-QUANTILE_ACCURACY = 10_000
 
 
 def _distinct_counts(df: DataFrame, value: str, keys=()) -> DataFrame:
@@ -34,33 +31,25 @@ def _distinct_counts(df: DataFrame, value: str, keys=()) -> DataFrame:
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
 
 
-def overall_rank(df: DataFrame, value: str, out: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Lookup (value, out) with out = 1 + the number of rows of `df` with a
-    smaller value, one row per distinct non-null value.
+def overall_rank(df: DataFrame, value: str, out: str) -> DataFrame:
+    """`df` with `out` (bigint) = 1 + the number of its rows with a smaller `value`.
 
-    Join it back to `df` on the value; null values have no entry.
+    Spark chooses the ranges and their number by the data.  They are written
+    once, since another evaluation could draw them differently.  Rows without
+    a value take no part in the join, where they would all meet in one task.
     """
-    counts = _distinct_counts(df, value)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx(value, probs, QUANTILE_ACCURACY)).scalar()
-    # Bucket = position among the distinct boundaries (plain array functions:
-    # Spark allows no subquery inside a lambda).  Equal values share a bucket
-    # and buckets follow value order.
-    v = F.col(value)
-    bucket = F.array_position(F.sort_array(F.array_union(bounds, F.array(v))), v) - 1
-    bucketed = counts.withColumn("_bucket", bucket)
-
-    in_bucket = Window.partitionBy("_bucket").orderBy(value) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_before", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
-
-    per_bucket = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_rows"))
-    # One row per bucket: a bounded table, so this window and broadcast are small.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier),
-                                                      F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .select(value, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out)))
+    ranges = materialize(_distinct_counts(df, value).repartitionByRange(value)
+                         .withColumn("_range", F.spark_partition_id()), "ranges")
+    in_range = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so this window and this broadcast are small.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.sum("_n").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    ranks = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(in_range), F.lit(0))) \
+        .join(F.broadcast(offsets), "_range") \
+        .select(F.col(value), (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out))
+    ranked = df.where(F.col(value).isNotNull()).join(ranks, value).select(*df.columns, out)
+    return ranked.unionByName(df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("long")))
 
 
 def lowest_k_per_group(df: DataFrame, group: str, value: str, k: int, out: str,

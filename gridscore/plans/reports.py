@@ -9,29 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranking import QUANTILE_ACCURACY, lowest_k_per_group, overall_rank
+from ..operators.ranking import lowest_k_per_group, overall_rank
 from ..sources.scratch import materialize
-from .inputs import FOOTPRINT_MEASURES, Inputs
+from .inputs import FOOTPRINT_MEASURES, GRID_STATS, Inputs
 from .model_sql import MODEL_CTES
 
 # Percentiles reported for the score distributions.
 SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+# Their ranks are off by at most one in so many rows.
+QUANTILE_ACCURACY = 10_000
 
 
 def rank_suppliers(spark: SparkSession, path: str) -> DataFrame:
     """Every matched supplier ranked on total emissions and on total cost,
     lowest first; equal totals share a rank, null totals get none."""
-    footprint = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint
-    fp = materialize(footprint.select("supplier_id", "total_tco2e", "total_cost"), "totals")
-    by_co2e = overall_rank(fp, "total_tco2e", "co2e_rank")
-    by_cost = overall_rank(fp, "total_cost", "cost_rank")
-    ranked = fp.join(by_co2e, "total_tco2e", "left").join(by_cost, "total_cost", "left")
+    footprint = Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint
+    totals = materialize(footprint.select("supplier_id", "total_tco2e", "total_cost"), "totals")
+    ranked = overall_rank(overall_rank(totals, "total_tco2e", "co2e_rank"), "total_cost", "cost_rank")
     return ranked.select("supplier_id", "total_tco2e", "co2e_rank", "total_cost", "cost_rank")
 
 
 def rank_suppliers_by_country(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """The k lowest-emitting matched suppliers of each country, ties included."""
-    footprint = Inputs(spark, path, measures=FOOTPRINT_MEASURES).footprint
+    footprint = Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).footprint
     fp = materialize(footprint.select("country_key", "supplier_id", "total_tco2e"), "totals")
     top = lowest_k_per_group(fp, "country_key", "total_tco2e", k, "country_rank")
     return top.select("country_key", "supplier_id", "total_tco2e", "country_rank")
@@ -39,7 +39,7 @@ def rank_suppliers_by_country(spark: SparkSession, path: str, k: int = 3) -> Dat
 
 def country_emission_summary(spark: SparkSession, path: str) -> DataFrame:
     """Scorecard sums per country plus one grand-total row (null country)."""
-    scored = Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored
+    scored = Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).scored
     sums = ("grid_kwh", "total_tco2e", "total_cost", "co2e_score")
     countries = scored.groupBy("country_key").agg(
         F.count(F.lit(1)).alias("n_suppliers"), F.count("co2e_score").alias("n_scores"),
@@ -55,7 +55,7 @@ def country_emission_summary(spark: SparkSession, path: str) -> DataFrame:
 def score_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:
     """Approximate percentiles of emission and cost scores; every value is
     an actual score, within 1/10000 of n in rank."""
-    scored = Inputs(spark, path, measures=FOOTPRINT_MEASURES).scored
+    scored = Inputs(spark, path, stats=GRID_STATS, measures=FOOTPRINT_MEASURES).scored
     probs = list(SCORE_PERCENTILES)
     one = scored.agg(*[F.percentile_approx(m, probs, QUANTILE_ACCURACY).alias(m)
                        for m in ("co2e_score", "cost_score")])

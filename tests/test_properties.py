@@ -26,14 +26,15 @@ def test_grid_mix_sums_to_100(spark, folders):
 
 
 def test_allocations_meet_demand(spark, folders):
-    rows = planning.cheapest_mix(spark, folders["odd"]).collect()
+    demand = {r["supplier_id"]: r["grid_kwh"] for r in suppliers.current_surveys(spark, folders["odd"]).collect()}
     by_supplier = {}
-    for r in rows:
+    for r in planning.cheapest_mix(spark, folders["odd"]).collect():
         by_supplier.setdefault(r["supplier_id"], []).append(r)
+    assert by_supplier
     for sid, allocs in by_supplier.items():
-        unmet = {a["unmet_kwh"] for a in allocs}
-        assert len(unmet) == 1
-        assert all(a["alloc_kwh"] >= 0 for a in allocs)
+        [unmet] = {a["unmet_kwh"] for a in allocs}
+        assert unmet >= 0 and all(a["alloc_kwh"] >= 0 for a in allocs)
+        assert sum(a["alloc_kwh"] for a in allocs) + unmet == pytest.approx(demand[sid])
         assert len({a["tech"] for a in allocs}) == len(allocs)
 
 

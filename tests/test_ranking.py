@@ -24,11 +24,11 @@ def _rows():
 def test_overall_rank_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id int, grp string, v double")
-    ranks = {r["v"]: r["rank"] for r in overall_rank(df, "v", "rank").collect()}
+    got = overall_rank(df, "v", "rank").collect()
+    assert sorted(r["id"] for r in got) == [i for i, _, _ in rows]
     values = [v for _, _, v in rows if v is not None]
-    for v in set(values):
-        assert ranks[v] == 1 + sum(1 for x in values if x < v)
-    assert None not in ranks
+    rank = {v: 1 + sum(1 for x in values if x < v) for v in set(values)}
+    assert all(r["rank"] == rank.get(r["v"]) for r in got)
 
 
 def test_lowest_k_per_group_matches_brute_force(spark):
