@@ -54,14 +54,14 @@ def load_uploads(files: DataFrame, folder: str) -> DataFrame:
     loaded = read_uploaded_surveys(files)
     loaded.write.partitionBy("rejected").parquet(folder)
     return files.sparkSession.read.schema(loaded.schema).parquet(folder).select(
-        "upload_id", "rejected", "record", *SURVEY_CSV_COLUMNS)
+        "upload_id", "place", "rejected", "record", *SURVEY_CSV_COLUMNS)
 
 
 def load_survey_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Loads the uploaded survey files of both layouts into typed rows, and
     sets malformed records aside with their text."""
     files = read_table(spark, path, "survey_uploads").select("upload_id", "file_format", "content")
-    return load_uploads(files, fresh_folder(spark, "uploads")).drop("record")
+    return load_uploads(files, fresh_folder(spark, "uploads")).drop("place", "record")
 
 
 def survey_consistency_check(spark: SparkSession, path: str) -> DataFrame:
