@@ -76,22 +76,26 @@ def medians(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
     return placed.groupBy(group).agg(F.expr(f"({' + '.join(middle)}) / 2").alias(out))
 
 
-def lowest_k_per_group(df: DataFrame, group: str, value: str, k: int, out: str,
-                       salts: int = GROUP_SALTS) -> DataFrame:
-    """Rows whose rank within their group is at most k, ties included.
-
-    Adds `out` (bigint) = 1 + the number of rows of the same group with a
-    smaller value.  Rows with a null value are left out.  The result of the
-    selection holds at most k distinct values per group and is broadcast back
-    when the number of groups is bounded (country keys).
-    """
+def lowest_values_per_group(df: DataFrame, group: str, value: str, k: int, out: str,
+                            salts: int = GROUP_SALTS) -> DataFrame:
+    """The values whose rank within their group is at most k, with `out`, their
+    rank (bigint): 1 + the number of rows of the group with a smaller value."""
     counts = _distinct_counts(df, value, keys=(group,))
     salted = counts.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     per_salt = Window.partitionBy(group, "_salt").orderBy(value)
     candidates = (salted.withColumn("_pos", F.row_number().over(per_salt))
                   .where(F.col("_pos") <= k).drop("_pos", "_salt"))
     before = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    kept = (candidates.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (candidates.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
             .where(F.col("_before") <= k - 1)
             .select(group, value, (F.col("_before") + 1).cast("long").alias(out)))
-    return df.join(F.broadcast(kept), [group, value], "inner")
+
+
+def lowest_k_per_group(df: DataFrame, group: str, value: str, k: int, out: str) -> DataFrame:
+    """Rows whose rank within their group is at most k, ties included, with `out`, that rank.
+
+    Rows with a null value are left out.  The selected values, at most k per
+    group, are written first, so that Spark knows their size and sends them to
+    the rows only if they are few.
+    """
+    return df.join(materialize(lowest_values_per_group(df, group, value, k, out), "lowest"), [group, value])

@@ -3,7 +3,7 @@ country tables, and no supplier-level work funnelled into one partition."""
 
 import re
 
-from gridscore.operators.ranking import lowest_k_per_group
+from gridscore.operators.ranking import lowest_values_per_group
 from gridscore.plans import suppliers
 from gridscore.plans.inputs import Inputs
 
@@ -30,7 +30,7 @@ def test_survey_scan_reads_only_needed_columns(spark, folders):
 
 def test_rank_by_country_has_no_window_over_a_whole_country(spark):
     rows = spark.range(1000).selectExpr("'one' AS g", "CAST(id AS DOUBLE) AS v")
-    plan = lowest_k_per_group(rows, "g", "v", 3, "rank")._jdf.queryExecution().optimizedPlan().toString()
+    plan = lowest_values_per_group(rows, "g", "v", 3, "rank")._jdf.queryExecution().optimizedPlan().toString()
     windows = re.findall(r"Window \[(row_number|coalesce|sum).*?\], \[(.*?)\]", plan)
     # The window per group comes on top of the one per group and salt, which keeps k values each.
     assert ["_salt" in keys for _, keys in windows] == [False, True], plan
