@@ -25,8 +25,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words whose encodings a task keeps at least; those not seen for long are given up.
-KEPT_WORDS = 400_000
+# About how many bytes of encoded words a task keeps at most, and as much again of older ones.
+# Words not seen for long are given up.
+KEPT_BYTES = 96 << 20
+# Most pairs of tokens that a task remembers to stay apart.
+KEPT_PAIRS = 800_000
 # Characters of text whose words are encoded together.
 TOGETHER = 1 << 20
 # Texts of an Arrow batch that are Python strings at the same time.
@@ -48,18 +51,26 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
+def _bytes_kept(texts: set[str]) -> int:
+    """About what texts and their encodings take: two objects each, and up to six bytes a character."""
+    return 200 * len(texts) + 6 * sum(map(len, texts))
+
+
 class _Memory:
-    """Encodings by text.  Once there are KEPT_WORDS, only those used again stay for another round."""
+    """Encodings by text.  Once they fill KEPT_BYTES, only those used again stay for another round."""
 
     def __init__(self) -> None:
+        self.size = 0
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def unknown(self, texts: set[str]) -> set[str]:
         """The texts not known; all others are in `recent` from now on."""
         new = texts.difference(self.recent)
-        if len(self.recent) + len(new) > KEPT_WORDS:
+        self.size += _bytes_kept(new)
+        if self.size > KEPT_BYTES:
             self.recent, self.older, new = {}, self.recent, texts
+            self.size = _bytes_kept(texts)
         again = new & self.older.keys()
         self.recent.update(zip(again, map(self.older.__getitem__, again)))
         return new - again
@@ -168,7 +179,7 @@ class Bpe:
             tokens.reverse()
             self.words.recent[word.decode()] = b"".join(tokens)
             before = word
-        if len(apart) > 2 * KEPT_WORDS:
+        if len(apart) > KEPT_PAIRS:
             apart.clear()
 
     def _between_blanks(self, text: str) -> Iterator[list[str]]:
@@ -184,7 +195,7 @@ class Bpe:
     def _joined(self, lists: list[list[str]]) -> list[bytes]:
         """The ids of texts that are cut at blanks."""
         first_words = [_WORDS.findall(texts[0]) for texts in lists]
-        words = {text: _WORDS.findall(" " + text) for text in self.after_blank.unknown(set().union(*lists))}
+        words = {text: _WORDS.findall(" " + text) for text in self.after_blank.unknown(set(chain.from_iterable(islice(texts, 1, None) for texts in lists)))}
         self._learn(self.words.unknown(set(chain.from_iterable(chain(words.values(), first_words)))))
         of_word, after_blank = self.words.recent.__getitem__, self.after_blank.recent
         for text, parts in words.items():

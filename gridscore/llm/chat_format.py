@@ -5,7 +5,8 @@ once for every number of turns, and consecutive outputs are compared: what
 the longer one adds is the new turn's span.  An output that does not begin
 with the one before it shows a template that rewrites history; then no span
 is right, so none is given and the sample is marked.  Inside an assistant's
-span the text itself is found by rendering the turn without it.
+span, the text itself lies where two renderings with other texts begin to
+differ, up to where they agree again.
 
 A conversation is one sample, however long.  Rendering every prefix takes time
 that grows with the square of the turns, so the prefixes of a long one are
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PREFIXES = 32
+# Texts without a common character, for finding where a template puts a text.
+PROBES = ("x", "y")
 LEARNED_ROLE = "assistant"
 
 Turns = list[tuple[str, str]]
@@ -65,9 +68,11 @@ def rendered(turns: Turns, template: Template = default_template, first: int = 0
         if not output.startswith(before):
             return template(turns), [], True
         if role == LEARNED_ROLE:
-            without = template([*turns[:n], (role, "")])
-            start = len(os.path.commonprefix([output[len(before):], without[len(before):]])) + len(before)
-            spans.append((start, start + len(output) - len(without)))
+            a, b = (template([*turns[:n], (role, probe)])[len(before):] for probe in PROBES)
+            start = len(os.path.commonprefix([a, b]))
+            after = len(os.path.commonprefix([a[start:][::-1], b[start:][::-1]]))
+            stop = len(output) - after
+            spans.append((min(len(before) + start, stop), stop))
         before = output
     return before, spans, False
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridscore.llm import text_scan
+from gridscore.llm.columns import unused_name
 from gridscore.sources.scratch import materialize
 
 WINDOW = 13
@@ -239,6 +240,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with the columns they came with."""
-    found = with_overlap(documents, benchmark, "_overlap")
-    return (found.where(~contaminated(hit_words("_overlap"), F.col("_overlap.n_words")))
-            .select(*documents.columns))
+    overlap = unused_name(documents, "overlap")
+    found = with_overlap(documents, benchmark, overlap)
+    return found.where(~contaminated(hit_words(overlap), F.col(f"{overlap}.n_words"))).drop(overlap)

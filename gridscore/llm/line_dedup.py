@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridscore.llm.columns import unused_name
 from gridscore.llm.components import smallest_reachable
 from gridscore.operators.joins import maybe_broadcast
 from gridscore.sources.scratch import fresh_folder, materialize
@@ -187,9 +188,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     Single words under MIN_CHARS characters stay too: they repeat by chance.
     So do documents without a doc_id.
     """
+    lines = unused_name(documents, "repeated_lines")
     repeated = line_members(documents.where("doc_id IS NOT NULL").select("doc_id", "text")).where("repeated").groupBy(
-        "doc_id").agg(F.collect_set("line").alias("_repeated"))
+        "doc_id").agg(F.collect_set("line").alias(lines))
     word = f"length(trim(line)) < {MIN_CHARS} AND NOT contains(trim(line), ' ')"
-    rest = F.expr(f"array_join(filter(split(text, '\n'), (line, at) -> NOT array_contains(_repeated, at) OR ({word})), '\n')")
+    rest = F.expr(f"array_join(filter(split(text, '\n'), (line, at) -> NOT array_contains({lines}, at) OR ({word})), '\n')")
     return documents.join(repeated, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)).select(*documents.columns)
+        "text", F.when(F.col(lines).isNull(), F.col("text")).otherwise(rest)).select(*documents.columns)

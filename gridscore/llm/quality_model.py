@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridscore.llm import text_scan
+from gridscore.llm.columns import unused_name
 
 MAX_TRAINING_ROWS = 10_000
 # Training texts that must hold a feature.
@@ -108,13 +109,17 @@ def fitted(features: list[np.ndarray], good: np.ndarray) -> Model:
 
     With texts of one class only, or none, every score is that class, or 0.5.
     """
-    none = np.zeros(_BUCKETS, np.float32)
+    weights, squares = np.zeros((2, _BUCKETS), np.float32)
     if good.all() or not good.any():
-        return Model(none, none, 0.0, 0.0, 0.0 if not len(good) else 30.0 if good.all() else -30.0)
-    counts = [np.ones(_BUCKETS), np.ones(_BUCKETS)]
+        return Model(weights, squares, 0.0, 0.0, 0.0 if not len(good) else 30.0 if good.all() else -30.0)
+    # Only buckets that occur are worked with.  All others count once per class, like unseen ones.
+    occurring = np.unique(np.concatenate(features))
+    features = [np.searchsorted(occurring, buckets) for buckets in features]
+    counts = np.ones((2, len(occurring)))
     for buckets, is_good in zip(features, good):
         counts[int(is_good)][buckets] += 1
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    sums = counts.sum(axis=1) + _BUCKETS - len(occurring)
+    ratios = np.log(counts[1] / sums[1]) - np.log(counts[0] / sums[0])
     ratios[counts[0] + counts[1] - 2 < MIN_TEXTS] = 0
     rows = []
     for buckets in features:
@@ -125,10 +130,11 @@ def fitted(features: list[np.ndarray], good: np.ndarray) -> Model:
     costs = _COST * len(good) / 2 / np.where(good, good.sum(), (~good).sum())  # both classes weigh the same
     kept_out = np.arange(len(rows)) % 5 == 0
     learn = np.flatnonzero(~kept_out)
-    weights, bias = _support_vectors([rows[i] for i in learn], signs[learn], costs[learn], _BUCKETS)
-    margins = np.array([weights[at] @ values + bias for at, values in rows])
+    plane, bias = _support_vectors([rows[i] for i in learn], signs[learn], costs[learn], len(occurring))
+    margins = np.array([plane[at] @ values + bias for at, values in rows])
     slope, offset = _calibrated(margins[kept_out], good[kept_out])
-    return Model((weights * ratios).astype(np.float32), (ratios ** 2).astype(np.float32), bias, slope, offset)
+    weights[occurring], squares[occurring] = plane * ratios, ratios ** 2
+    return Model(weights, squares, bias, slope, offset)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -136,6 +142,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def drawn_part(labels: DataFrame, part: float) -> DataFrame:
+    """The rows whose hashed `doc_id` lies in the first `part` of all 64-bit numbers, however small that is."""
+    return labels if part >= 1 else labels.where(F.xxhash64("doc_id") < int(part * 2**64) - 2**63)
+
+
 def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
           max_rows: int = MAX_TRAINING_ROWS) -> Model:
     """Fits a model to `documents` (`doc_id`, `text`) whose `label` in `labels` is 1 or 0.
@@ -145,8 +156,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
     """
     labels = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select(
         "doc_id", (F.col(label) == 1).alias("good"))
-    part = max_rows / max(labels.count(), max_rows)
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    drawn = drawn_part(labels, max_rows / max(labels.count(), max_rows))
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
@@ -186,5 +196,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents taken for good, with the columns they came with."""
-    scored = with_score(documents, train(documents, labels), "_score")
-    return scored.where(F.col("_score") >= THRESHOLD).select(*documents.columns)
+    score = unused_name(documents, "score")
+    scored = with_score(documents, train(documents, labels), score)
+    return scored.where(F.col(score) >= THRESHOLD).drop(score)

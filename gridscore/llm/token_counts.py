@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridscore.llm.files import located
+from gridscore.llm.files import MAX_TASKS, located
 from gridscore.sources.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
@@ -29,7 +29,8 @@ def document_lengths(files: DataFrame, separator: int, token_bytes: int = 2,
 
     Ids are little-endian unsigned numbers of `token_bytes` bytes.  Tokens
     after a file's last separator are a document too.  Empty files have no
-    documents; a file that ends within an id fails the job.
+    documents; a file that ends within an id fails the job.  A file listed
+    twice is read once.
     """
     block = block_bytes // token_bytes * token_bytes
     kind = np.dtype(f"<u{token_bytes}")
@@ -51,9 +52,9 @@ def document_lengths(files: DataFrame, separator: int, token_bytes: int = 2,
                     [pa.array([row["path"]]), pa.array([row["start"]], pa.int64()), pa.array([ends.tolist()], pa.list_(pa.int64()))],
                     ["path", "start", "ends"])
 
-    blocks = files.where("bytes > 0").select("path", F.col("bytes").cast("long"), F.explode(
+    blocks = files.where("bytes > 0").dropDuplicates(["path"]).select("path", F.col("bytes").cast("long"), F.explode(
         F.expr(f"sequence(0L, bytes - 1L, {block}L)")).alias("start"))
-    found = materialize(blocks.repartition(max(1, blocks.count()), "path", "start").mapInArrow(
+    found = materialize(blocks.repartition(min(max(1, blocks.count()), MAX_TASKS), "path", "start").mapInArrow(
         search, "path string, start bigint, ends array<bigint>"), "token-separators")
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     counts = found.select("path", "start", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))

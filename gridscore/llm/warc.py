@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridscore.llm.files import located
+from gridscore.llm.files import MAX_TASKS, located
 from gridscore.sources.scratch import fresh_folder, materialize
 
 # Uncompressed size from which on a new archive is begun.
@@ -209,7 +209,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     fields = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(
+    return archives.select("path").repartition(min(max(1, archives.count()), MAX_TASKS)).mapInArrow(
         read, fields + ", payload binary" * payloads)
 
 

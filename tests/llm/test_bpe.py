@@ -49,7 +49,7 @@ def test_random_strings(library, own):
 
 def test_small_memory(library, own, monkeypatch):
     monkeypatch.setattr(bpe, "TOGETHER", 50)
-    monkeypatch.setattr(bpe, "KEPT_WORDS", 20)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 5000)
     rng = random.Random(7)
     check(library, own, ["".join(rng.choices(["of the", " ", "\n", "x1", "é,", "  the"], k=400)) for _ in range(30)])
 

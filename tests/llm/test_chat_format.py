@@ -44,6 +44,18 @@ def test_other_templates():
     assert chat_format.rendered(turns, only_last) == (only_last(turns), [], True)
 
 
+def test_texts_that_look_like_the_template():
+    texts = ["<b>bold</b>", "\n", "<|im_end|>", "", "<", "[/INST]", "</s>", " a ", "x", "y", "xy", "Assistant:", "im_end|>\n<|im_start|>"]
+    templates = [
+        lambda turns: "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in turns),
+        lambda turns: "".join(f"<s>[INST] {t} [/INST]" if r == "user" else f"{t}</s>" for r, t in turns),
+        lambda turns: "".join(f"\n\n{r.capitalize()}: {t}" for r, t in turns)]
+    for template in templates:
+        turns = [turn for text in texts for turn in (("user", text), ("assistant", text))]
+        formatted, spans, rewrites = chat_format.rendered(turns, template)
+        assert not rewrites and [formatted[a:b] for a, b in spans] == texts
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string, part int, formatted int")
     assert chat_format.conversation_digests(empty).count() == 0

@@ -18,6 +18,13 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     spark.createDataFrame([(i, int(i < 200), 0) for i in range(0, 300)], "doc_id long, quality int, toxic int"
                           ).write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clashing = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr(
+        "*", "1 AS score", "2 AS overlap", "3 AS repeated_lines", "4 AS fingerprint").limit(60)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, clashing, str(tmp_path))
+        assert found.columns == clashing.columns
+        assert {tuple(r)[5:] for r in found.collect()} == {(1, 2, 3, 4)}
+        assert stage(spark, clashing.where("false"), str(tmp_path)).count() == 0
     kept = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert len(kept.keys() & set(range(200))) >= 198 and not kept.keys() & set(range(200, 300))
     assert 301 not in kept and 0 < kept[302] < kept[8]

@@ -52,3 +52,12 @@ def test_odd_inputs(spark):
         assert len(scored) == 5 and {round(r.score, 6) for r in scored} == wanted
     empty = documents.where("false")
     assert quality_model.drop_low_quality(empty, labels).count() == 0
+
+
+def test_sampling_works_at_any_size(spark):
+    ids = spark.range(100_000).withColumnRenamed("id", "doc_id")
+    assert quality_model.drawn_part(ids, 1.0).count() == 100_000
+    assert abs(quality_model.drawn_part(ids, 0.1).count() - 10_000) < 600
+    hashes = sorted(r[0] for r in ids.selectExpr("xxhash64(doc_id)").collect())
+    part = (hashes[2] + 2**63 + 2048) / 2**64
+    assert quality_model.drawn_part(ids, part).count() == 3
