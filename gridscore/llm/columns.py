@@ -1,8 +1,8 @@
-"""Names for columns that an operator needs for itself."""
+"""Columns that operators add: unused names, and figures of a row's group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -11,3 +11,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def with_group_figure(df: DataFrame, keys: list[str], figure: Column) -> DataFrame:
+    """`df` with a figure of all rows that share its `keys`; rows with a null key are left out.
+
+    Unlike a window, this combines each group where its rows lie.  Spark then
+    sends the figures to the rows if they are few, and else splits large groups.
+    """
+    return df.join(df.groupBy(*keys).agg(figure), keys)

@@ -9,23 +9,21 @@ Each step is one shuffle of the links; none is ever gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridscore.llm.columns import with_group_figure
 from gridscore.sources.scratch import fresh_folder, remove_folder
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    both = links.union(links.select("b", "a"))
-    least = F.least(F.min("b").over(Window.partitionBy("a")), F.col("a"))
-    return both.select("a", "b", least.alias("m")).where("b > a").select(
-        F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    both = with_group_figure(links.union(links.select("b", "a")), ["a"], F.min("b").alias("m"))
+    return both.where("b > a").select(F.col("b").alias("a"), F.least("m", "a").alias("b")).where("a != b")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Takes links whose `a` is the larger node."""
-    starred = links.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("m"))
-    return starred.select(F.explode(F.array(
+    return with_group_figure(links, ["a"], F.min("b").alias("m")).select(F.explode(F.array(
         F.struct(F.col("a"), F.col("m").alias("b")),
         F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x")).select("x.a", "x.b").where("a != b").distinct()
 

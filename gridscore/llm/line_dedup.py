@@ -20,10 +20,10 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridscore.llm.columns import unused_name
+from gridscore.llm.columns import unused_name, with_group_figure
 from gridscore.llm.components import smallest_reachable
 from gridscore.operators.joins import maybe_broadcast
 from gridscore.sources.scratch import fresh_folder, materialize
@@ -168,10 +168,10 @@ def line_members(documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "line-firsts")
     partners = near.union(near.select("b", "a")).join(firsts.select(F.col("id").alias("b"), "n"), "b").groupBy(
         F.col("a").alias("id")).agg(F.sum("n").alias("others"))
-    shared = firsts.join(partners, "id", "left").join(alike, "id", "left").select(
-        "id", "first", F.coalesce("smallest", "id").alias("class"),
-        (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("links")).where("links > 0").withColumn(
-        "first", F.min("first").over(Window.partitionBy("class")))
+    shared = with_group_figure(materialize(firsts.join(partners, "id", "left").join(alike, "id", "left").select(
+        "id", F.col("first").alias("place"), F.coalesce("smallest", "id").alias("class"),
+        (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("links")).where("links > 0"), "line-partners"),
+        ["class"], F.min("place").alias("first"))
     return places.join(materialize(shared, "line-classes"), "id").select(
         "doc_id", F.col("at").alias("line"), "class", "links",
         (~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).alias("repeated"))

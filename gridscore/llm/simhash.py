@@ -21,9 +21,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridscore.llm.columns import with_group_figure
 from gridscore.llm.components import smallest_reachable
 from gridscore.sources.scratch import materialize
 
@@ -83,8 +84,8 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     which steps of at most RADIUS bits connect."""
     masked = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks()])
     tables = fingerprints.select("fingerprint", F.posexplode(masked).alias("mask", "value"))
-    n = F.count("fingerprint").over(Window.partitionBy("mask", "value"))
-    shared = materialize(tables.withColumn("n", n).where("n > 1"), "simhash-buckets")
+    shared = materialize(with_group_figure(tables, ["mask", "value"], F.count("fingerprint").alias("n")).where("n > 1"),
+                         "simhash-buckets")
     few = shared.where(F.col("n") <= PAIRWISE)
     pairs = (few.select("mask", "value", F.col("fingerprint").alias("a"))
              .join(few.select("mask", "value", F.col("fingerprint").alias("b")), ["mask", "value"])
@@ -115,8 +116,7 @@ def with_component(documents: DataFrame) -> DataFrame:
     joined = smallest_reachable(near_links(nodes)).withColumnRenamed("node", "fingerprint")
     homes = nodes.join(joined, "fingerprint", "left").withColumn(
         "home", F.coalesce("smallest", "fingerprint"))
-    labels = homes.select("fingerprint", F.min("smallest_id").over(
-        Window.partitionBy("home")).alias("component_id"))
+    labels = with_group_figure(homes, ["home"], F.min("smallest_id").alias("component_id")).select("fingerprint", "component_id")
     return documents.join(materialize(labels, "simhash-components"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
