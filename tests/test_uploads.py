@@ -12,7 +12,9 @@ TSV = "header\n5\tB, C\tPeru" + "\t2" * 9 + "\r\n" + "5\tB\tPeru" + "\t2" * 13 +
 def test_uploaded_files(spark, scratch):
     files = spark.createDataFrame([(1, "csv", CSV), (2, "tsv", TSV), (3, "csv", None), (4, "csv", ""), (5, "tsv", "only\ta header")],
                                   "upload_id long, file_format string, content string")
-    rows = [tuple(r) for r in load_uploads(files, f"{scratch}/loaded").drop("record").collect()]
+    loaded = load_uploads(files, f"{scratch}/loaded")
+    rows = [tuple(r) for r in loaded.drop("place", "record").collect()]
+    assert sorted((r.upload_id, r.place) for r in loaded.collect()) == [(1, n) for n in range(4)] + [(2, n) for n in range(3)]
     none = (None,) * 16
     assert sorted(rows, key=str) == sorted([
         (1, False, 7, 'Ann "A", Ltd\r\n2nd line', " Chile ", 12300.0, 1.0, None, None, None, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, 11.0, 12.0),
