@@ -1,6 +1,9 @@
 """Uploaded survey files against rows worked out by hand."""
 
+import pyarrow as pa
+
 from gridscore.plans.validation import load_uploads
+from gridscore.sources.text import records_in_batches
 
 # Made up: two small files with the faults that uploads have.
 HEADER = '"Supplier\nno.",' + ",".join("abcdefghijklmno") + "\r\n"
@@ -23,3 +26,13 @@ def test_uploaded_files(spark, scratch):
     rejected = spark.read.parquet(f"{scratch}/loaded/rejected=true")
     assert {r.record for r in rejected.collect()} == {
         "x,N,C" + ",1" * 13, "9,N", "5\tB\tPeru" + "\t2" * 13, "99999999999999999999" + "\t" * 11}
+
+
+def test_records_are_handed_back_a_few_megabytes_at_a_time():
+    # Made up: many small files, and one as large as all of them.
+    small, large = "header\n" + "1,Name,Peru,12\n" * 100, "header\n" + "2,Name,Chile,34\n" * 200_000
+    files = pa.RecordBatch.from_pydict({
+        "upload_id": list(range(2001)), "file_format": ["csv"] * 2001, "content": [small] * 2000 + [large]})
+    batches = [(batch.num_rows, batch.nbytes) for batch in records_in_batches(iter([files]))]
+    assert sum(rows for rows, _ in batches) == 400_000
+    assert max(size for _, size in batches) < 8_000_000
