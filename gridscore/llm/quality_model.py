@@ -73,14 +73,14 @@ def _probability(margins: np.ndarray, slope: float, offset: float) -> np.ndarray
     return 1 / (1 + np.exp(-np.clip(slope * margins + offset, -500, 500)))
 
 
-def _support_vectors(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, costs: np.ndarray,
-                     size: int) -> tuple[np.ndarray, float]:
-    """Dual coordinate descent for the hinge loss; rows are (features, values) of unit length."""
-    weights, bias, alphas = np.zeros(size), 0.0, np.zeros(len(rows))
+def _support_vectors(rows: list[np.ndarray], lengths: np.ndarray, ratios: np.ndarray, signs: np.ndarray,
+                     costs: np.ndarray) -> tuple[np.ndarray, float]:
+    """Dual coordinate descent for the hinge loss; rows are features, whose ratios are scaled to unit length."""
+    weights, bias, alphas = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     rng = np.random.default_rng(0)
     for _ in range(_PASSES):
         for i in rng.permutation(len(rows)):
-            at, values = rows[i]
+            at, values = rows[i], ratios[rows[i]] / lengths[i]
             slack = signs[i] * (weights[at] @ values + bias) - 1
             alpha = min(max(alphas[i] - slack / 2, 0.0), costs[i])  # with the bias, rows have squared length 2
             if change := (alpha - alphas[i]) * signs[i]:
@@ -105,7 +105,7 @@ def _calibrated(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fitted(features: list[np.ndarray], good: np.ndarray) -> Model:
-    """Fits a model to texts given as arrays of distinct feature buckets.
+    """Fits a model to texts given as arrays of distinct feature buckets; the list is used up.
 
     With texts of one class only, or none, every score is that class, or 0.5.
     """
@@ -113,25 +113,30 @@ def fitted(features: list[np.ndarray], good: np.ndarray) -> Model:
     if good.all() or not good.any():
         return Model(weights, squares, 0.0, 0.0, 0.0 if not len(good) else 30.0 if good.all() else -30.0)
     # Only buckets that occur are worked with.  All others count once per class, like unseen ones.
-    occurring = np.unique(np.concatenate(features))
-    features = [np.searchsorted(occurring, buckets) for buckets in features]
+    number = np.zeros(_BUCKETS, np.int32)
+    for buckets in features:
+        number[buckets] = 1
+    occurring = np.flatnonzero(number)
+    number[occurring] = np.arange(len(occurring))
     counts = np.ones((2, len(occurring)))
     for buckets, is_good in zip(features, good):
-        counts[int(is_good)][buckets] += 1
+        counts[int(is_good)][number[buckets]] += 1
     sums = counts.sum(axis=1) + _BUCKETS - len(occurring)
     ratios = np.log(counts[1] / sums[1]) - np.log(counts[0] / sums[0])
     ratios[counts[0] + counts[1] - 2 < MIN_TEXTS] = 0
-    rows = []
-    for buckets in features:
-        buckets = buckets[ratios[buckets] != 0]
-        values = ratios[buckets]
-        rows.append((buckets, values / max(np.sqrt(values @ values), 1e-9)))
+    # Each text keeps its features only; their values are worked out when needed, as they take several times the memory.
+    rows, lengths = [], np.zeros(len(features))
+    for i, buckets in enumerate(features):
+        rows.append(number[buckets][ratios[number[buckets]] != 0])
+        features[i] = None
+        values = ratios[rows[i]]
+        lengths[i] = max(np.sqrt(values @ values), 1e-9)
     signs = np.where(good, 1.0, -1.0)
     costs = _COST * len(good) / 2 / np.where(good, good.sum(), (~good).sum())  # both classes weigh the same
     kept_out = np.arange(len(rows)) % 5 == 0
     learn = np.flatnonzero(~kept_out)
-    plane, bias = _support_vectors([rows[i] for i in learn], signs[learn], costs[learn], len(occurring))
-    margins = np.array([plane[at] @ values + bias for at, values in rows])
+    plane, bias = _support_vectors([rows[i] for i in learn], lengths[learn], ratios, signs[learn], costs[learn])
+    margins = np.array([plane[at] @ (ratios[at] / length) + bias for at, length in zip(rows, lengths)])
     slope, offset = _calibrated(margins[kept_out], good[kept_out])
     weights[occurring], squares[occurring] = plane * ratios, ratios ** 2
     return Model(weights, squares, bias, slope, offset)
@@ -172,7 +177,9 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
     rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
         "doc_id", "good", features("text").alias("features")).collect()
     rows.sort(key=lambda r: (r.doc_id, r.features))
-    return fitted([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.good for r in rows], bool))
+    features, good = [np.frombuffer(r.features, np.int32) for r in rows], np.array([r.good for r in rows], bool)
+    del rows
+    return fitted(features, good)
 
 
 def with_score(documents: DataFrame, model: Model, column: str = "score") -> DataFrame:

@@ -1,6 +1,7 @@
 """Held-out accuracy on made-up texts, and odd inputs."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -61,3 +62,14 @@ def test_sampling_works_at_any_size(spark):
     hashes = sorted(r[0] for r in ids.selectExpr("xxhash64(doc_id)").collect())
     part = (hashes[2] + 2**63 + 2048) / 2**64
     assert quality_model.drawn_part(ids, part).count() == 3
+
+
+def test_a_fit_takes_little_more_memory_than_its_features():
+    rng = np.random.default_rng(0)
+    features = [np.unique(rng.integers(0, 20_000, 4000)).astype(np.int32) for _ in range(1500)]
+    good = np.arange(1500) % 2 == 0
+    tracemalloc.start()
+    quality_model.fitted(features, good)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000  # 5.4 million features of 4 bytes, and three tables of 17 MB
