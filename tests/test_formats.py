@@ -1,6 +1,7 @@
 """Readers on small dirty files written by the tests, and exact round trips."""
 
 import os
+from pathlib import Path
 
 from gridscore.operators.cleaning import clean_stats
 from gridscore.sources import text
@@ -105,3 +106,13 @@ def test_project_and_clean_numeric(spark):
     out = clean_numeric(project_columns(df, {"Country": "country", "Share (%)": "share",
                                              " Total": "total"}), ["share", "total"])
     assert tuple(out.first()) == ("Spain", 17.2, 7676.0)
+
+
+def test_exported_text_is_compressed_and_reads_back(spark, scratch):
+    rows = spark.createDataFrame([(1, 'A "B",\nC', "Peru"), (2, " é ", None)], "supplier_id long, supplier_name string, country_key string")
+    for fmt in ("csv", "json"):
+        text.write_scorecard(rows, f"{scratch}/{fmt}", fmt)
+        files = list(Path(scratch, fmt).rglob("part-*"))
+        assert files and all(f.name.endswith(f".{fmt}.gz") for f in files)
+        back = text.read_result(spark, f"{scratch}/{fmt}", fmt, rows.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
