@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,34 @@ def test_no_stream_setting_is_left_behind(spark):
     with surveys.rocksdb_state(spark):
         assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
     assert {name: spark.conf.get(name, None) for name in surveys.STATE_STORE} == before
+
+
+def test_suppliers_of_a_block_are_stored_together():
+    class Store(dict):
+        calls = 0
+
+        def getMapState(self, name, key, value):
+            return self
+
+        def getValue(self, key):
+            self.calls += 1
+            return self.get(key)
+
+        def containsKey(self, key):
+            self.calls += 1
+            return key in self
+
+        def updateValue(self, key, value):
+            self.calls += 1
+            self[key] = value
+
+    def batch(year, content):
+        return pd.DataFrame({"block": [n % 4 for n in range(1000)], "supplier_id": range(1000), "survey_year": year,
+                             "submitted": 1, "submission_id": 1, "content": content})
+
+    store, processor = Store(), surveys.ReplacedRows()
+    processor.init(store)
+    batches = [batch(2016, "a"), batch(2017, "b"), batch(2015, "late")]
+    changes = pd.concat(processor.handleInputRows(("0",), iter(batches), None))
+    assert changes.groupby(["content", "sign"]).size().to_dict() == {("a", -1): 1000, ("a", 1): 1000, ("b", 1): 1000}
+    assert store.calls <= 3 * 4 * 2
