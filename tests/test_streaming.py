@@ -96,32 +96,45 @@ def test_no_stream_setting_is_left_behind(spark):
     assert {name: spark.conf.get(name, None) for name in surveys.STATE_STORE} == before
 
 
-def test_suppliers_of_a_block_are_stored_together():
-    class Store(dict):
-        calls = 0
+class Store(dict):
+    calls = 0
+
+    def getMapState(self, name, key, value):
+        return self
 
-        def getMapState(self, name, key, value):
-            return self
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
 
-        def getValue(self, key):
-            self.calls += 1
-            return self.get(key)
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self
 
-        def containsKey(self, key):
-            self.calls += 1
-            return key in self
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
 
-        def updateValue(self, key, value):
-            self.calls += 1
-            self[key] = value
 
-    def batch(year, content):
-        return pd.DataFrame({"block": [n % 4 for n in range(1000)], "supplier_id": range(1000), "survey_year": year,
-                             "submitted": 1, "submission_id": 1, "content": content})
+def reported(year, content):
+    return pd.DataFrame({"block": [n % 4 for n in range(1000)], "supplier_id": range(1000), "survey_year": year,
+                         "submitted": 1, "submission_id": 1, "content": content})
 
+
+def test_suppliers_of_a_block_are_stored_together():
     store, processor = Store(), surveys.ReplacedRows()
     processor.init(store)
-    batches = [batch(2016, "a"), batch(2017, "b"), batch(2015, "late")]
+    batches = [reported(2016, "a"), reported(2017, "b"), reported(2015, "late")]
     changes = pd.concat(processor.handleInputRows(("0",), iter(batches), None))
     assert changes.groupby(["content", "sign"]).size().to_dict() == {("a", -1): 1000, ("a", 1): 1000, ("b", 1): 1000}
     assert store.calls <= 3 * 4 * 2
+
+
+def test_a_block_is_stored_once_however_many_batches_its_rows_take():
+    store, processor = Store(), surveys.ReplacedRows()
+    processor.init(store)
+    years = range(2000, 2020)
+    changes = pd.concat(processor.handleInputRows(("0",), (reported(year, str(year)) for year in years), None))
+    assert changes.groupby("sign").size().to_dict() == {-1: 19_000, 1: 20_000}
+    assert store.calls <= 2 * 4
+    later = pd.concat(processor.handleInputRows(("0",), iter([reported(2020, "later")]), None))
+    assert later.groupby(["content", "sign"]).size().to_dict() == {("2019", -1): 1000, ("later", 1): 1000}
