@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About how many bytes of encoded words a task keeps at most, and as much again of older ones.
-# Words not seen for long are given up.
-KEPT_BYTES = 96 << 20
+# Words not seen for long are given up.  Spark keeps a task's process for later ones, so this memory
+# stays taken while tasks of other kinds run.
+KEPT_BYTES = 32 << 20
 # Most pairs of tokens that a task remembers to stay apart.
 KEPT_PAIRS = 800_000
 # Characters of text whose words are encoded together.

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once.  The arrays derived from a piece take some
 # 50 times as much memory.  A longer text is handled alone.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BYTE = np.arange(256)
 # Letters, digits and everything beyond ASCII.

@@ -54,6 +54,16 @@ def test_small_memory(library, own, monkeypatch):
     check(library, own, ["".join(rng.choices(["of the", " ", "\n", "x1", "é,", "  the"], k=400)) for _ in range(30)])
 
 
+def test_encodings_of_many_words_are_given_up():
+    with open(PATH, encoding="utf-8") as f:
+        encoder = bpe.Bpe(f.read())
+    rng = random.Random(8)
+    for _ in range(8):
+        encoder.encode([" ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(50_000))])
+    kept = [texts for m in (encoder.words, encoder.after_blank) for texts in (m.recent, m.older)]
+    assert sum(200 * len(texts) + 6 * sum(map(len, texts)) for texts in kept) < 140e6
+
+
 def test_round_trip_of_a_table(spark):
     rows = [(1, "Hello <|endoftext|> world", "x"), (2, None, "y"), (2, "", "y"), (None, "a\r\n b", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, ids string")

@@ -4,6 +4,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from gridscore.llm import quality_model
 
@@ -73,3 +74,14 @@ def test_a_fit_takes_little_more_memory_than_its_features():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100_000_000  # 5.4 million features of 4 bytes, and three tables of 17 MB
+
+
+def test_memory_while_scoring():
+    texts = pa.array([f"Text {n} has a few words, and some marks. " * 25 for n in range(4000)])
+    model = quality_model.fitted([], np.zeros(0, bool))
+    model.squares[:] = 1
+    tracemalloc.start()
+    model.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
